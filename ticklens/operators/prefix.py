@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 CHUNK = "_chunk"
 
 
@@ -31,7 +33,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str, chunk
                        sums: Sequence[str] = (), maxes: Sequence[str] = (),
                        mins: Sequence[str] = (), exclusive: bool = False,
                        distinct_on: Sequence[str] | None = None,
-                       out_prefix: str = "run_") -> DataFrame:
+                       materialize: bool = True, out_prefix: str = "run_") -> DataFrame:
     """Add ``run_<col>`` columns: the aggregate of ``col`` over all rows with the
     same ``keys`` whose ``order_col`` is <= this row's (``<`` when ``exclusive``).
 
@@ -39,12 +41,21 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str, chunk
     other (a RANGE frame). ``distinct_on`` collapses exact copies after the
     rows are partitioned, so de-duplication costs no extra shuffle: copies
     share keys and order value, hence land in the same partition.
+
+    The partitioned rows feed two branches (local windows and chunk totals)
+    that need different columns, so Spark could not share their shuffle and
+    would run the whole input twice. With ``materialize`` they are written
+    once with a reliable ``checkpoint`` below ``spark.checkpoint.dir``, which
+    keeps their partitioning and survives the loss of executors.
     """
     keys = list(keys)
     chunked = df.withColumn(CHUNK, F.floor(F.col(order_col) / F.lit(chunk_width)).cast("long"))
     chunked = chunked.repartition(*keys, CHUNK)
     if distinct_on is not None:
         chunked = chunked.dropDuplicates([*keys, CHUNK, *distinct_on])
+    if materialize:
+        checkpoint_root(chunked.sparkSession)
+        chunked = chunked.checkpoint(eager=True)
 
     upper = -1 if exclusive else 0
     local_w = (Window.partitionBy(*keys, CHUNK).orderBy(order_col)

@@ -17,10 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.scoring import (DEFAULT_MIN_STD, DEFAULT_THRESHOLD, DEFAULT_WINDOW_S, EXACT,
-                                 WindowStats)
+from ..functions.scoring import DEFAULT_MIN_STD, DEFAULT_THRESHOLD, DEFAULT_WINDOW_S, WindowStats
 from ..functions.times import MICROS
 from .decode import RECORD_KEY
+from .events import fan_out
 from .prefix import running_aggregates
 
 SCORED_COLUMNS = ["kafka_partition", "msg_offset", "symbol", "price", "event_ts",
@@ -33,17 +33,13 @@ DEFAULT_CHUNK_S = 600
 def _window_events(ticks: DataFrame, window_s: float) -> DataFrame:
     """Entry (+) and exit (-) events of each tick in its symbol's trailing window."""
     exit_after = int(round(window_s * MICROS)) + 1
-    m_sq = F.try_multiply(F.col("m"), F.col("m"))
-    enter = ticks.select(
-        *RECORD_KEY, "symbol", "price", "event_ts", "m",
-        F.col("t_us").alias("_at"), F.lit(0).alias("_kind"), F.lit(1).alias("_dn"),
-        F.col("m").alias("_ds"), m_sq.alias("_dq"))
-    leave = ticks.select(
-        *RECORD_KEY, "symbol", F.lit(None).cast("double").alias("price"),
-        F.lit(None).cast("timestamp").alias("event_ts"), F.lit(None).cast(EXACT).alias("m"),
-        (F.col("t_us") + F.lit(exit_after)).alias("_at"), F.lit(1).alias("_kind"),
-        F.lit(-1).alias("_dn"), (-F.col("m")).alias("_ds"), (-m_sq).alias("_dq"))
-    return enter.unionByName(leave)
+    m = F.col("m")
+    m_sq = F.try_multiply(m, m)
+    enter = {"_at": F.col("t_us"), "_kind": F.lit(0), "_dn": F.lit(1), "_ds": m, "_dq": m_sq}
+    leave = {"_at": F.col("t_us") + F.lit(exit_after), "_kind": F.lit(1), "_dn": F.lit(-1),
+             "_ds": -m, "_dq": -m_sq}
+    return fan_out(ticks, [enter, leave],
+                   keep=[*RECORD_KEY, "symbol", "price", "event_ts", "m"])
 
 
 def score_columns(stats: WindowStats, threshold: float, min_std: float) -> list:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import decode, rolling
+from ..operators import decode, microbatch, rolling
 from ..session import use_utc
 from ..sources import tables
 
@@ -54,6 +54,21 @@ def catchup_backlog_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling.backlog_stats(_landed_ticks(spark, data_dir))
 
 
+def microbatch_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid tick scored against its symbol's history as of its 2 s micro-batch."""
+    return microbatch.microbatch_stats(_landed_ticks(spark, data_dir))
+
+
+def symbol_history_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorer's kept history per symbol and micro-batch."""
+    return microbatch.history_sizes(_landed_ticks(spark, data_dir))
+
+
+def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks that arrive behind the scorer's ten-minute event-time watermark."""
+    return microbatch.late_ticks(_landed_ticks(spark, data_dir))
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 # Distinct records decoded with DuckDB's JSON functions.
@@ -166,3 +181,60 @@ SELECT kafka_partition, msg_offset, symbol, price, event_ts,
   n AS window_count
 FROM d
 """
+
+# Valid ticks with their micro-batch (2 s of broker time) and exact price units.
+BATCHED_TICKS_SQL = f"""
+SELECT kafka_partition, msg_offset, symbol, price, event_ts, broker_ts,
+       CAST(floor(epoch_us(broker_ts) / 2000000) AS BIGINT) AS batch_id,
+       CAST(round(price * 1000000) AS HUGEINT) AS m
+FROM ({DECODED_TICKS_SQL}) WHERE reject_reason IS NULL
+"""
+
+# Per symbol and batch: the anchor (latest event time so far) and the kept history H.
+BATCH_HISTORY_SQL = f"""
+WITH v AS ({BATCHED_TICKS_SQL}),
+sb AS (SELECT symbol, batch_id, max(event_ts) AS bmax, count(*) AS new_ticks
+       FROM v GROUP BY symbol, batch_id),
+anch AS (SELECT symbol, batch_id, new_ticks,
+                max(bmax) OVER (PARTITION BY symbol ORDER BY batch_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS anchor
+         FROM sb)
+SELECT a.symbol, a.batch_id, a.anchor, a.new_ticks, count(*) AS n, sum(v.m) AS sm,
+       sum(v.m * v.m) AS sq
+FROM anch a JOIN v ON v.symbol = a.symbol AND v.batch_id <= a.batch_id
+                   AND v.event_ts >= a.anchor - INTERVAL 300 SECONDS
+GROUP BY a.symbol, a.batch_id, a.anchor, a.new_ticks
+"""
+
+MICROBATCH_SCORES_SQL = f"""
+WITH v AS ({BATCHED_TICKS_SQL}), h AS ({BATCH_HISTORY_SQL}),
+d AS (
+  SELECT v.*, h.n, h.sm, h.n * h.sq - h.sm * h.sm AS spread, h.n * v.m - h.sm AS off
+  FROM v JOIN h ON v.symbol = h.symbol AND v.batch_id = h.batch_id
+)
+SELECT kafka_partition, msg_offset, batch_id, symbol, price, event_ts,
+  CAST(sm AS DOUBLE) / n / 1e6 AS average_price,
+  sqrt(CAST(spread AS DOUBLE)) / n / 1e6 AS std_dev,
+  CASE WHEN spread > 2500000000 * n * n
+       THEN CAST(off AS DOUBLE) / sqrt(CAST(spread AS DOUBLE)) ELSE 0.0 END AS z_score,
+  (spread > 2500000000 * n * n) AND (off * off > 9 * spread) AS is_anomaly,
+  n AS window_count
+FROM d
+"""
+
+SYMBOL_HISTORY_SIZES_SQL = f"""
+SELECT symbol, batch_id, anchor AS anchor_ts, n AS history_size, new_ticks
+FROM ({BATCH_HISTORY_SQL})
+"""
+
+LATE_TICKS_SQL = f"""
+WITH v AS ({BATCHED_TICKS_SQL}),
+b AS (SELECT batch_id, max(event_ts) AS bmax FROM v GROUP BY batch_id),
+w AS (SELECT batch_id, max(bmax) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING
+                                       AND 1 PRECEDING) - INTERVAL 10 MINUTES AS watermark_ts
+      FROM b)
+SELECT v.kafka_partition, v.msg_offset, v.symbol, v.event_ts, v.broker_ts, w.watermark_ts,
+       (epoch_us(w.watermark_ts) + 600000000 - epoch_us(v.event_ts)) / 1e6 AS lateness_s
+FROM v JOIN w USING (batch_id)
+WHERE w.watermark_ts IS NOT NULL AND v.event_ts < w.watermark_ts
+"""
