@@ -194,3 +194,26 @@ def duplicate_rows(loaded: DataFrame) -> DataFrame:
             .select(F.col("_first.file_id").alias("first_file_id"),
                     F.col("_first.line_no").alias("first_line_no"), "symbol", "ts", "price",
                     "copies"))
+
+
+def refresh_views(loaded: DataFrame, picks: DataFrame,
+                  minutes: float = DEFAULT_RECENT_MINUTES) -> dict[str, DataFrame]:
+    """Every report view of one refresh, derived from one loaded set."""
+    recent = recent_range(loaded, minutes)
+    available = available_symbols(recent)
+    lists = resolve_watchlists(picks, available)
+    deduped = dedup_anomalies(loaded)
+    latest = latest_anomalies(deduped)
+    stats = symbol_stats(recent)
+    newest = loaded.agg(F.max("ts")).scalar()
+    return {
+        "kpis": headline_figures(loaded, minutes),
+        "available_symbols": available,
+        "watchlists": lists,
+        "watchlist_board": watchlist_board(recent, lists),
+        "trend_series": trend_series(recent, lists),
+        "symbol_stats": top_symbols(stats),
+        "alert_feed": latest,
+        "alert_labels": report_labels(latest),
+        "active_alert": active_alert(latest, newest),
+    }

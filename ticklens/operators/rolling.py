@@ -51,23 +51,36 @@ def score_columns(stats: WindowStats, threshold: float, min_std: float) -> list:
             stats.n.cast("long").alias("window_count")]
 
 
-def rolling_stats(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
-                  threshold: float = DEFAULT_THRESHOLD, min_std: float = DEFAULT_MIN_STD,
-                  chunk_s: float = DEFAULT_CHUNK_S, collapse_copies: bool = True) -> DataFrame:
-    """Score each valid tick against its symbol's trailing ``window_s`` seconds.
+def rolling_windows(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
+                    chunk_s: float = DEFAULT_CHUNK_S, collapse_copies: bool = True) -> DataFrame:
+    """Per valid tick: its trailing window's count ``_n`` and exact sums ``_s``, ``_q``.
 
     ``ticks`` has kafka_partition, msg_offset, symbol, price, event_ts, t_us
-    and m (see ``decode.valid_ticks``). Landed copies of a record are collapsed
+    and m (see ``decode.scorable``). Landed copies of a record are collapsed
     inside the same shuffle when ``collapse_copies`` is set.
     """
     events = _window_events(ticks, window_s)
     run = running_aggregates(
         events, ["symbol"], "_at", int(chunk_s * MICROS), sums=["_dn", "_ds", "_dq"],
         distinct_on=[*RECORD_KEY, "_kind"] if collapse_copies else None)
-    entered = run.where(F.col("_kind") == 0)
-    stats = WindowStats(F.col("run__dn"), F.col("run__ds"), F.col("run__dq"))
-    return entered.select(*RECORD_KEY, "symbol", "price", "event_ts",
-                          *score_columns(stats, threshold, min_std))
+    return (run.where(F.col("_kind") == 0)
+            .select(*RECORD_KEY, "symbol", "price", "event_ts", "m",
+                    F.col("run__dn").alias("_n"), F.col("run__ds").alias("_s"),
+                    F.col("run__dq").alias("_q")))
+
+
+def window_stats() -> WindowStats:
+    """Statistics over the ``_n``, ``_s``, ``_q`` columns of ``rolling_windows``."""
+    return WindowStats(F.col("_n"), F.col("_s"), F.col("_q"))
+
+
+def rolling_stats(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
+                  threshold: float = DEFAULT_THRESHOLD, min_std: float = DEFAULT_MIN_STD,
+                  chunk_s: float = DEFAULT_CHUNK_S, collapse_copies: bool = True) -> DataFrame:
+    """Score each valid tick against its symbol's trailing ``window_s`` seconds."""
+    windows = rolling_windows(ticks, window_s, chunk_s, collapse_copies)
+    return windows.select(*RECORD_KEY, "symbol", "price", "event_ts",
+                          *score_columns(window_stats(), threshold, min_std))
 
 
 def anomalies(scored: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports
-from ..session import use_utc
+from ..session import checkpoint_root, use_utc
 from ..sources import result_store, tables
 
 
@@ -124,6 +124,30 @@ def duplicate_result_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.duplicate_rows(_loaded(spark, data_dir))
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime | None = None,
+                      minutes: float = 3, out_dir: str | None = None) -> DataFrame:
+    """One refresh of the whole report: reload the recent files once, derive every view.
+
+    The loaded set is written once with a reliable checkpoint and every view
+    reads it from there. With ``out_dir`` each view is also written as a
+    Parquet table. Returns one row per view with its row count.
+    """
+    use_utc(spark)
+    loaded = load_result_set(spark, data_dir, now)
+    checkpoint_root(spark)
+    loaded = loaded.checkpoint(eager=True)
+    views = reports.refresh_views(loaded, tables.watch_picks(spark, data_dir), minutes)
+    if out_dir:
+        for name, view in views.items():
+            view.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    counts = [view.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("view"), "row_count") for name, view in views.items()]
+    out = counts[0]
+    for part in counts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 # Rows of the recent files (store clock as above), cleaned as in the loaded set.

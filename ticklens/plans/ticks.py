@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import decode, microbatch, rolling
+from ..operators import activity, decode, microbatch, rolling
 from ..session import use_utc
 from ..sources import tables
 
@@ -69,6 +69,12 @@ def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return microbatch.late_ticks(_landed_ticks(spark, data_dir))
 
 
+def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct symbols and exact valid ticks per hour of event time."""
+    distinct = decode.decode_ticks(_records(spark, data_dir))
+    return activity.hourly_active_symbols(distinct.where("reject_reason IS NULL"))
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 # Distinct records decoded with DuckDB's JSON functions.
@@ -238,3 +244,10 @@ SELECT v.kafka_partition, v.msg_offset, v.symbol, v.event_ts, v.broker_ts, w.wat
 FROM v JOIN w USING (batch_id)
 WHERE w.watermark_ts IS NOT NULL AND v.event_ts < w.watermark_ts
 """
+
+# Exact distinct counts: an acceptable answer for the estimate, and its yardstick.
+HOURLY_ACTIVE_SYMBOLS_SQL = f"""
+SELECT date_trunc('hour', event_ts) AS event_hour, count(DISTINCT symbol) AS approx_symbols,
+       count(*) AS tick_count
+FROM ({DECODED_TICKS_SQL}) WHERE reject_reason IS NULL GROUP BY 1
+"""
