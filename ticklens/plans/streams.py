@@ -1 +1,94 @@
-"""Structured Streaming jobs (filled in below)."""
+"""Streaming jobs run over archived tables.
+
+Each job replays its table as a file stream whose files follow the order the
+records arrived in (broker time for topic records, file id for result lines),
+runs the streaming query to completion with an ``availableNow`` trigger in a
+fresh folder below ``spark.checkpoint.dir``, and returns what reached the
+sink. The same query functions run against Kafka and a live result folder in
+production.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..functions.times import batch_of, parse_stored_time
+from ..session import fresh_dir, use_utc
+from ..sources import result_store, tables
+from ..sources.topic import RECORD_SCHEMA, read_file_topic_stream, write_replay
+from ..streaming import scorer, views
+
+SCORED_COLUMNS = ["kafka_partition", "msg_offset", "symbol", "price", "timestamp",
+                  "average_price", "std_dev", "z_score", "is_anomaly"]
+
+
+def replay_topic(spark: SparkSession, data_dir: str, path: str, parts: int = 4) -> None:
+    """Archive the topic for replay: one record per (partition, offset), in broker-time ranges."""
+    records = tables.topic_records(spark, data_dir).dropDuplicates(["kafka_partition", "msg_offset"])
+    write_replay(records.withColumn("_batch", batch_of(F.col("broker_ts"))), path, "_batch", parts)
+
+
+def run_scorer(spark: SparkSession, topic_path: str, root: str):
+    """Start the scorer and the quarantine over a replayed topic; returns both queries."""
+    stream = read_file_topic_stream(spark, topic_path)
+    scored = result_store.write_store_stream(
+        scorer.scored_stream(stream), f"{root}/store/raw_ticks", f"{root}/checkpoints/raw",
+        available_now=True)
+    quarantined = (scorer.rejected_stream(stream).writeStream.format("parquet")
+                   .option("path", f"{root}/quarantine")
+                   .option("checkpointLocation", f"{root}/checkpoints/quarantine")
+                   .trigger(availableNow=True).start())
+    return scored, quarantined
+
+
+def read_scored(spark: SparkSession, root: str) -> DataFrame:
+    """The scored rows in the result store, with the time parsed back."""
+    lines = spark.read.schema(result_store.RESULT_LINE_SCHEMA).option("header", True).csv(
+        f"{root}/store/raw_ticks")
+    return lines.withColumn("timestamp", parse_stored_time(F.col("timestamp"))).select(
+        *SCORED_COLUMNS)
+
+
+def score_tick_stream(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
+    """The scorer as a stream: every valid tick scored and appended to the result store."""
+    use_utc(spark)
+    root = fresh_dir(spark, "score-tick-stream")
+    replay_topic(spark, data_dir, f"{root}/topic", parts)
+    for query in run_scorer(spark, f"{root}/topic", root):
+        query.awaitTermination()
+    return read_scored(spark, root)
+
+
+def _replay_lines(spark: SparkSession, data_dir: str, path: str, parts: int) -> DataFrame:
+    files = result_store.data_files(tables.result_files(spark, data_dir))
+    lines = result_store.rows_of(files, tables.result_rows(spark, data_dir))
+    write_replay(lines, path, "file_id", parts)
+    return (spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1)
+            .parquet(path))
+
+
+def live_dashboard_kpis(spark: SparkSession, data_dir: str, parts: int = 4,
+                        minutes: float = 3) -> DataFrame:
+    """Headline figures kept current while result lines stream in; the final view."""
+    use_utc(spark)
+    root = fresh_dir(spark, "live-kpis")
+    stream = _replay_lines(spark, data_dir, f"{root}/source", parts)
+    views.live_kpis(stream, f"{root}/live", f"{root}/checkpoint", minutes,
+                    available_now=True).awaitTermination()
+    versions = spark.read.parquet(f"{root}/live/view")
+    latest = versions.agg(F.max("v")).scalar()
+    return versions.where(F.col("v") == latest).drop("v")
+
+
+def stream_dedup_alerts(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
+    """The de-duplicated alert table after all result lines streamed in."""
+    use_utc(spark)
+    root = fresh_dir(spark, "alert-feed")
+    stream = _replay_lines(spark, data_dir, f"{root}/source", parts)
+    views.alert_feed(stream, f"{root}/alerts", f"{root}/checkpoint",
+                     available_now=True).awaitTermination()
+    versions = spark.read.parquet(f"{root}/alerts")
+    latest = versions.agg(F.max("v")).scalar()
+    return (versions.where(F.col("v") == latest)
+            .select("symbol", "minute", "ts", "price", "z_score", "file_id", "line_no"))

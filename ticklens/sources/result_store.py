@@ -104,9 +104,14 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType = RESULT_LIN
 
 def write_store_stream(scored: DataFrame, path: str, checkpoint: str,
                        trigger_s: float | None = 2.0, available_now: bool = False):
-    """Append every scored row to the store as headered CSV with microsecond times."""
+    """Append every scored row to the store as headered CSV with microsecond times.
+
+    Symbols are written verbatim: white space around them is kept.
+    """
     writer = (scored.writeStream.format("csv").option("header", True)
-              .option("timestampFormat", TIME_FORMAT).option("path", path)
+              .option("timestampFormat", TIME_FORMAT)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -83,3 +83,23 @@ def console_sink(stream: DataFrame, truncate: bool = False):
     """Print each micro-batch of a stream (a connectivity check)."""
     return (stream.writeStream.format("console").outputMode("append")
             .option("truncate", str(truncate).lower()).start())
+
+
+def write_replay(df: DataFrame, path: str, order_col: str, parts: int = 4) -> None:
+    """Write ``df`` as ``parts`` files in ascending ranges of ``order_col``, one after another.
+
+    A file stream source takes files in modification order, so reading the
+    folder one file per trigger replays the ranges in order: every micro-batch
+    sees one contiguous range. Each range is written by its own job as a
+    single file; this is a replay tool for archived data, not a bulk writer.
+    """
+    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    if bounds["lo"] is None:
+        df.limit(0).coalesce(1).write.mode("append").parquet(path)
+        return
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    step = (hi - lo) // parts + 1
+    for i in range(parts):
+        start, stop = lo + i * step, lo + (i + 1) * step
+        part = df.where((F.col(order_col) >= start) & (F.col(order_col) < stop))
+        part.sortWithinPartitions(order_col).coalesce(1).write.mode("append").parquet(path)
