@@ -55,7 +55,7 @@ def _exit_batches(ticks: DataFrame, window_s: float) -> DataFrame:
     scanned = running_aggregates(rows, ["symbol"], "_key", TIME_CHUNK_US, mins=["_batch"],
                                  exclusive=True)
     return (scanned.where(F.col("_probe"))
-            .select(*ticks.columns, F.col("run__batch").alias("exit_batch")))
+            .select(*ticks.columns, F.col("run_min__batch").alias("exit_batch")))
 
 
 def batch_windows(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
@@ -86,7 +86,7 @@ def batch_windows(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
                              distinct_on=[*RECORD_KEY, "_kind"])
     return (run.where(F.col("_kind") == 0)
             .select(*RECORD_KEY, "symbol", "price", "event_ts", "m", "batch_id",
-                    F.timestamp_micros(F.col("run__t")).alias("anchor_ts"),
+                    F.timestamp_micros(F.col("run_max__t")).alias("anchor_ts"),
                     F.col("run__dn").alias("_n"), F.col("run__ds").alias("_s"),
                     F.col("run__dq").alias("_q")))
 
@@ -127,7 +127,7 @@ def late_ticks(ticks: DataFrame, delay_s: float = WATERMARK_DELAY_S,
     seen = running_aggregates(per_batch, [], "batch_id", BATCH_CHUNK * 100, maxes=["t_max"],
                               exclusive=True, materialize=False)
     delay_us = int(round(delay_s * MICROS))
-    marks = seen.select("batch_id", (F.col("run_t_max") - F.lit(delay_us)).alias("wm_us"))
+    marks = seen.select("batch_id", (F.col("run_max_t_max") - F.lit(delay_us)).alias("wm_us"))
     return (batched.join(marks, "batch_id")
             .where(F.col("t_us") < F.col("wm_us"))
             .select(*RECORD_KEY, "symbol", "event_ts", "broker_ts",

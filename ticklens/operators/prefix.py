@@ -34,8 +34,9 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str, chunk
                        mins: Sequence[str] = (), exclusive: bool = False,
                        distinct_on: Sequence[str] | None = None,
                        materialize: bool = True, out_prefix: str = "run_") -> DataFrame:
-    """Add ``run_<col>`` columns: the aggregate of ``col`` over all rows with the
-    same ``keys`` whose ``order_col`` is <= this row's (``<`` when ``exclusive``).
+    """Add running aggregates over all rows with the same ``keys`` whose
+    ``order_col`` is <= this row's (``<`` when ``exclusive``): ``run_<col>``
+    for sums, ``run_max_<col>`` and ``run_min_<col>`` for maxima and minima.
 
     ``order_col`` must be integral. Rows with equal ``order_col`` see each
     other (a RANGE frame). ``distinct_on`` collapses exact copies after the
@@ -60,29 +61,27 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str, chunk
     upper = -1 if exclusive else 0
     local_w = (Window.partitionBy(*keys, CHUNK).orderBy(order_col)
                .rangeBetween(Window.unboundedPreceding, upper))
-    local_cols = ([F.sum(c).over(local_w).alias(f"_l_{c}") for c in sums]
-                  + [F.max(c).over(local_w).alias(f"_l_{c}") for c in maxes]
-                  + [F.min(c).over(local_w).alias(f"_l_{c}") for c in mins])
+    specs = ([("sum", c, F.sum) for c in sums] + [("max", c, F.max) for c in maxes]
+             + [("min", c, F.min) for c in mins])
+    local_cols = [fn(c).over(local_w).alias(f"_l_{kind}_{c}") for kind, c, fn in specs]
     local = chunked.select("*", *local_cols)
 
     totals = chunked.groupBy(*keys, CHUNK).agg(
-        *[F.sum(c).alias(f"_t_{c}") for c in sums],
-        *[F.max(c).alias(f"_t_{c}") for c in maxes],
-        *[F.min(c).alias(f"_t_{c}") for c in mins])
+        *[fn(c).alias(f"_t_{kind}_{c}") for kind, c, fn in specs])
     carry_w = (Window.partitionBy(*keys).orderBy(CHUNK)
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = totals.select(
         *keys, CHUNK,
-        *[F.sum(f"_t_{c}").over(carry_w).alias(f"_c_{c}") for c in sums],
-        *[F.max(f"_t_{c}").over(carry_w).alias(f"_c_{c}") for c in maxes],
-        *[F.min(f"_t_{c}").over(carry_w).alias(f"_c_{c}") for c in mins])
+        *[fn(f"_t_{kind}_{c}").over(carry_w).alias(f"_c_{kind}_{c}") for kind, c, fn in specs])
 
     out = local.join(carry, on=[*keys, CHUNK], how="inner")
-    combined = ([(F.coalesce(F.col(f"_c_{c}"), F.lit(0)) + F.coalesce(F.col(f"_l_{c}"), F.lit(0)))
-                 .alias(f"{out_prefix}{c}") for c in sums]
-                + [F.greatest(F.col(f"_c_{c}"), F.col(f"_l_{c}")).alias(f"{out_prefix}{c}")
-                   for c in maxes]
-                + [F.least(F.col(f"_c_{c}"), F.col(f"_l_{c}")).alias(f"{out_prefix}{c}")
-                   for c in mins])
+    combine = {
+        "sum": lambda c, l: F.coalesce(c, F.lit(0)) + F.coalesce(l, F.lit(0)),
+        "max": F.greatest,
+        "min": F.least,
+    }
+    combined = [combine[kind](F.col(f"_c_{kind}_{c}"), F.col(f"_l_{kind}_{c}"))
+                .alias(f"{out_prefix}{c}" if kind == "sum" else f"{out_prefix}{kind}_{c}")
+                for kind, c, _ in specs]
     base_cols = [c for c in df.columns]
     return out.select(*base_cols, *combined)
