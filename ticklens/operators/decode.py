@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scoring import price_units
 from ..functions.times import MICROS
+from .events import keep_rows
 
 RECORD_KEY = ["kafka_partition", "msg_offset"]
 
@@ -96,10 +97,10 @@ def scorable(decoded: DataFrame) -> DataFrame:
 
     Works on ``decode_records`` (copies still present, for operators that
     collapse them inside their own shuffle) and on ``decode_ticks``."""
-    return (decoded.where(F.col("reject_reason").isNull())
-            .select("kafka_partition", "msg_offset", "broker_ts", "symbol", "price", "event_ts",
-                    F.unix_micros("event_ts").alias("t_us"),
-                    price_units(F.col("price")).alias("m")))
+    valid = keep_rows(decoded, F.col("reject_reason").isNull())
+    return valid.select("kafka_partition", "msg_offset", "broker_ts", "symbol", "price",
+                        "event_ts", F.unix_micros("event_ts").alias("t_us"),
+                        price_units(F.col("price")).alias("m"))
 
 
 def quarantine(records: DataFrame) -> DataFrame:
@@ -109,7 +110,8 @@ def quarantine(records: DataFrame) -> DataFrame:
     replaced by U+FFFD. Only rejected records (a small share) carry their
     payload into the shuffle that collapses landed copies.
     """
-    rejected = decode_records(records, keep_value=True).where(F.col("reject_reason").isNotNull())
+    rejected = keep_rows(decode_records(records, keep_value=True),
+                         F.col("reject_reason").isNotNull())
     return (rejected.dropDuplicates(RECORD_KEY)
             .select("kafka_partition", "msg_offset", "broker_ts", "reject_reason",
                     F.make_valid_utf8(F.col("value").cast("string")).alias("payload_text")))

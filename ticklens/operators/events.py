@@ -28,3 +28,17 @@ def fan_out(df: DataFrame, variants: Sequence[dict[str, Column]],
     if "_emit" in names:
         out = out.where(F.col("_emit")).drop("_emit")
     return out
+
+
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows where ``condition`` holds, without a Filter the optimizer can move.
+
+    A Filter over computed columns is pushed below the projection that
+    computes them, and the expression is then evaluated twice per row (once
+    in the filter, once in the projection); for a JSON parse that doubles the
+    cost. Exploding a one-element array only for matching rows keeps the
+    test above the projection.
+    """
+    marker = "_keep"
+    return (df.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias(marker))
+            .drop(marker))

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import materialize as materialize_rows
 
 CHUNK = "_chunk"
 
@@ -55,8 +55,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str, chunk
     if distinct_on is not None:
         chunked = chunked.dropDuplicates([*keys, CHUNK, *distinct_on])
     if materialize:
-        checkpoint_root(chunked.sparkSession)
-        chunked = chunked.checkpoint(eager=True)
+        chunked = materialize_rows(chunked)
 
     upper = -1 if exclusive else 0
     local_w = (Window.partitionBy(*keys, CHUNK).orderBy(order_col)

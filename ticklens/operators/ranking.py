@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import materialize as materialize_rows
 
 _SHIFT = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -27,8 +27,7 @@ def positions(df: DataFrame, order_col: str, out: str = "position",
     """
     ranged = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
     if materialize:
-        checkpoint_root(df.sparkSession)
-        ranged = ranged.checkpoint(eager=True)
+        ranged = materialize_rows(ranged)
     numbered = ranged.select(
         "*", F.spark_partition_id().alias("_part"),
         (F.monotonically_increasing_id()

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import direction, pct_change, round_half_away
 from ..functions.times import minute_of, parse_flag, parse_stored_time, seconds_between
+from .events import keep_rows
 from .ranking import positions
 
 LOADED_COLUMNS = ["file_id", "line_no", "symbol", "price", "ts", "average_price", "std_dev",
@@ -37,7 +38,7 @@ def loaded_set(lines: DataFrame) -> DataFrame:
     parsed = lines.select(
         "file_id", "line_no", "symbol", "price", parse_stored_time(F.col("timestamp")).alias("ts"),
         "average_price", "std_dev", "z_score", parse_flag(F.col("is_anomaly")).alias("is_anomaly"))
-    kept = parsed.where(F.col("ts").isNotNull())
+    kept = keep_rows(parsed, F.col("ts").isNotNull())
     first_us = kept.agg(F.min(F.unix_micros("ts"))).scalar()
     return kept.withColumn("minutes_elapsed",
                            (F.unix_micros("ts") - first_us) / F.lit(60_000_000.0))

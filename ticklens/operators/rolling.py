@@ -52,7 +52,8 @@ def score_columns(stats: WindowStats, threshold: float, min_std: float) -> list:
 
 
 def rolling_windows(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
-                    chunk_s: float = DEFAULT_CHUNK_S, collapse_copies: bool = True) -> DataFrame:
+                    chunk_s: float = DEFAULT_CHUNK_S, collapse_copies: bool = True,
+                    materialize: bool = True) -> DataFrame:
     """Per valid tick: its trailing window's count ``_n`` and exact sums ``_s``, ``_q``.
 
     ``ticks`` has kafka_partition, msg_offset, symbol, price, event_ts, t_us
@@ -62,7 +63,8 @@ def rolling_windows(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
     events = _window_events(ticks, window_s)
     run = running_aggregates(
         events, ["symbol"], "_at", int(chunk_s * MICROS), sums=["_dn", "_ds", "_dq"],
-        distinct_on=[*RECORD_KEY, "_kind"] if collapse_copies else None)
+        distinct_on=[*RECORD_KEY, "_kind"] if collapse_copies else None,
+        materialize=materialize)
     return (run.where(F.col("_kind") == 0)
             .select(*RECORD_KEY, "symbol", "price", "event_ts", "m",
                     F.col("run__dn").alias("_n"), F.col("run__ds").alias("_s"),
@@ -76,9 +78,10 @@ def window_stats() -> WindowStats:
 
 def rolling_stats(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
                   threshold: float = DEFAULT_THRESHOLD, min_std: float = DEFAULT_MIN_STD,
-                  chunk_s: float = DEFAULT_CHUNK_S, collapse_copies: bool = True) -> DataFrame:
+                  chunk_s: float = DEFAULT_CHUNK_S, collapse_copies: bool = True,
+                  materialize: bool = True) -> DataFrame:
     """Score each valid tick against its symbol's trailing ``window_s`` seconds."""
-    windows = rolling_windows(ticks, window_s, chunk_s, collapse_copies)
+    windows = rolling_windows(ticks, window_s, chunk_s, collapse_copies, materialize)
     return windows.select(*RECORD_KEY, "symbol", "price", "event_ts",
                           *score_columns(window_stats(), threshold, min_std))
 

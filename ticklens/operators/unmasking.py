@@ -5,10 +5,15 @@ close together can keep each other below the threshold. Round 1 scores all
 ticks; each later round re-scores with the ticks flagged so far removed from
 the windows, until a round flags nothing new.
 
-Only symbols that gained a flag in the previous round can change, so each
-round re-scores just those symbols. The flagged set is written with a
-reliable checkpoint every round, which keeps the plan of round k from
-growing with k and lets a lost executor recompute only the current round.
+A tick's window can only change if a tick flagged in the previous round lies
+in it, that is within ``window`` before it, for the same symbol. With the
+time axis cut into buckets one window wide, a new flag in bucket b can only
+change ticks in buckets b and b+1, whose windows reach back at most into
+bucket b-1. Each round therefore re-scores only those neighbourhoods (the
+buckets b-1 serve as context and are not scored), not whole symbols. The
+flags of every round are written with a reliable checkpoint, which keeps the
+plan of round k from growing with k and lets a lost executor recompute only
+the current round.
 """
 
 from __future__ import annotations
@@ -17,8 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scoring import DEFAULT_MIN_STD, DEFAULT_THRESHOLD, DEFAULT_WINDOW_S
-from ..session import checkpoint_root
+from ..functions.times import MICROS
+from ..session import materialize, materialize_counted
 from .decode import RECORD_KEY
+from .events import fan_out
 from .rolling import rolling_stats
 
 UNMASKED_COLUMNS = ["kafka_partition", "msg_offset", "symbol", "event_ts", "price", "z_score",
@@ -33,26 +40,44 @@ def unmask_spikes(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
     ``ticks`` are distinct valid ticks (``decode.scorable`` of ``decode_ticks``).
     ``max_rounds`` (default: until nothing new) only bounds a runaway input.
     """
-    checkpoint_root(ticks.sparkSession)
-    base = ticks.checkpoint(eager=True)
-    flagged = None
-    pending = base
+    bucket_us = int(round(window_s * MICROS))
+    base = materialize(ticks.withColumn("_bucket", F.floor(F.col("t_us") / F.lit(bucket_us))))
+    flags: list[DataFrame] = []
+    pending, scored_buckets = base, None
     rnd = 0
     while max_rounds is None or rnd < max_rounds:
         rnd += 1
-        scored = rolling_stats(pending, window_s, threshold, min_std, collapse_copies=False)
-        new = (scored.where(F.col("is_anomaly"))
-               .select(*RECORD_KEY, "symbol", "event_ts", "price", "z_score",
-                       F.lit(rnd).alias("round"))
-               .checkpoint(eager=True))
-        if new.isEmpty():
+        scored = rolling_stats(pending.drop("_bucket"), window_s, threshold, min_std,
+                               collapse_copies=False, materialize=rnd == 1)
+        if scored_buckets is not None:
+            scored = (scored.withColumn("_bucket", F.floor(F.unix_micros("event_ts") / F.lit(bucket_us)))
+                      .join(scored_buckets, ["symbol", "_bucket"], "left_semi"))
+        new, found = materialize_counted(
+            scored.where(F.col("is_anomaly"))
+            .select(*RECORD_KEY, "symbol", "event_ts", "price", "z_score",
+                    F.lit(rnd).alias("round")))
+        if not found:
             break
-        flagged = new if flagged is None else flagged.unionByName(new).checkpoint(eager=True)
-        touched = new.select("symbol").distinct()
-        pending = (base.join(touched, "symbol", "left_semi")
-                   .join(flagged.select(*RECORD_KEY), RECORD_KEY, "left_anti"))
-    if flagged is None:
+        flags.append(new)
+        # Buckets whose ticks may change next round (b, b+1) and their context (b-1).
+        origin = new.select("symbol", F.floor(F.unix_micros("event_ts") / F.lit(bucket_us))
+                            .alias("_b"))
+        near = fan_out(origin, [{"_bucket": F.col("_b") + d, "_scored": F.lit(d >= 0)}
+                                for d in (-1, 0, 1)], keep=["symbol"])
+        near = near.groupBy("symbol", "_bucket").agg(F.max("_scored").alias("_scored"))
+        scored_buckets = near.where("_scored").select("symbol", "_bucket")
+        flagged_so_far = _union(flags)
+        pending = (base.join(near.select("symbol", "_bucket"), ["symbol", "_bucket"], "left_semi")
+                   .join(flagged_so_far.select(*RECORD_KEY), RECORD_KEY, "left_anti"))
+    if not flags:
         return base.sparkSession.createDataFrame(
             [], "kafka_partition int, msg_offset bigint, symbol string, event_ts timestamp, "
                 "price double, z_score double, round int")
-    return flagged.select(*UNMASKED_COLUMNS)
+    return _union(flags).select(*UNMASKED_COLUMNS)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports
-from ..session import checkpoint_root, use_utc
+from ..session import materialize, use_utc
 from ..sources import result_store, tables
 
 
@@ -134,8 +134,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime | None =
     """
     use_utc(spark)
     loaded = load_result_set(spark, data_dir, now)
-    checkpoint_root(spark)
-    loaded = loaded.checkpoint(eager=True)
+    loaded = materialize(loaded)
     views = reports.refresh_views(loaded, tables.watch_picks(spark, data_dir), minutes)
     if out_dir:
         for name, view in views.items():

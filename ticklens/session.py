@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -67,6 +68,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once with a reliable checkpoint and return a DataFrame reading it.
+
+    The rows are kept in memory (spilling to disk) only while the checkpoint
+    is written, so the checkpoint job does not recompute them; afterwards the
+    data lives in files below ``spark.checkpoint.dir``, survives executor
+    loss, and keeps the partitioning it was written with.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
+
+
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, also returning the row count (from the cached rows)."""
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cached.count()
+    written = cached.checkpoint(eager=True) if rows else cached.limit(0)
+    cached.unpersist()
+    return written, rows
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     import uuid

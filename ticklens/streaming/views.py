@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..functions.times import parse_flag, parse_stored_time
+from ..operators.events import keep_rows
 from ..operators.reports import dedup_anomalies, headline_figures
 
 PARSED_COLUMNS = ["file_id", "line_no", "symbol", "price", "ts", "average_price", "std_dev",
@@ -21,10 +22,10 @@ PARSED_COLUMNS = ["file_id", "line_no", "symbol", "price", "ts", "average_price"
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Stored result lines with parsed time and flag; rows without a valid time dropped."""
-    return (lines.select("file_id", "line_no", "symbol", "price",
-                         parse_stored_time(F.col("timestamp")).alias("ts"), "average_price",
-                         "std_dev", "z_score", parse_flag(F.col("is_anomaly")).alias("is_anomaly"))
-            .where(F.col("ts").isNotNull()))
+    parsed = lines.select("file_id", "line_no", "symbol", "price",
+                          parse_stored_time(F.col("timestamp")).alias("ts"), "average_price",
+                          "std_dev", "z_score", parse_flag(F.col("is_anomaly")).alias("is_anomaly"))
+    return keep_rows(parsed, F.col("ts").isNotNull())
 
 
 def version_path(root: str, batch_id: int) -> str:
