@@ -40,8 +40,12 @@ from ..operators.decode import decode_records
 SCORED_SCHEMA = ("kafka_partition int, msg_offset bigint, symbol string, price double, "
                  "timestamp timestamp, average_price double, std_dev double, z_score double, "
                  "is_anomaly string")
-STATE_SCHEMA = "t_us array<bigint>, price array<double>"
+# Kept history (event time in microseconds, price) and its exact sums of price
+# units and squared price units, as decimal text (Python integers of any size).
+STATE_SCHEMA = "t_us array<bigint>, price array<double>, s string, q string"
 WATERMARK_DELAY = "10 minutes"
+OUT_COLUMNS = ["kafka_partition", "msg_offset", "symbol", "price", "timestamp", "average_price",
+               "std_dev", "z_score", "is_anomaly"]
 
 
 def _units(prices: np.ndarray) -> list[int]:
@@ -50,11 +54,19 @@ def _units(prices: np.ndarray) -> list[int]:
     return [int(v) for v in np.sign(scaled) * np.floor(np.abs(scaled) + 0.5)]
 
 
-def _round2(x: float) -> float:
-    """Half away from zero on the shortest decimal form, as the batch jobs round."""
-    if not np.isfinite(x):
-        return x
-    return float(Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+def _round2(values: np.ndarray) -> np.ndarray:
+    """Half away from zero on the shortest decimal form, as the batch jobs round.
+
+    Values whose hundredths sit within rounding noise of a half are rounded
+    from their decimal text; all others arithmetically.
+    """
+    scaled = np.abs(values) * 100.0
+    out = np.sign(values) * np.floor(scaled + 0.5) / 100.0
+    frac = scaled - np.floor(scaled)
+    for i in np.flatnonzero(np.isfinite(values) & (np.abs(frac - 0.5) < 1e-6)):
+        out[i] = float(Decimal(repr(float(values[i]))).quantize(Decimal("0.01"),
+                                                                rounding=ROUND_HALF_UP))
+    return out
 
 
 def _decimal_param(value: float) -> Decimal:
@@ -71,46 +83,72 @@ def make_scorer(window_s: float = DEFAULT_WINDOW_S, threshold: float = DEFAULT_T
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     window_us = int(round(window_s * MICROS))
     unit = PRICE_UNITS_PER_ONE
+    thr = float(threshold)
     thr_sq = _decimal_param(threshold) ** 2
     floor_units = _decimal_param(min_std) * unit
 
     def score(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         symbol = key[0]
         if state.exists:
-            hist_t, hist_p = state.get
-            hist_t = np.asarray(hist_t, dtype=np.int64)
-            hist_p = np.asarray(hist_p, dtype=np.float64)
+            t_list, p_list, s_text, q_text = state.get
+            hist_t = np.asarray(t_list, dtype=np.int64)
+            hist_p = np.asarray(p_list, dtype=np.float64)
+            s_sum, q_sum = int(s_text), int(q_text)
         else:
             hist_t = np.empty(0, dtype=np.int64)
             hist_p = np.empty(0, dtype=np.float64)
-        new = pd.concat(list(batches), ignore_index=True)
-        if new.empty:
+            s_sum = q_sum = 0
+        parts = [b for b in batches if len(b)]
+        if not parts:
             return
-        new = new.sort_values(["batch_id", "t_us"], kind="stable")
-        out = []
-        for _, part in new.groupby("batch_id", sort=True):
-            hist_t = np.concatenate([hist_t, part["t_us"].to_numpy(np.int64)])
-            hist_p = np.concatenate([hist_p, part["price"].to_numpy(np.float64)])
+        new = pd.concat(parts, ignore_index=True)
+        order = np.lexsort((new["t_us"].to_numpy(), new["batch_id"].to_numpy()))
+        new = new.iloc[order].reset_index(drop=True)
+        batch_ids = new["batch_id"].to_numpy()
+        new_t = new["t_us"].to_numpy(np.int64)
+        new_p = new["price"].to_numpy(np.float64)
+        new_m = _units(new_p)
+        cuts = np.flatnonzero(np.diff(batch_ids)) + 1
+        bounds = zip(np.concatenate([[0], cuts]), np.concatenate([cuts, [len(new)]]))
+        means, stds, zs, flags = [], [], [], []
+        for lo, hi in bounds:
+            lo, hi = int(lo), int(hi)
+            for mi in new_m[lo:hi]:
+                s_sum += mi
+                q_sum += mi * mi
+            hist_t = np.concatenate([hist_t, new_t[lo:hi]])
+            hist_p = np.concatenate([hist_p, new_p[lo:hi]])
             keep = hist_t >= hist_t.max() - window_us
-            hist_t, hist_p = hist_t[keep], hist_p[keep]
-            m = _units(hist_p)
-            n = len(m)
-            s = sum(m)
-            d = n * sum(v * v for v in m) - s * s
-            mean = float(s) / n / unit
-            std = float(np.sqrt(float(d))) / n / unit
+            if not keep.all():
+                for mi in _units(hist_p[~keep]):
+                    s_sum -= mi
+                    q_sum -= mi * mi
+                hist_t, hist_p = hist_t[keep], hist_p[keep]
+            n = len(hist_t)
+            d = n * q_sum - s_sum * s_sum
+            root_d = float(np.sqrt(float(d)))
             volatile = Decimal(d) > (floor_units * n) ** 2
-            for row, mi in zip(part.itertuples(index=False), _units(part["price"].to_numpy())):
-                off = n * mi - s
-                z = float(off) / float(np.sqrt(float(d))) if volatile else 0.0
-                flagged = volatile and Decimal(off * off) > thr_sq * d
-                out.append((row.kafka_partition, row.msg_offset, symbol, row.price,
-                            row.event_ts, _round2(mean), _round2(std), _round2(z),
-                            "true" if flagged else "false"))
-        state.update((hist_t.tolist(), hist_p.tolist()))
-        yield pd.DataFrame(out, columns=["kafka_partition", "msg_offset", "symbol", "price",
-                                         "timestamp", "average_price", "std_dev", "z_score",
-                                         "is_anomaly"])
+            offs = [n * mi - s_sum for mi in new_m[lo:hi]]
+            z = (np.asarray(offs, dtype=np.float64) / root_d if volatile
+                 else np.zeros(hi - lo))
+            flag = np.abs(z) > thr
+            if volatile:
+                # Decide exactly where the float z is within rounding noise of the threshold.
+                for i in np.flatnonzero(np.abs(np.abs(z) - thr) <= 1e-9 * thr):
+                    flag[i] = Decimal(offs[i] * offs[i]) > thr_sq * d
+            means.append(np.full(hi - lo, float(s_sum) / n / unit))
+            stds.append(np.full(hi - lo, root_d / n / unit))
+            zs.append(z)
+            flags.append(flag)
+        state.update((hist_t.tolist(), hist_p.tolist(), str(s_sum), str(q_sum)))
+        yield pd.DataFrame({
+            "kafka_partition": new["kafka_partition"], "msg_offset": new["msg_offset"],
+            "symbol": symbol, "price": new_p, "timestamp": new["event_ts"],
+            "average_price": _round2(np.concatenate(means)),
+            "std_dev": _round2(np.concatenate(stds)),
+            "z_score": _round2(np.concatenate(zs)),
+            "is_anomaly": np.where(np.concatenate(flags), "true", "false"),
+        })[OUT_COLUMNS]
 
     return score
 
