@@ -4,11 +4,10 @@ import os
 
 import pytest
 
-from ticklens.plans import evaluation, reports, ticks
+from ticklens.plans import evaluation, feed, reports, ticks
 from tests.compare import assert_frames_match, duck, duck_frame, spark_frame
 from tests.conftest import data_root
 
-ROUNDED = {c: 0.0100001 for c in ("latest", "min_price", "max_price", "mean_price", "std_dev")}
 RECORD = ["kafka_partition", "msg_offset"]
 
 CASES = {
@@ -34,10 +33,17 @@ CASES = {
     "board": (reports.watchlist_board, reports.WATCHLIST_BOARD_SQL, ["viewer_id", "position"], {}),
     "trend": (reports.price_trend_series, reports.PRICE_TREND_SERIES_SQL,
               ["viewer_id", "file_id", "line_no"], {}),
-    "stats": (reports.symbol_stats, reports.SYMBOL_STATS_SQL, ["symbol"], ROUNDED),
-    "top": (reports.symbol_stats_top, reports.SYMBOL_STATS_TOP_SQL, ["rank"], ROUNDED),
+    "stats": (reports.symbol_stats, reports.SYMBOL_STATS_SQL, ["symbol"], {}),
+    "top": (reports.symbol_stats_top, reports.SYMBOL_STATS_TOP_SQL, ["rank"], {}),
     "dedup": (reports.dedup_anomalies, reports.DEDUP_ANOMALIES_SQL, ["symbol", "minute"], {}),
     "latest": (reports.latest_anomalies, reports.LATEST_ANOMALIES_SQL, ["rank"], {}),
+    "alert": (reports.active_alert, reports.ACTIVE_ALERT_SQL, None, {}),
+    "labels": (reports.report_labels, reports.REPORT_LABELS_SQL, ["rank"], {}),
+    "shards": (feed.assign_symbol_shards, feed.SYMBOL_SHARDS_SQL, ["symbol"], {}),
+    "shard_sizes": (feed.shard_sizes, feed.SHARD_SIZES_SQL, ["shard"], {}),
+    "spikes": (feed.inject_price_spikes, feed.INJECTED_SPIKES_SQL, ["row_seq"], {}),
+    "rejects": (ticks.reject_summary, ticks.REJECT_SUMMARY_SQL, ["broker_hour", "reject_reason"], {}),
+    "rates": (ticks.symbol_anomaly_rates, ticks.SYMBOL_ANOMALY_RATES_SQL, ["symbol"], {}),
     "duplicates": (reports.duplicate_result_rows, reports.DUPLICATE_RESULT_ROWS_SQL,
                    ["first_file_id", "first_line_no"], {}),
 }

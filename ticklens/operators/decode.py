@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scoring import price_units
-from ..functions.times import MICROS
+from ..functions.times import MICROS, hour_of
 from .events import keep_rows
 
 RECORD_KEY = ["kafka_partition", "msg_offset"]
@@ -127,3 +127,10 @@ def collapse_landed(records: DataFrame) -> DataFrame:
             .agg(F.first("msg_key").alias("msg_key"), F.first("value").alias("value"),
                  F.first("broker_ts").alias("broker_ts"), F.count(F.lit(1)).alias("copies"))
             .select("msg_offset", "kafka_partition", "msg_key", "value", "broker_ts", "copies"))
+
+
+def reject_counts(decoded: DataFrame) -> DataFrame:
+    """Rejected records per UTC hour of broker time and reason (combined map-side)."""
+    rejected = decoded.where(F.col("reject_reason").isNotNull())
+    return (rejected.groupBy(hour_of(F.col("broker_ts")).alias("broker_hour"), "reject_reason")
+            .agg(F.count(F.lit(1)).alias("records")))

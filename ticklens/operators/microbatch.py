@@ -134,3 +134,11 @@ def late_ticks(ticks: DataFrame, delay_s: float = WATERMARK_DELAY_S,
                     F.timestamp_micros("wm_us").alias("watermark_ts"),
                     ((F.col("wm_us") + F.lit(delay_us) - F.col("t_us")) / F.lit(float(MICROS)))
                     .alias("lateness_s")))
+
+
+def flag_rates(scored: DataFrame) -> DataFrame:
+    """Per symbol: scored ticks, flagged ticks and the flagged share."""
+    return (scored.groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("ticks"),
+                 F.count(F.when(F.col("is_anomaly"), 1)).alias("anomalies"))
+            .withColumn("anomaly_rate", F.col("anomalies") / F.col("ticks")))

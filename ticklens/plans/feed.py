@@ -51,3 +51,36 @@ def feed_publish_ticks(spark: SparkSession, data_dir: str, total: int = 1, shard
         (messages.select(F.lit(None).cast("binary").alias("key"), "value")
          .write.mode("errorifexists").parquet(f"{out_dir}/topic"))
     return written
+
+
+# --- Reference SQL (DuckDB) -------------------------------------------------
+
+SYMBOL_SHARDS_SQL = """
+SELECT symbol, CAST(rn - 1 AS BIGINT) AS symbol_rank, CAST((rn - 1) % 3 + 1 AS INTEGER) AS shard
+FROM (SELECT symbol, row_number() OVER (ORDER BY symbol) AS rn
+      FROM (SELECT DISTINCT symbol FROM quote_rows WHERE symbol IS NOT NULL))
+"""
+
+SHARD_SIZES_SQL = f"""
+WITH s AS ({SYMBOL_SHARDS_SQL}),
+r AS (SELECT symbol, count(*) AS n FROM quote_rows WHERE symbol IS NOT NULL GROUP BY symbol),
+g AS (SELECT shard, count(*) AS symbol_count, sum(n) AS row_count FROM s JOIN r USING (symbol)
+      GROUP BY shard)
+SELECT CAST(k.shard AS INTEGER) AS shard, coalesce(g.symbol_count, 0) AS symbol_count,
+       CAST(coalesce(g.row_count, 0) AS BIGINT) AS row_count
+FROM (SELECT range + 1 AS shard FROM range(3)) k LEFT JOIN g ON g.shard = k.shard
+"""
+
+INJECTED_SPIKES_SQL = """
+WITH q AS (
+  SELECT row_seq, symbol, price AS original_price,
+         row_seq > 0 AND row_seq % 900 = 0 AS is_injected,
+         CASE WHEN row_seq > 0 AND row_seq % 900 = 0 THEN price * 5.0 ELSE price END AS p
+  FROM quote_rows
+)
+SELECT row_seq, symbol, original_price,
+       CASE WHEN isnan(p) OR isinf(p) THEN p
+            ELSE CAST(round(CAST(CAST(p AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END AS price,
+       is_injected
+FROM q
+"""

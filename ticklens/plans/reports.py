@@ -255,13 +255,23 @@ SELECT l.viewer_id, l.symbol, r.file_id, r.line_no, r.minutes_elapsed, r.price
 FROM l JOIN r USING (symbol)
 """
 
+def round2_sql(expr: str) -> str:
+    """Half away from zero on the value's shortest decimal text, as Spark rounds."""
+    return (f"CASE WHEN isnan({expr}) OR isinf({expr}) THEN {expr} ELSE CAST(round(CAST(CAST("
+            f"{expr} AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END")
+
+
 SYMBOL_STATS_SQL = f"""
-SELECT symbol,
-  round(arg_max(price, (ts, file_id, line_no)) FILTER (WHERE price IS NOT NULL), 2) AS latest,
-  round(min(price), 2) AS min_price, round(max(price), 2) AS max_price,
-  round(avg(price), 2) AS mean_price, round(stddev_samp(price), 2) AS std_dev,
-  count(price) AS price_count
-FROM ({RECENT_RANGE_SQL}) WHERE symbol IS NOT NULL GROUP BY symbol
+SELECT symbol, {round2_sql("latest")} AS latest, {round2_sql("min_price")} AS min_price,
+  {round2_sql("max_price")} AS max_price, {round2_sql("mean_price")} AS mean_price,
+  {round2_sql("std_dev")} AS std_dev, price_count
+FROM (
+  SELECT symbol,
+    arg_max(price, (ts, file_id, line_no)) FILTER (WHERE price IS NOT NULL) AS latest,
+    min(price) AS min_price, max(price) AS max_price, avg(price) AS mean_price,
+    stddev_samp(price) AS std_dev, count(price) AS price_count
+  FROM ({RECENT_RANGE_SQL}) WHERE symbol IS NOT NULL GROUP BY symbol
+)
 """
 
 SYMBOL_STATS_TOP_SQL = f"""
@@ -294,3 +304,18 @@ ORDER BY modified_at DESC, file_id LIMIT 500
 """
 
 LOAD_RESULT_SET_SQL = _recent_lines_sql()
+
+ACTIVE_ALERT_SQL = f"""
+SELECT symbol, ts, price, z_score,
+       (epoch_us((SELECT max(ts) FROM ({LOADED_SET_SQL}))) - epoch_us(ts)) / 1e6 AS age_s
+FROM ({LATEST_ANOMALIES_SQL})
+WHERE rank = 1
+  AND epoch_us((SELECT max(ts) FROM ({LOADED_SET_SQL}))) - epoch_us(ts) < 300000000
+"""
+
+REPORT_LABELS_SQL = f"""
+SELECT rank, substr(symbol, 1, 2) AS badge, '$' || printf('%.2f', {round2_sql("price")}) AS price_text,
+       CASE WHEN z_score IS NOT NULL THEN printf('%.2f', {round2_sql("z_score")}) END AS z_text,
+       strftime(ts, '%H:%M:%S') AS time_text, strftime(ts, '%Y-%m-%d %H:%M:%S') AS datetime_text
+FROM ({LATEST_ANOMALIES_SQL})
+"""

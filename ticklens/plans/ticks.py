@@ -75,6 +75,16 @@ def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.hourly_active_symbols(distinct.where("reject_reason IS NULL"))
 
 
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed health: distinct rejected records per reason and hour of broker time."""
+    return decode.reject_counts(decode.decode_ticks(_records(spark, data_dir)))
+
+
+def symbol_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: ticks scored by the micro-batch scorer, ticks flagged and the flagged share."""
+    return microbatch.flag_rates(microbatch.microbatch_stats(_landed_ticks(spark, data_dir)))
+
+
 # --- Reference SQL (DuckDB) -------------------------------------------------
 
 # Distinct records decoded with DuckDB's JSON functions.
@@ -251,3 +261,14 @@ SELECT date_trunc('hour', event_ts) AS event_hour, count(DISTINCT symbol) AS app
        count(*) AS tick_count
 FROM ({DECODED_TICKS_SQL}) WHERE reject_reason IS NULL GROUP BY 1
 """
+
+REJECT_SUMMARY_SQL = f"""
+SELECT date_trunc('hour', broker_ts) AS broker_hour, reject_reason, count(*) AS records
+FROM ({DECODED_TICKS_SQL}) WHERE reject_reason IS NOT NULL GROUP BY 1, 2
+"""
+
+SYMBOL_ANOMALY_RATES_SQL = f"""
+SELECT symbol, count(*) AS ticks, count(*) FILTER (WHERE is_anomaly) AS anomalies,
+       count(*) FILTER (WHERE is_anomaly) / count(*) AS anomaly_rate
+FROM ({MICROBATCH_SCORES_SQL}) GROUP BY symbol
+"""

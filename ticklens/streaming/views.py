@@ -1,9 +1,8 @@
 """Report views kept current while scored rows stream in.
 
-Each micro-batch of parsed result rows is stored under its batch id
-(overwriting that batch's folder, so a batch replayed after a failure is
-never counted twice), and the headline figures are recomputed from the
-stored rows and written as a new view version named by the batch id.
+Each micro-batch merges into small versioned state tables named by the
+batch id, so a batch replayed after a failure rewrites its own version and
+is never counted twice.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..functions.times import parse_flag, parse_stored_time
 from ..operators.events import keep_rows
-from ..operators.reports import dedup_anomalies, headline_figures
+from ..operators.reports import dedup_anomalies
 
 PARSED_COLUMNS = ["file_id", "line_no", "symbol", "price", "ts", "average_price", "std_dev",
                   "z_score", "is_anomaly"]
@@ -32,9 +31,10 @@ def version_path(root: str, batch_id: int) -> str:
     return f"{root}/v={batch_id:012d}"
 
 
-def read_version(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there."""
     try:
-        return spark.read.parquet(version_path(root, batch_id))
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
@@ -43,16 +43,50 @@ def live_kpis(lines: DataFrame, root: str, checkpoint: str, minutes: float = 3,
               available_now: bool = False, trigger_s: float = 1.0):
     """Start a stream that refreshes the headline figures after every micro-batch.
 
-    Rows go to ``root/rows/batch_id=<id>``; view versions to ``root/view/v=<id>``.
+    The figures are kept from a small state, not from all rows seen: the row
+    count, the set of distinct symbols (null is one value), the (symbol,
+    minute) groups of flagged rows, and only the rows still inside the recent
+    range (a row older than the newest time minus ``minutes`` can never come
+    back into it). Each batch merges its rows into version ``batch_id - 1`` of
+    that state and writes version ``batch_id`` under ``root/state``, plus the
+    figures under ``root/view``; a batch replayed after a failure rewrites
+    the same versions, so nothing is counted twice.
     """
-    rows_root, view_root = f"{root}/rows", f"{root}/view"
+    state_root, view_root = f"{root}/state", f"{root}/view"
+    window_us = int(minutes * 60_000_000)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parse_lines(batch).write.mode("overwrite").parquet(f"{rows_root}/batch_id={batch_id}")
-        stored = spark.read.parquet(rows_root).select(*PARSED_COLUMNS)
-        (headline_figures(stored, minutes).coalesce(1)
-         .write.mode("overwrite").parquet(version_path(view_root, batch_id)))
+        rows = parse_lines(batch)
+        batch_total = rows.agg(F.count(F.lit(1))).first()[0]
+        symbols = rows.select("symbol").distinct()
+        groups = dedup_anomalies(rows).select("symbol", "minute")
+        recent = rows.select("ts", "price")
+        total = batch_total
+        previous = version_path(state_root, batch_id - 1)
+        earlier = read_if_present(spark, f"{previous}/total") if batch_id > 0 else None
+        if earlier is not None:
+            total += earlier.first()[0]
+            symbols = symbols.unionByName(spark.read.parquet(f"{previous}/symbols")).distinct()
+            groups = groups.unionByName(spark.read.parquet(f"{previous}/groups")).distinct()
+            recent = recent.unionByName(spark.read.parquet(f"{previous}/recent"))
+        newest_us = recent.agg(F.max(F.unix_micros("ts"))).scalar()
+        recent = recent.where(F.unix_micros("ts") >= newest_us - F.lit(window_us))
+        here = version_path(state_root, batch_id)
+        spark.createDataFrame([(total,)], "total bigint").write.mode("overwrite").parquet(
+            f"{here}/total")
+        symbols.write.mode("overwrite").parquet(f"{here}/symbols")
+        groups.write.mode("overwrite").parquet(f"{here}/groups")
+        recent.write.mode("overwrite").parquet(f"{here}/recent")
+        stored = {name: spark.read.parquet(f"{here}/{name}")
+                  for name in ("symbols", "groups", "recent")}
+        kept = stored["recent"].agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("mean"))
+        figures = kept.select(
+            F.lit(total).cast("long").alias("total_records"),
+            stored["symbols"].agg(F.count(F.lit(1))).scalar().alias("active_symbols"),
+            F.when(F.col("n") == 0, F.lit(0.0)).otherwise(F.col("mean")).alias("mean_price"),
+            stored["groups"].agg(F.count(F.lit(1))).scalar().alias("anomaly_count"))
+        figures.coalesce(1).write.mode("overwrite").parquet(version_path(view_root, batch_id))
 
     writer = lines.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -76,7 +110,8 @@ def alert_feed(lines: DataFrame, root: str, checkpoint: str, available_now: bool
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        previous = read_version(spark, root, batch_id - 1) if batch_id > 0 else None
+        previous = (read_if_present(spark, version_path(root, batch_id - 1))
+                    if batch_id > 0 else None)
         merged = updates
         if previous is not None:
             keys = (previous["symbol"].eqNullSafe(updates["symbol"])
