@@ -86,9 +86,10 @@ def decode_ticks(records: DataFrame) -> DataFrame:
 
     Records that landed twice are exact copies, so decoding first and
     collapsing afterwards gives the same rows while the shuffle carries only
-    the small decoded columns, never the raw payloads.
+    the small decoded columns, never the raw payloads. Copies agree in every
+    column, so a plain ``distinct`` (a hash aggregate, no sort) collapses them.
     """
-    return decode_records(records).dropDuplicates(RECORD_KEY)
+    return decode_records(records).distinct()
 
 
 def scorable(decoded: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     """
     rejected = keep_rows(decode_records(records, keep_value=True),
                          F.col("reject_reason").isNotNull())
-    return (rejected.dropDuplicates(RECORD_KEY)
+    return (rejected.distinct()
             .select("kafka_partition", "msg_offset", "broker_ts", "reject_reason",
                     F.make_valid_utf8(F.col("value").cast("string")).alias("payload_text")))
 
@@ -120,13 +121,12 @@ def quarantine(records: DataFrame) -> DataFrame:
 def collapse_landed(records: DataFrame) -> DataFrame:
     """One row per (kafka_partition, msg_offset) with the number of landed copies.
 
-    Copies are identical in every column, so any copy's values stand for the
-    record; the count is combined map-side before the shuffle.
+    Copies are identical in every column, so grouping by all of them counts
+    the copies of each record; the count is combined map-side before the
+    shuffle, in a hash aggregate.
     """
-    return (records.groupBy("kafka_partition", "msg_offset")
-            .agg(F.first("msg_key").alias("msg_key"), F.first("value").alias("value"),
-                 F.first("broker_ts").alias("broker_ts"), F.count(F.lit(1)).alias("copies"))
-            .select("msg_offset", "kafka_partition", "msg_key", "value", "broker_ts", "copies"))
+    return (records.groupBy("msg_offset", "kafka_partition", "msg_key", "value", "broker_ts")
+            .agg(F.count(F.lit(1)).alias("copies")))
 
 
 def reject_counts(decoded: DataFrame) -> DataFrame:

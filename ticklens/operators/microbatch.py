@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ..functions.scoring import (DEFAULT_MIN_STD, DEFAULT_THRESHOLD, DEFAULT_WINDOW_S, EXACT,
                                  WindowStats)
 from ..functions.times import MICROS, batch_of
+from ..session import materialize
 from .decode import RECORD_KEY
 from .events import fan_out
 from .prefix import running_aggregates
@@ -122,7 +123,9 @@ def late_ticks(ticks: DataFrame, delay_s: float = WATERMARK_DELAY_S,
     before b, minus ``delay_s``. The running maximum runs over the per-batch
     maxima (one row per batch), not over the ticks.
     """
-    batched = with_batches(ticks.dropDuplicates(RECORD_KEY), batch_s)
+    # Read twice below (per-batch maxima, then the join): written once.
+    batched = materialize(with_batches(ticks, batch_s).select(
+        *RECORD_KEY, "symbol", "event_ts", "broker_ts", "t_us", "batch_id").distinct())
     per_batch = batched.groupBy("batch_id").agg(F.max("t_us").alias("t_max"))
     seen = running_aggregates(per_batch, [], "batch_id", BATCH_CHUNK * 100, maxes=["t_max"],
                               exclusive=True, materialize=False)

@@ -39,9 +39,10 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str, chunk
     for sums, ``run_max_<col>`` and ``run_min_<col>`` for maxima and minima.
 
     ``order_col`` must be integral. Rows with equal ``order_col`` see each
-    other (a RANGE frame). ``distinct_on`` collapses exact copies after the
-    rows are partitioned, so de-duplication costs no extra shuffle: copies
-    share keys and order value, hence land in the same partition.
+    other (a RANGE frame). ``distinct_on`` names the columns that identify a
+    row; rows that agree on them must agree on every column, and such copies
+    are collapsed after the rows are partitioned, so de-duplication costs no
+    extra shuffle: copies share keys and order value, hence a partition.
 
     The partitioned rows feed two branches (local windows and chunk totals)
     that need different columns, so Spark could not share their shuffle and
@@ -53,7 +54,10 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str, chunk
     chunked = df.withColumn(CHUNK, F.floor(F.col(order_col) / F.lit(chunk_width)).cast("long"))
     chunked = chunked.repartition(*keys, CHUNK)
     if distinct_on is not None:
-        chunked = chunked.dropDuplicates([*keys, CHUNK, *distinct_on])
+        # Copies agree in every column; a whole-row distinct is a hash
+        # aggregate that needs no shuffle here (the keys are a superset of the
+        # partitioning) and no sort.
+        chunked = chunked.distinct()
     if materialize:
         chunked = materialize_rows(chunked)
 

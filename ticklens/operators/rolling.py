@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scoring import DEFAULT_MIN_STD, DEFAULT_THRESHOLD, DEFAULT_WINDOW_S, WindowStats
 from ..functions.times import MICROS
+from ..session import materialize
 from .decode import RECORD_KEY
 from .events import fan_out
 from .prefix import running_aggregates
@@ -104,7 +105,8 @@ def backlog_stats(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
     partition otherwise.
     """
     window_us = int(round(window_s * MICROS))
-    distinct = ticks.dropDuplicates(RECORD_KEY)
+    # Read three times below (anchors, window sums, scoring): written once.
+    distinct = materialize(ticks.distinct())
     anchors = distinct.groupBy("symbol").agg(F.max("t_us").alias("_anchor"))
     in_window = (distinct.join(anchors, "symbol")
                  .where(F.col("t_us") >= F.col("_anchor") - F.lit(window_us)))
