@@ -66,6 +66,11 @@ def parse_payload(value: Column) -> dict[str, Column]:
     }
 
 
+def payload_text(records: DataFrame) -> DataFrame:
+    """Only the payload, as text (a connectivity check of the topic)."""
+    return records.select(F.col("value").cast("string").alias("value"))
+
+
 def decode_records(records: DataFrame, keep_value: bool = False) -> DataFrame:
     """Decode every landed record (copies not collapsed).
 

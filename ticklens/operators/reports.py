@@ -44,6 +44,18 @@ def loaded_set(lines: DataFrame) -> DataFrame:
                            (F.unix_micros("ts") - first_us) / F.lit(60_000_000.0))
 
 
+def order_by_time(rows: DataFrame) -> DataFrame:
+    """Ascending time order (ties by file and line), for output only."""
+    return rows.orderBy("ts", "file_id", "line_no")
+
+
+def filter_symbols(rows: DataFrame, symbols: list[str] | DataFrame) -> DataFrame:
+    """Rows of the given symbols: a list literal, or a DataFrame with a ``symbol`` column."""
+    if isinstance(symbols, DataFrame):
+        return rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    return rows.where(F.col("symbol").isin(list(symbols)))
+
+
 def recent_range(loaded: DataFrame, minutes: float = DEFAULT_RECENT_MINUTES) -> DataFrame:
     """Rows within ``minutes`` (inclusive) of the newest row of any symbol."""
     newest_us = loaded.agg(F.max(F.unix_micros("ts"))).scalar()
@@ -95,6 +107,16 @@ def report_labels(latest: DataFrame) -> DataFrame:
         F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("datetime_text"))
 
 
+def headline_labels(figures: DataFrame) -> DataFrame:
+    """Display text for the headline figures: grouped counts and a dollar mean."""
+    return figures.select(
+        F.format_number("total_records", 0).alias("total_records_text"),
+        F.format_number("active_symbols", 0).alias("active_symbols_text"),
+        F.concat(F.lit("$"), F.format_string("%.2f", round_half_away(F.col("mean_price"), 2)))
+        .alias("mean_price_text"),
+        F.format_number("anomaly_count", 0).alias("anomaly_count_text"))
+
+
 def headline_figures(loaded: DataFrame, minutes: float = DEFAULT_RECENT_MINUTES) -> DataFrame:
     """Rows loaded, distinct symbols (null counts once), mean recent price, anomaly count."""
     newest_us = loaded.agg(F.max(F.unix_micros("ts"))).scalar()

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scoring import DEFAULT_MIN_STD, DEFAULT_THRESHOLD, DEFAULT_WINDOW_S, WindowStats
+from ..functions.numeric import round_half_away
 from ..functions.times import MICROS
 from ..session import materialize
 from .decode import RECORD_KEY
@@ -117,3 +118,12 @@ def backlog_stats(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
     return (distinct.join(sums, "symbol")
             .select(*RECORD_KEY, "symbol", "price", "event_ts",
                     *score_columns(stats, threshold, min_std)))
+
+
+def format_scores(scored: DataFrame) -> DataFrame:
+    """The result-store layout of scored ticks: statistics rounded to 2 decimals
+    (half away from zero), the flag as 'true'/'false' text decided before rounding."""
+    return scored.select(
+        "kafka_partition", "msg_offset", "symbol", "price", F.col("event_ts").alias("timestamp"),
+        *[round_half_away(c, 2).alias(c) for c in ("average_price", "std_dev", "z_score")],
+        F.when(F.col("is_anomaly"), F.lit("true")).otherwise(F.lit("false")).alias("is_anomaly"))

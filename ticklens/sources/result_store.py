@@ -118,3 +118,43 @@ def write_store_stream(scored: DataFrame, path: str, checkpoint: str,
     elif trigger_s:
         writer = writer.trigger(processingTime=f"{trigger_s} seconds")
     return writer.start()
+
+
+def recent_store_files(spark: SparkSession, path: str, now: datetime, max_age_s: float = 1800,
+                       max_files: int = 500) -> DataFrame:
+    """List a store folder's data files modified strictly after ``now - max_age_s``,
+    keeping the newest ``max_files`` (file contents are not read)."""
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+               .option("recursiveFileLookup", True).load(path)
+               .select(F.col("path").alias("file_path"),
+                       F.col("modificationTime").alias("modified_at"), "length"))
+    listing = listing.where(is_data_file(F.col("file_path")))
+    cutoff = F.lit(now).cast("timestamp") - F.make_interval(secs=F.lit(float(max_age_s)))
+    fresh = listing.where(F.col("modified_at") > cutoff)
+    return fresh.orderBy(F.desc("modified_at"), F.asc("file_path")).limit(max_files)
+
+
+def read_recent_store(spark: SparkSession, path: str, now: datetime, max_age_s: float = 1800,
+                      max_files: int = 500, schema: T.StructType = RESULT_LINE_SCHEMA) -> DataFrame:
+    """The lines of the files ``recent_store_files`` picks; no files gives no rows."""
+    files = [r["file_path"] for r in
+             recent_store_files(spark, path, now, max_age_s, max_files).collect()]
+    if not files:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("header", True).option("ignoreCorruptFiles", True)
+            .option("ignoreMissingFiles", True).csv(files))
+
+
+def union_results(*parts: DataFrame) -> DataFrame:
+    """UNION ALL by column name; a column missing from a part is null there."""
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def default_z_score(rows: DataFrame) -> DataFrame:
+    """Add ``z_score = 0.0`` when an older file layout lacks the column."""
+    if "z_score" in rows.columns:
+        return rows
+    return rows.withColumn("z_score", F.lit(0.0))
