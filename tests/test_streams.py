@@ -77,3 +77,24 @@ def test_alert_order_independent(spark):
     final = versions.where(F.col("v") == versions.agg(F.max("v")).first()[0]).drop("v")
     want = duck_frame(duck(data_dir), reports.DEDUP_ANOMALIES_SQL)
     assert_frames_match(spark_frame(final.select(*want.columns)), want, ["symbol", "minute"])
+
+
+def test_late_ticks_kept_or_dropped(spark):
+    from ticklens.sources.topic import RECORD_SCHEMA
+    from ticklens.streaming import scorer
+    from tests.builders import records_from_case
+    # Batch 2 holds a tick an hour behind the watermark.
+    records = records_from_case(spark, "4000:100; 4001:102; 10:200")
+    root = fresh_dir(spark, "late")
+    write_replay(records.withColumn("_batch", batch_of(F.col("broker_ts"))), f"{root}/topic",
+                 "_batch", 3)
+    counts = {}
+    for drop in (False, True):
+        stream = read_file_topic_stream(spark, f"{root}/topic")
+        name = f"late_{int(drop)}"
+        q = (scorer.scored_stream(stream, drop_late=drop).writeStream.format("memory")
+             .queryName(name).option("checkpointLocation", f"{root}/ck{int(drop)}")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        counts[drop] = spark.sql(f"SELECT * FROM {name}").count()
+    assert counts == {False: 3, True: 2}

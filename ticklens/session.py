@@ -29,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "ticklens",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # Remove reliable checkpoint files once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -84,11 +86,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, also returning the row count (from the cached rows)."""
+    """Like ``materialize``, also returning the row count.
+
+    One action counts the rows (filling the cache) and the reliable
+    checkpoint is then written from the cached rows.
+    """
     checkpoint_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = cached.count()
-    written = cached.checkpoint(eager=True) if rows else cached.limit(0)
+    written = cached.checkpoint(eager=False)
+    rows = written.count()
     cached.unpersist()
     return written, rows
 

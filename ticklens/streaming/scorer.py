@@ -74,7 +74,7 @@ def _decimal_param(value: float) -> Decimal:
 
 
 def make_scorer(window_s: float = DEFAULT_WINDOW_S, threshold: float = DEFAULT_THRESHOLD,
-                min_std: float = DEFAULT_MIN_STD):
+                min_std: float = DEFAULT_MIN_STD, idle_ms: int | None = None):
     """The per-symbol state function for ``applyInPandasWithState``.
 
     The function and its helpers are shipped to Python workers by value, so
@@ -89,6 +89,9 @@ def make_scorer(window_s: float = DEFAULT_WINDOW_S, threshold: float = DEFAULT_T
 
     def score(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         symbol = key[0]
+        if idle_ms is not None and state.hasTimedOut:
+            state.remove()
+            return
         if state.exists:
             t_list, p_list, s_text, q_text = state.get
             hist_t = np.asarray(t_list, dtype=np.int64)
@@ -141,6 +144,8 @@ def make_scorer(window_s: float = DEFAULT_WINDOW_S, threshold: float = DEFAULT_T
             zs.append(z)
             flags.append(flag)
         state.update((hist_t.tolist(), hist_p.tolist(), str(s_sum), str(q_sum)))
+        if idle_ms is not None:
+            state.setTimeoutTimestamp(int(hist_t.max() // 1000) + idle_ms)
         yield pd.DataFrame({
             "kafka_partition": new["kafka_partition"], "msg_offset": new["msg_offset"],
             "symbol": symbol, "price": new_p, "timestamp": new["event_ts"],
@@ -160,16 +165,25 @@ def decoded_stream(records: DataFrame) -> DataFrame:
 
 def scored_stream(records: DataFrame, window_s: float = DEFAULT_WINDOW_S,
                   threshold: float = DEFAULT_THRESHOLD, min_std: float = DEFAULT_MIN_STD,
-                  batch_s: float = 2.0) -> DataFrame:
-    """Valid ticks of a record stream, scored per symbol with state across micro-batches."""
+                  batch_s: float = 2.0, drop_late: bool = False) -> DataFrame:
+    """Valid ticks of a record stream, scored per symbol with state across micro-batches.
+
+    By default no tick is dropped and idle symbols keep their state. With
+    ``drop_late`` the state uses an event-time timeout instead: ticks behind
+    the watermark are dropped before scoring, and a symbol's state is removed
+    once the watermark passes its newest tick by the window length, which
+    bounds the state at the price of losing late ticks.
+    """
     ticks = (decoded_stream(records).where(F.col("reject_reason").isNull())
              .select("kafka_partition", "msg_offset", "symbol", "price", "event_ts",
                      F.unix_micros("event_ts").alias("t_us"),
                      batch_of(F.col("broker_ts"), batch_s).alias("batch_id")))
+    idle_ms = int(round(window_s * 1000)) if drop_late else None
+    timeout = GroupStateTimeout.EventTimeTimeout if drop_late else GroupStateTimeout.NoTimeout
     return (ticks.withWatermark("event_ts", WATERMARK_DELAY)
             .groupBy("symbol")
-            .applyInPandasWithState(make_scorer(window_s, threshold, min_std), SCORED_SCHEMA,
-                                    STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
+            .applyInPandasWithState(make_scorer(window_s, threshold, min_std, idle_ms),
+                                    SCORED_SCHEMA, STATE_SCHEMA, "append", timeout))
 
 
 def rejected_stream(records: DataFrame) -> DataFrame:
