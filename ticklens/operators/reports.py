@@ -192,12 +192,20 @@ def symbol_stats(recent: DataFrame) -> DataFrame:
     """Per non-null symbol over its non-null recent prices, to 2 decimals: latest, min,
     max, mean, sample deviation (null under two prices) and count."""
     key = F.when(F.col("price").isNotNull(), _order_key())
+    finite = ~F.isnan("price") & (F.abs(F.col("price")) != F.lit(float("inf")))
     stats = (recent.where(F.col("symbol").isNotNull()).groupBy("symbol")
              .agg(F.max_by("price", key).alias("latest"), F.min("price").alias("min_price"),
-                  F.max("price").alias("max_price"), F.avg("price").alias("mean_price"),
+                  F.max("price").alias("max_price"), F.avg("price").alias("_mean"),
+                  # The mean of decimal prices is exact, so a mean that is exactly a
+                  # half cent rounds away from zero whatever the summation order.
+                  F.avg(F.col("price").try_cast("decimal(38,10)")).alias("_exact_mean"),
+                  F.count(F.when(~finite, 1)).alias("_odd"),
                   F.stddev_samp("price").alias("std_dev"), F.count("price").alias("price_count")))
+    mean = (F.when(F.col("_odd") > 0, round_half_away("_mean", 2))
+            .otherwise(F.round("_exact_mean", 2).cast("double")))
     return stats.select("symbol", *[round_half_away(c, 2).alias(c) for c in
-                                    ("latest", "min_price", "max_price", "mean_price", "std_dev")],
+                                    ("latest", "min_price", "max_price")],
+                        mean.alias("mean_price"), round_half_away("std_dev", 2).alias("std_dev"),
                         "price_count")
 
 

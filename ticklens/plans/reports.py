@@ -261,14 +261,22 @@ def round2_sql(expr: str) -> str:
             f"{expr} AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE) END")
 
 
+# The mean is rounded from its exact value: sum of prices in 1e-10 units over the count.
 SYMBOL_STATS_SQL = f"""
 SELECT symbol, {round2_sql("latest")} AS latest, {round2_sql("min_price")} AS min_price,
-  {round2_sql("max_price")} AS max_price, {round2_sql("mean_price")} AS mean_price,
+  {round2_sql("max_price")} AS max_price,
+  CASE WHEN odd > 0 THEN {round2_sql("mean_price")}
+       WHEN price_count = 0 THEN NULL
+       ELSE sign(sx) * ((2 * abs(sx) + price_count * 100000000)
+                        // (2 * price_count * 100000000)) / 100.0 END AS mean_price,
   {round2_sql("std_dev")} AS std_dev, price_count
 FROM (
   SELECT symbol,
     arg_max(price, (ts, file_id, line_no)) FILTER (WHERE price IS NOT NULL) AS latest,
     min(price) AS min_price, max(price) AS max_price, avg(price) AS mean_price,
+    sum(CAST(round(CAST(price AS DECIMAL(38, 10)) * 10000000000) AS HUGEINT))
+      FILTER (WHERE NOT (isnan(price) OR isinf(price))) AS sx,
+    count(*) FILTER (WHERE isnan(price) OR isinf(price)) AS odd,
     stddev_samp(price) AS std_dev, count(price) AS price_count
   FROM ({RECENT_RANGE_SQL}) WHERE symbol IS NOT NULL GROUP BY symbol
 )
