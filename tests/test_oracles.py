@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement against DuckDB on the same tables."""
+"""Every job that has an equivalent SQL statement, against DuckDB on the same tables."""
 
 import os
 
@@ -51,7 +51,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_equivalent_sql(spark, folder, name):
     job, sql, key, tols = CASES[name]
     data_dir = os.path.join(data_root(), folder)
     got = spark_frame(job(spark, data_dir))

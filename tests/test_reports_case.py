@@ -9,6 +9,7 @@ from ticklens.operators import reports
 from ticklens.sources import result_store
 from tests.builders import result_tables
 
+# Scored lines made up for the test; the last one has a deliberately broken time.
 LINES = [
     ("AAA", 10.00, "2024-01-01T00:00:00Z", "false"),
     ("BBB", 20.00, "2024-01-01T00:01:00Z", "false"),

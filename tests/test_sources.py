@@ -12,6 +12,7 @@ HEADER = "kafka_partition,msg_offset,symbol,price,timestamp,average_price,std_de
 
 
 def test_price_csv_positions_across_splits(spark, tmp_path):
+    # Prices made up for the test; line 5 is deliberately unparsable.
     lines = ["date,symbol,price"] + [f"2025-01-02,S{i % 7},{i}.5" for i in range(3000)]
     lines[5] = "2025-01-02,NA,oops"
     path = tmp_path / "prices.csv"

@@ -34,7 +34,7 @@ def iterative_spike_unmasking(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmasking.unmask_spikes(distinct)
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Equivalent SQL (DuckDB) ------------------------------------------------
 
 DETECTOR_VS_INJECTED_SQL = f"""
 WITH f AS ({MICROBATCH_SCORES_SQL}),

@@ -53,7 +53,7 @@ def feed_publish_ticks(spark: SparkSession, data_dir: str, total: int = 1, shard
     return written
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Equivalent SQL (DuckDB) ------------------------------------------------
 
 SYMBOL_SHARDS_SQL = """
 SELECT symbol, CAST(rn - 1 AS BIGINT) AS symbol_rank, CAST((rn - 1) % 3 + 1 AS INTEGER) AS shard

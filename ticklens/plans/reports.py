@@ -147,7 +147,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime | None =
     return out
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Equivalent SQL (DuckDB) ------------------------------------------------
 
 # Rows of the recent files (store clock as above), cleaned as in the loaded set.
 def _recent_lines_sql() -> str:

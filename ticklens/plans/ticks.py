@@ -85,7 +85,7 @@ def symbol_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return microbatch.flag_rates(microbatch.microbatch_stats(_landed_ticks(spark, data_dir)))
 
 
-# --- Reference SQL (DuckDB) -------------------------------------------------
+# --- Equivalent SQL (DuckDB) ------------------------------------------------
 
 # Distinct records decoded with DuckDB's JSON functions.
 DECODED_TICKS_SQL = """
