@@ -4,7 +4,6 @@ import os
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from ticklens.operators import decode, evaluation, rolling, unmasking
 from ticklens.plans import evaluation as plans
@@ -13,7 +12,7 @@ from tests.conftest import data_root
 
 
 def exact_z(prices):
-    """(z, flagged-at) of the last price against the window, in exact fractions."""
+    """Mean and population variance of the prices, in exact fractions."""
     n = len(prices)
     q = [Fraction(str(p)) for p in prices]
     mean = sum(q) / n

@@ -80,7 +80,6 @@ def test_alert_order_independent(spark):
 
 
 def test_late_ticks_kept_or_dropped(spark):
-    from ticklens.sources.topic import RECORD_SCHEMA
     from ticklens.streaming import scorer
     from tests.builders import records_from_case
     # Batch 2 holds a tick an hour behind the watermark.

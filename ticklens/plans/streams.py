@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.times import batch_of, parse_stored_time
 from ..session import fresh_dir, use_utc
 from ..sources import result_store, tables
-from ..sources.topic import RECORD_SCHEMA, read_file_topic_stream, write_replay
+from ..sources.topic import read_file_topic_stream, write_replay
 from ..streaming import scorer, views
 
 SCORED_COLUMNS = ["kafka_partition", "msg_offset", "symbol", "price", "timestamp",
