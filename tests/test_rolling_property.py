@@ -39,16 +39,19 @@ def test_random_ticks_match_brute_force(spark):
                      datetime.fromtimestamp(base + off, timezone.utc) + timedelta(days=1)))
         ticks.append((off, sym, t_us, price))
     records = spark.createDataFrame(rows, RECORD_SCHEMA)
-    scored = rolling.rolling_stats(decode.scorable(decode.decode_records(records)), chunk_s=60)
+    ticks_df = decode.scorable(decode.decode_records(records))
     want = brute(ticks)
-    got = {r["msg_offset"]: r for r in scored.collect()}
-    assert set(got) == set(want)
-    for key, (n, mean, var, flagged) in want.items():
-        r = got[key]
-        assert r["window_count"] == n
-        assert abs(r["average_price"] - float(mean)) <= 1e-9 * max(1.0, abs(float(mean)))
-        assert abs(r["std_dev"] - float(var) ** 0.5) <= 1e-9 * max(1.0, float(var) ** 0.5)
-        assert r["is_anomaly"] is flagged
+    # Fixed 60 s chunks, and density-derived chunks of about 7 ticks.
+    for scored in (rolling.rolling_stats(ticks_df, chunk_s=60),
+                   rolling.rolling_stats(ticks_df, chunk_rows=7)):
+        got = {r["msg_offset"]: r for r in scored.collect()}
+        assert set(got) == set(want)
+        for key, (n, mean, var, flagged) in want.items():
+            r = got[key]
+            assert r["window_count"] == n
+            assert abs(r["average_price"] - float(mean)) <= 1e-9 * max(1.0, abs(float(mean)))
+            assert abs(r["std_dev"] - float(var) ** 0.5) <= 1e-9 * max(1.0, float(var) ** 0.5)
+            assert r["is_anomaly"] is flagged
 
 
 def brute_batches(ticks):

@@ -29,7 +29,8 @@ from ..session import materialize as materialize_rows
 CHUNK = "_chunk"
 
 
-def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str, chunk_width: int,
+def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str,
+                       chunk_width: int | str,
                        sums: Sequence[str] = (), maxes: Sequence[str] = (),
                        mins: Sequence[str] = (), exclusive: bool = False,
                        distinct_on: Sequence[str] | None = None,
@@ -38,7 +39,10 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str, chunk
     ``order_col`` is <= this row's (``<`` when ``exclusive``): ``run_<col>``
     for sums, ``run_max_<col>`` and ``run_min_<col>`` for maxima and minima.
 
-    ``order_col`` must be integral. Rows with equal ``order_col`` see each
+    ``order_col`` must be integral. ``chunk_width`` is a number of order
+    units, or the name of a column holding a width that is the same for all
+    rows of a key (so chunk sizes can follow each key's density). Rows with
+    equal ``order_col`` see each
     other (a RANGE frame). ``distinct_on`` names the columns that identify a
     row; rows that agree on them must agree on every column, and such copies
     are collapsed after the rows are partitioned, so de-duplication costs no
@@ -51,8 +55,9 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str, chunk
     keeps their partitioning and survives the loss of executors.
     """
     keys = list(keys)
-    chunked = df.withColumn(CHUNK, F.floor(F.col(order_col) / F.lit(chunk_width)).cast("long"))
-    chunked = chunked.repartition(*keys, CHUNK)
+    width = F.col(chunk_width) if isinstance(chunk_width, str) else F.lit(chunk_width)
+    with_chunk = df.withColumn(CHUNK, F.floor(F.col(order_col) / width).cast("long"))
+    chunked = with_chunk.repartition(*keys, CHUNK)
     if distinct_on is not None:
         # Copies agree in every column; a whole-row distinct is a hash
         # aggregate that needs no shuffle here (the keys are a superset of the
@@ -69,7 +74,10 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str, chunk
     local_cols = [fn(c).over(local_w).alias(f"_l_{kind}_{c}") for kind, c, fn in specs]
     local = chunked.select("*", *local_cols)
 
-    totals = chunked.groupBy(*keys, CHUNK).agg(
+    # Chunk totals: from the partitioned rows when they are collapsed or written
+    # anyway, else straight from the input, combined map-side before a small shuffle.
+    source = chunked if (distinct_on is not None or materialize) else with_chunk
+    totals = source.groupBy(*keys, CHUNK).agg(
         *[fn(c).alias(f"_t_{kind}_{c}") for kind, c, fn in specs])
     carry_w = (Window.partitionBy(*keys).orderBy(CHUNK)
                .rowsBetween(Window.unboundedPreceding, -1))

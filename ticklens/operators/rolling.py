@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.scoring import DEFAULT_MIN_STD, DEFAULT_THRESHOLD, DEFAULT_WINDOW_S, WindowStats
 from ..functions.numeric import round_half_away
 from ..functions.times import MICROS
-from ..session import materialize
+from ..session import materialize as materialize_rows
 from .decode import RECORD_KEY
 from .events import fan_out
 from .prefix import running_aggregates
@@ -28,11 +28,15 @@ from .prefix import running_aggregates
 SCORED_COLUMNS = ["kafka_partition", "msg_offset", "symbol", "price", "event_ts",
                   "average_price", "std_dev", "z_score", "is_anomaly", "window_count"]
 
-# Chunk of the event-time axis for the running sums; independent of the window.
-DEFAULT_CHUNK_S = 600
+# Event-time chunks for the running sums: about this many ticks per chunk, within
+# these widths. The result does not depend on the chunking, only the cost does.
+DEFAULT_CHUNK_ROWS = 20_000
+MIN_CHUNK_US = 1_000
+MAX_CHUNK_US = 6 * 3600 * MICROS
 
 
-def _window_events(ticks: DataFrame, window_s: float) -> DataFrame:
+def _window_events(ticks: DataFrame, window_s: float,
+                   keep_extra: list[str] | None = None) -> DataFrame:
     """Entry (+) and exit (-) events of each tick in its symbol's trailing window."""
     exit_after = int(round(window_s * MICROS)) + 1
     m = F.col("m")
@@ -41,7 +45,7 @@ def _window_events(ticks: DataFrame, window_s: float) -> DataFrame:
     leave = {"_at": F.col("t_us") + F.lit(exit_after), "_kind": F.lit(1), "_dn": F.lit(-1),
              "_ds": -m, "_dq": -m_sq}
     return fan_out(ticks, [enter, leave],
-                   keep=[*RECORD_KEY, "symbol", "price", "event_ts", "m"])
+                   keep=[*RECORD_KEY, "symbol", "price", "event_ts", "m", *(keep_extra or [])])
 
 
 def score_columns(stats: WindowStats, threshold: float, min_std: float) -> list:
@@ -53,20 +57,48 @@ def score_columns(stats: WindowStats, threshold: float, min_std: float) -> list:
             stats.n.cast("long").alias("window_count")]
 
 
+def chunk_widths(ticks: DataFrame, target_rows: int = DEFAULT_CHUNK_ROWS,
+                 min_us: int = MIN_CHUNK_US, max_us: int = MAX_CHUNK_US) -> DataFrame:
+    """Per symbol, an event-time chunk width holding about ``target_rows`` ticks.
+
+    Dense symbols get narrow chunks (each window partition stays bounded, so
+    a hot symbol is spread over many tasks); sparse ones get wide chunks (so
+    the per-chunk carry table stays small). Counts combine map-side.
+    """
+    stats = ticks.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"),
+                                        (F.max("t_us") - F.min("t_us") + 1).alias("_span"))
+    width = F.floor(F.col("_span") * F.lit(float(target_rows)) / F.col("_n"))
+    return stats.select("symbol", F.least(F.greatest(width, F.lit(min_us)), F.lit(max_us))
+                        .cast("long").alias("_width"))
+
+
 def rolling_windows(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
-                    chunk_s: float = DEFAULT_CHUNK_S, collapse_copies: bool = True,
-                    materialize: bool = True) -> DataFrame:
+                    chunk_s: float | None = None, collapse_copies: bool = True,
+                    materialize: bool = True,
+                    chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per valid tick: its trailing window's count ``_n`` and exact sums ``_s``, ``_q``.
 
     ``ticks`` has kafka_partition, msg_offset, symbol, price, event_ts, t_us
     and m (see ``decode.scorable``). Landed copies of a record are collapsed
-    inside the same shuffle when ``collapse_copies`` is set.
+    first when ``collapse_copies`` is set. The event-time chunk of each
+    symbol follows its density (``chunk_widths``) unless ``chunk_s`` fixes it.
     """
-    events = _window_events(ticks, window_s)
-    run = running_aggregates(
-        events, ["symbol"], "_at", int(chunk_s * MICROS), sums=["_dn", "_ds", "_dq"],
-        distinct_on=[*RECORD_KEY, "_kind"] if collapse_copies else None,
-        materialize=materialize)
+    if chunk_s is not None:
+        events = _window_events(ticks, window_s)
+        run = running_aggregates(
+            events, ["symbol"], "_at", int(chunk_s * MICROS), sums=["_dn", "_ds", "_dq"],
+            distinct_on=[*RECORD_KEY, "_kind"] if collapse_copies else None,
+            materialize=materialize)
+    else:
+        # Written once: read for the per-symbol widths and for the events.
+        distinct = ticks.distinct() if collapse_copies else ticks
+        base = materialize_rows(distinct) if materialize else distinct
+        events = _window_events(base.join(chunk_widths(base, chunk_rows), "symbol"), window_s,
+                                keep_extra=["_width"])
+        # Partial sums of the chunk totals combine map-side, so the two
+        # branches of the scan share the checkpointed input, not a shuffle.
+        run = running_aggregates(events, ["symbol"], "_at", "_width",
+                                 sums=["_dn", "_ds", "_dq"], materialize=False)
     return (run.where(F.col("_kind") == 0)
             .select(*RECORD_KEY, "symbol", "price", "event_ts", "m",
                     F.col("run__dn").alias("_n"), F.col("run__ds").alias("_s"),
@@ -80,10 +112,11 @@ def window_stats() -> WindowStats:
 
 def rolling_stats(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
                   threshold: float = DEFAULT_THRESHOLD, min_std: float = DEFAULT_MIN_STD,
-                  chunk_s: float = DEFAULT_CHUNK_S, collapse_copies: bool = True,
-                  materialize: bool = True) -> DataFrame:
+                  chunk_s: float | None = None, collapse_copies: bool = True,
+                  materialize: bool = True, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Score each valid tick against its symbol's trailing ``window_s`` seconds."""
-    windows = rolling_windows(ticks, window_s, chunk_s, collapse_copies, materialize)
+    windows = rolling_windows(ticks, window_s, chunk_s, collapse_copies, materialize,
+                              chunk_rows)
     return windows.select(*RECORD_KEY, "symbol", "price", "event_ts",
                           *score_columns(window_stats(), threshold, min_std))
 
@@ -107,7 +140,7 @@ def backlog_stats(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
     """
     window_us = int(round(window_s * MICROS))
     # Read three times below (anchors, window sums, scoring): written once.
-    distinct = materialize(ticks.distinct())
+    distinct = materialize_rows(ticks.distinct())
     anchors = distinct.groupBy("symbol").agg(F.max("t_us").alias("_anchor"))
     in_window = (distinct.join(anchors, "symbol")
                  .where(F.col("t_us") >= F.col("_anchor") - F.lit(window_us)))
