@@ -86,12 +86,15 @@ def test_random_batches_match_brute_force(spark):
         batch = int((base + broker_s) * 1_000_000) // 2_000_000
         ticks.append((off, sym, int(round((base + event_s) * 1_000_000)), price, batch))
     records = spark.createDataFrame(rows, RECORD_SCHEMA)
-    scored = microbatch.microbatch_stats(decode.scorable(decode.decode_records(records)))
+    ticks_df = decode.scorable(decode.decode_records(records))
     want = brute_batches(ticks)
-    got = {r["msg_offset"]: r for r in scored.collect()}
-    assert set(got) == set(want)
-    for key, (n, mean, flagged) in want.items():
-        r = got[key]
-        assert r["window_count"] == n
-        assert abs(r["average_price"] - float(mean)) <= 1e-9 * max(1.0, abs(float(mean)))
-        assert r["is_anomaly"] is flagged
+    # One chunk per symbol, and chunks of about 5 ticks on both scanned axes.
+    for rows_per_chunk in (20_000, 5):
+        scored = microbatch.microbatch_stats(ticks_df, chunk_rows=rows_per_chunk)
+        got = {r["msg_offset"]: r for r in scored.collect()}
+        assert set(got) == set(want)
+        for key, (n, mean, flagged) in want.items():
+            r = got[key]
+            assert r["window_count"] == n
+            assert abs(r["average_price"] - float(mean)) <= 1e-9 * max(1.0, abs(float(mean)))
+            assert r["is_anomaly"] is flagged

@@ -35,8 +35,13 @@ from .rolling import score_columns
 
 DEFAULT_BATCH_S = 2.0
 WATERMARK_DELAY_S = 600
-# Chunks of the event-time axis (microseconds) and of the batch axis (batches).
-TIME_CHUNK_US = 600 * MICROS
+# Per-symbol chunks hold about this many ticks, within these widths (event time
+# in microseconds, batches). The result does not depend on the chunking.
+DEFAULT_CHUNK_ROWS = 20_000
+MIN_TIME_CHUNK_US = 1_000
+MAX_TIME_CHUNK_US = 6 * 3600 * MICROS
+MAX_BATCH_CHUNK = 10_800
+# Chunk of the batch axis for the global watermark scan (one row per batch).
 BATCH_CHUNK = 300
 
 
@@ -44,6 +49,22 @@ def with_batches(ticks: DataFrame, batch_s: float = DEFAULT_BATCH_S) -> DataFram
     return ticks.withColumn("batch_id", batch_of(F.col("broker_ts"), batch_s))
 
 
+def _widths(ticks: DataFrame, target_rows: int) -> DataFrame:
+    """Per symbol: chunk widths on the event-time axis (``_tw``, microseconds) and on the
+    batch axis (``_bw``, batches), each holding about ``target_rows`` of its ticks."""
+    stats = ticks.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("_n"),
+        (F.max("t_us") - F.min("t_us") + 1).alias("_tspan"),
+        (F.max("batch_id") - F.min("batch_id") + 1).alias("_bspan"))
+    per = F.lit(float(target_rows)) / F.col("_n")
+    return stats.select(
+        "symbol",
+        F.least(F.greatest(F.floor(F.col("_tspan") * per), F.lit(MIN_TIME_CHUNK_US)),
+                F.lit(MAX_TIME_CHUNK_US)).cast("long").alias("_tw"),
+        F.least(F.greatest(F.floor(F.col("_bspan") * per), F.lit(1)),
+                F.lit(MAX_BATCH_CHUNK)).cast("long").alias("_bw"))
+
+
 def _exit_batches(ticks: DataFrame, window_s: float) -> DataFrame:
     """Add ``exit_batch``: the first batch whose anchor is later than t + window."""
     window_us = int(round(window_s * MICROS))
@@ -53,22 +74,25 @@ def _exit_batches(ticks: DataFrame, window_s: float) -> DataFrame:
              "_probe": F.lit(True)}
     mark = {"_key": -F.col("t_us"), "_batch": F.col("batch_id"), "_probe": F.lit(False)}
     rows = fan_out(ticks, [probe, mark], keep=ticks.columns)
-    scanned = running_aggregates(rows, ["symbol"], "_key", TIME_CHUNK_US, mins=["_batch"],
-                                 exclusive=True)
+    scanned = running_aggregates(rows, ["symbol"], "_key", "_tw", mins=["_batch"],
+                                 exclusive=True, materialize=False)
     return (scanned.where(F.col("_probe"))
             .select(*ticks.columns, F.col("run_min__batch").alias("exit_batch")))
 
 
 def batch_windows(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
-                  batch_s: float = DEFAULT_BATCH_S) -> DataFrame:
+                  batch_s: float = DEFAULT_BATCH_S, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per valid tick: its batch, the symbol's anchor and H's count and exact sums.
 
-    ``ticks`` is ``decode.scorable`` output; landed copies may be present and
-    are collapsed inside the batch-axis shuffle.
+    ``ticks`` is ``decode.scorable`` output; landed copies are collapsed first,
+    and the distinct ticks are written once (they feed the per-symbol chunk
+    widths and both scans).
     """
     batched = with_batches(ticks, batch_s).select(
         *RECORD_KEY, "symbol", "price", "event_ts", "t_us", "m", "batch_id")
-    exits = _exit_batches(batched, window_s)
+    distinct = materialize(batched.distinct())
+    sized = distinct.join(_widths(distinct, chunk_rows), "symbol")
+    exits = _exit_batches(sized, window_s)
     stays = F.col("exit_batch").isNull() | (F.col("exit_batch") > F.col("batch_id"))
     m = F.col("m")
     m_sq = F.try_multiply(m, m)
@@ -81,10 +105,9 @@ def batch_windows(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
              "_emit": stays & F.col("exit_batch").isNotNull(),
              "_dn": F.lit(-1), "_ds": -m, "_dq": -m_sq, "_t": F.lit(None).cast("long")}
     rows = fan_out(exits, [enter, leave],
-                   keep=[*RECORD_KEY, "symbol", "price", "event_ts", "m", "batch_id"])
-    run = running_aggregates(rows, ["symbol"], "_at", BATCH_CHUNK,
-                             sums=["_dn", "_ds", "_dq"], maxes=["_t"],
-                             distinct_on=[*RECORD_KEY, "_kind"])
+                   keep=[*RECORD_KEY, "symbol", "price", "event_ts", "m", "batch_id", "_bw"])
+    run = running_aggregates(rows, ["symbol"], "_at", "_bw",
+                             sums=["_dn", "_ds", "_dq"], maxes=["_t"])
     return (run.where(F.col("_kind") == 0)
             .select(*RECORD_KEY, "symbol", "price", "event_ts", "m", "batch_id",
                     F.timestamp_micros(F.col("run_max__t")).alias("anchor_ts"),
@@ -94,9 +117,10 @@ def batch_windows(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
 
 def microbatch_stats(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
                      threshold: float = DEFAULT_THRESHOLD, min_std: float = DEFAULT_MIN_STD,
-                     batch_s: float = DEFAULT_BATCH_S) -> DataFrame:
+                     batch_s: float = DEFAULT_BATCH_S,
+                     chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Every valid tick scored as the stateful stream scores it."""
-    windows = batch_windows(ticks, window_s, batch_s)
+    windows = batch_windows(ticks, window_s, batch_s, chunk_rows)
     stats = WindowStats(F.col("_n"), F.col("_s"), F.col("_q"))
     return windows.select(*RECORD_KEY, "batch_id", "symbol", "price", "event_ts",
                           *score_columns(stats, threshold, min_std))
