@@ -114,3 +114,20 @@ def test_time_text_forms(spark):
     assert got[1] == datetime(2024, 1, 1, 0, 0, 1, 123456)
     assert got[2] == datetime(2024, 1, 1, 0, 0, 1)
     assert got[3:] == [None] * 5
+
+
+def test_small_helpers(spark, loaded):
+    from ticklens.operators.decode import payload_text
+    from tests.builders import raw_records
+    ordered = [r["line_no"] for r in reports.order_by_time(loaded).collect()]
+    assert ordered == [1, 2, 3, 4, 6, 5]
+    assert sorted(r["line_no"] for r in reports.filter_symbols(loaded, ["BBB"]).collect()) == [2, 5]
+    picks = spark.createDataFrame([("CCC",), ("CCC",)], "symbol string")
+    assert [r["line_no"] for r in reports.filter_symbols(loaded, picks).collect()] == [6]
+    figures = spark.createDataFrame([(1234567, 3, 30.005, 1)],
+                                    "total_records bigint, active_symbols bigint, "
+                                    "mean_price double, anomaly_count bigint")
+    labels = reports.headline_labels(figures).first()
+    assert labels["total_records_text"] == "1,234,567"
+    assert labels["mean_price_text"] in ("$30.01", "$30.00")
+    assert payload_text(raw_records(spark, ["abc"])).first()["value"] == "abc"
