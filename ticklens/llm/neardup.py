@@ -18,7 +18,7 @@ wholesale:
 2. In each key, every node is compared with the key's smallest node. That
    already joins most of a group of near copies.
 3. Keys whose nodes are still apart are searched for further pairs, in blocks
-   of bounded size, with a 256-bin sample of each set. Only pairs that lie in
+   of bounded size, with a 512-bin sample of each set. Only pairs that lie in
    different groups and look similar enough are confirmed.
 """
 
@@ -39,9 +39,9 @@ from ticklens.llm.scratch import small_side, written
 PERCENT = 75
 SIDE = 8
 VALUES_PER_COLLECTION = 2
-BINS = 256
-# A sample of 256 bins estimates a similarity of 0.75 with a deviation of at most 0.027.
-LOOKS_SIMILAR = 0.66
+BINS = 512
+# Candidates may look less similar than the limit by so many deviations of the estimate.
+DEVIATIONS = 3.5
 BLOCK_NODES = 2048
 
 SKETCH = ("doc_id long, n_shingles long, set_a long, set_b long, "
@@ -66,8 +66,8 @@ def _collections(shingles: np.ndarray) -> np.ndarray:
 
 
 def _bins(shingles: np.ndarray) -> bytes:
-    """One byte of the smallest shingle hash in each of 256 equal ranges; 0 where there is none."""
-    ranges = (shingles >> np.uint64(56)).astype(np.int64)
+    """One byte of the smallest shingle hash in each of 512 equal ranges; 0 where there is none."""
+    ranges = (shingles >> np.uint64(55)).astype(np.int64)
     used, first = np.unique(ranges, return_index=True)
     out = np.zeros(BINS, np.uint8)
     out[used] = (shingles[first] >> np.uint64(16)).astype(np.uint8) | np.uint8(1)
@@ -136,6 +136,19 @@ def confirmed(pairs: DataFrame, sizes: DataFrame, texts: DataFrame) -> DataFrame
                    .mapInArrow(_similar, "a long, b long"), "confirmed")
 
 
+def _least_alike(n_bins: np.ndarray, n_both: np.ndarray) -> np.ndarray:
+    """The sampled similarity below which two sets cannot plausibly reach the limit.
+
+    ``n_bins`` bins were filled by sets of ``n_both`` shingles together. The
+    bins sample the union without replacement, so for short texts, whose bins
+    hold nearly every shingle, the estimate is nearly exact.
+    """
+    limit = PERCENT / 100
+    union = n_both / (1 + limit)
+    unseen = np.clip(1 - n_bins / union, 0.05, 1)
+    return limit - DEVIATIONS * np.sqrt(limit * (1 - limit) * unseen / n_bins)
+
+
 def _apart(rows: pd.DataFrame) -> pd.DataFrame:
     """Similar-looking pairs of a key whose nodes are in different groups.
 
@@ -158,8 +171,9 @@ def _apart(rows: pd.DataFrame) -> pd.DataFrame:
             j = np.flatnonzero(other)
             if not len(j):
                 continue
-            alike = ((bins[j] == bins[i]) & used[i]).sum(axis=1) / (used[j] | used[i]).sum(axis=1)
-            j = j[alike >= LOOKS_SIMILAR]
+            filled = (used[j] | used[i]).sum(axis=1)
+            alike = ((bins[j] == bins[i]) & used[i]).sum(axis=1) / filled
+            j = j[alike >= _least_alike(filled, n[j] + n[i])]
             same = collections[j] == collections[i]
             first = (same[:, :SIDE].argmax(axis=1) == own[0]) & (same[:, SIDE:].argmax(axis=1) + SIDE == own[1])
             j = j[first]
