@@ -34,6 +34,7 @@ def _byte_values() -> np.ndarray:
 _VALUES = _byte_values()
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_NOT_WORD = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -48,12 +49,16 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """Hashes of a text's words in order; words are split at ASCII white space, A-Z lower-cased."""
+def word_hashes(text: str | None, bare: bool = False) -> np.ndarray:
+    """Hashes of a text's words in order, with A-Z lower-cased.
+
+    Words are split at ASCII white space or, if ``bare``, at every ASCII
+    character that is neither a letter nor a digit.
+    """
     data = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
     if not len(data):
         return np.empty(0, np.uint64)
-    edge = np.diff(np.concatenate(([True], _SPACE[data], [True])).astype(np.int8))
+    edge = np.diff(np.concatenate(([True], (_NOT_WORD if bare else _SPACE)[data], [True])).astype(np.int8))
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     up, down = _power_tables(len(data))
     prefix = np.zeros(len(data) + 1, np.uint64)
@@ -74,3 +79,28 @@ def shingle_hashes(words: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
     for k in range(width):
         runs = mix64(runs ^ words[k:len(words) - width + 1 + k])
     return np.unique(runs)
+
+
+def trigram_counts(texts: list[str | None], dims: int, letters_only: bool = False) -> np.ndarray:
+    """Counts of each text's byte trigrams, hashed into ``dims`` columns (a power of two).
+
+    With ``letters_only``, texts are lower-cased and runs of ASCII characters
+    other than letters count as one space; otherwise case and marks stay.
+    """
+    out = np.zeros((len(texts), dims), np.float32)
+    for row, text in enumerate(texts):
+        if not text:
+            continue
+        if letters_only:
+            data = b" " + b" ".join(text.lower().encode("utf-8", "replace").translate(_LETTERS).split()) + b" "
+        else:
+            data = text.encode("utf-8", "replace")
+        code = np.frombuffer(data, np.uint8).astype(np.uint32)
+        if len(code) >= 3:
+            code = code[:-2] * np.uint32(0x9E3779B1) + code[1:-1] * np.uint32(0x85EBCA6B) + code[2:] * np.uint32(0xC2B2AE35)
+            code = (code ^ (code >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+            out[row] = np.bincount(code >> np.uint32(32 - dims.bit_length() + 1), minlength=dims)
+    return out
+
+
+_LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
