@@ -12,15 +12,6 @@ MICROS = 1_000_000
 STORED_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?Z?\z"
 
 
-def micros(ts: Column) -> Column:
-    """Epoch microseconds of a timestamp (independent of the session zone)."""
-    return F.unix_micros(ts)
-
-
-def from_micros(us: Column) -> Column:
-    return F.timestamp_micros(us)
-
-
 def floor_time(ts: Column, unit_s: int) -> Column:
     """Floor a timestamp to a whole number of seconds since the epoch (UTC)."""
     step = unit_s * MICROS

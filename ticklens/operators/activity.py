@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from ..functions.times import hour_of
 
-# Relative standard deviation of the distinct-count sketch: errors above 5%
-# are five standard deviations away.
-SKETCH_RSD = 0.01
 
+def hourly_active_symbols(ticks: DataFrame) -> DataFrame:
+    """Per UTC hour of event time: distinct symbols and ticks.
 
-def hourly_active_symbols(ticks: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Per UTC hour of event time: estimated distinct symbols (HyperLogLog++, merged
-    map-side, so no symbol set is ever gathered) and the exact tick count."""
-    return (ticks.groupBy(hour_of(F.col("event_ts")).alias("event_hour"))
-            .agg(F.approx_count_distinct("symbol", rsd).cast("long").alias("approx_symbols"),
-                 F.count(F.lit(1)).alias("tick_count")))
+    Ticks are first counted per hour and symbol, combined map-side; an hour
+    has no more of those rows than there are symbols. So the count is exact
+    for the price of a sketch, whose error is large in hours of few symbols.
+    """
+    return (ticks.groupBy(hour_of(F.col("event_ts")).alias("event_hour"), "symbol")
+            .agg(F.count(F.lit(1)).alias("ticks")).groupBy("event_hour")
+            .agg(F.count("symbol").alias("approx_symbols"), F.sum("ticks").alias("tick_count")))

@@ -26,7 +26,8 @@ BAD_PRICE = "bad_price"
 BAD_TIMESTAMP = "bad_timestamp"
 
 _CORRUPT = "_corrupt_record"
-_WIRE_SCHEMA = f"symbol variant, price variant, timestamp variant, {_CORRUPT} string"
+_WIRE_SCHEMA = (f"tick struct<symbol: variant, price: variant, timestamp: variant>, end int, "
+                f"{_CORRUPT} string")
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
@@ -38,8 +39,11 @@ _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))
 
 def parse_payload(value: Column) -> dict[str, Column]:
     """Column expressions for one payload: the decoded fields and the reject reason."""
-    doc = F.from_json(value.cast("string"), _WIRE_SCHEMA, _JSON_OPTIONS)
-    is_object = doc.isNotNull() & doc[_CORRUPT].isNull()
+    # Parsers stop at the end of a value. With a field behind it, text after the object is an error.
+    whole = F.concat(F.lit('{"tick":'), value.cast("string"), F.lit(',"end":1}'))
+    parsed = F.from_json(whole, _WIRE_SCHEMA, _JSON_OPTIONS)
+    doc = parsed["tick"]
+    is_object = doc.isNotNull() & parsed["end"].isNotNull() & parsed[_CORRUPT].isNull()
 
     sym_v, price_v, ts_v = doc["symbol"], doc["price"], doc["timestamp"]
     symbol_ok = F.coalesce(F.schema_of_variant(sym_v) == F.lit("STRING"), F.lit(False))

@@ -1,0 +1,66 @@
+"""Scores of windows that hold a price which the exact sums cannot represent.
+
+The running sums count prices in whole millionths within 38 digits. A price of
+a billion or more, or one with further decimals, does not fit. Windows with
+such a price are rare; they are gathered and scored here in doubles, with a
+deviation that is computed from distances to the mean.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ..functions.scoring import PRICE_UNITS_PER_ONE
+from ..functions.times import MICROS
+from .decode import RECORD_KEY
+
+LARGEST_EXACT = 1e9
+
+
+def is_inexact() -> Column:
+    """Whether a tick's price differs from its count of price units ``m`` or is too large to square."""
+    exact = F.col("m").cast("double") / F.lit(float(PRICE_UNITS_PER_ONE)) == F.col("price")
+    return ~F.coalesce(exact & (F.abs("price") < LARGEST_EXACT), F.lit(False))
+
+
+def double_scores(price: Column, mean: Column, std: Column, threshold: float, min_std: float) -> list[Column]:
+    """The score columns of a tick from its window's mean and population deviation."""
+    z = F.when(std > min_std, (price - mean) / std).otherwise(0.0)
+    return [mean.alias("average_price"), std.alias("std_dev"), z.alias("z_score"),
+            (F.abs(z) > threshold).alias("is_anomaly")]
+
+
+def restate_inexact(scored: DataFrame, ticks: DataFrame, window_s: float, threshold: float,
+                    min_std: float, end_us: Column, up_to_batch: bool = False) -> DataFrame:
+    """Replace the scores of windows that hold an inexact price.
+
+    ``end_us`` is where a scored row's window ends. With ``up_to_batch``, a
+    window holds only ticks of its own and earlier batches. ``ticks`` are the
+    distinct ticks that were scored, stored so that they can be read again.
+    """
+    odd = ticks.where(is_inexact())
+    if odd.isEmpty():
+        return scored.drop("anchor_us")
+    window_us = int(round(window_s * MICROS))
+    # A tick lies in windows that end in its own stretch of the time axis or the next one.
+    stretch = lambda at: F.floor(at / F.lit(window_us + 1))
+    reached = F.explode(F.array(stretch(F.col("t_us")), stretch(F.col("t_us")) + 1)).alias("_stretch")
+    batch = ["batch_id"] if up_to_batch else []
+    rows = (scored.select(*RECORD_KEY, "symbol", "price", *batch, end_us.alias("_end"))
+            .withColumn("_stretch", stretch(F.col("_end")))
+            .join(odd.select("symbol", reached).distinct(), ["symbol", "_stretch"]))
+    members = ticks.select("symbol", reached, F.col("t_us").alias("_t"), F.col("price").alias("_price"),
+                           is_inexact().alias("_odd"), *(F.col(c).alias("_batch") for c in batch))
+    inside = F.col("_t").between(F.col("_end") - window_us, F.col("_end"))
+    if up_to_batch:
+        inside &= F.col("_batch") <= F.col("batch_id")
+    stats = (rows.join(members, ["symbol", "_stretch"]).where(inside).groupBy(*RECORD_KEY, "price")
+             .agg(F.avg("_price").alias("_mean"), F.stddev_pop("_price").alias("_std"), F.max("_odd").alias("_odd"))
+             .where("_odd"))
+    names = ["average_price", "std_dev", "z_score", "is_anomaly"]
+    stats = stats.select(*RECORD_KEY, F.struct(*double_scores(
+        F.col("price"), F.col("_mean"), F.col("_std"), threshold, min_std)).alias("_restated"))
+    return (scored.join(stats, RECORD_KEY, "left")
+            .select(*(F.coalesce(F.col(f"_restated.{c}"), F.col(c)).alias(c) if c in names else F.col(c)
+                      for c in scored.columns if c != "anchor_us")))

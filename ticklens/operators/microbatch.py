@@ -30,6 +30,7 @@ from ..functions.times import MICROS, batch_of
 from ..session import materialize
 from .decode import RECORD_KEY
 from .events import fan_out
+from .inexact import restate_inexact
 from .prefix import running_aggregates
 from .rolling import score_columns
 
@@ -82,15 +83,23 @@ def _exit_batches(ticks: DataFrame, window_s: float) -> DataFrame:
 
 def batch_windows(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
                   batch_s: float = DEFAULT_BATCH_S, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """``windows_of`` the ticks after landed copies are collapsed."""
+    return windows_of(distinct_ticks(ticks, batch_s), window_s, chunk_rows)
+
+
+def distinct_ticks(ticks: DataFrame, batch_s: float = DEFAULT_BATCH_S) -> DataFrame:
+    """Valid ticks with their batch, landed copies collapsed; written once, since they are read repeatedly."""
+    return materialize(with_batches(ticks, batch_s).select(
+        *RECORD_KEY, "symbol", "price", "event_ts", "t_us", "m", "batch_id").distinct())
+
+
+def windows_of(distinct: DataFrame, window_s: float = DEFAULT_WINDOW_S,
+               chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Per valid tick: its batch, the symbol's anchor and H's count and exact sums.
 
-    ``ticks`` is ``decode.scorable`` output; landed copies are collapsed first,
-    and the distinct ticks are written once (they feed the per-symbol chunk
-    widths and both scans).
+    ``distinct`` is what ``distinct_ticks`` returns; it feeds the per-symbol
+    chunk widths and both scans.
     """
-    batched = with_batches(ticks, batch_s).select(
-        *RECORD_KEY, "symbol", "price", "event_ts", "t_us", "m", "batch_id")
-    distinct = materialize(batched.distinct())
     sized = distinct.join(_widths(distinct, chunk_rows), "symbol")
     exits = _exit_batches(sized, window_s)
     stays = F.col("exit_batch").isNull() | (F.col("exit_batch") > F.col("batch_id"))
@@ -120,10 +129,13 @@ def microbatch_stats(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
                      batch_s: float = DEFAULT_BATCH_S,
                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Every valid tick scored as the stateful stream scores it."""
-    windows = batch_windows(ticks, window_s, batch_s, chunk_rows)
+    distinct = distinct_ticks(ticks, batch_s)
+    windows = windows_of(distinct, window_s, chunk_rows)
     stats = WindowStats(F.col("_n"), F.col("_s"), F.col("_q"))
-    return windows.select(*RECORD_KEY, "batch_id", "symbol", "price", "event_ts",
-                          *score_columns(stats, threshold, min_std))
+    scored = windows.select(*RECORD_KEY, "batch_id", "symbol", "price", "event_ts",
+                            *score_columns(stats, threshold, min_std),
+                            F.unix_micros("anchor_ts").alias("anchor_us"))
+    return restate_inexact(scored, distinct, window_s, threshold, min_std, F.col("anchor_us"), up_to_batch=True)
 
 
 def history_sizes(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,

@@ -29,7 +29,6 @@ from .ranking import positions
 LOADED_COLUMNS = ["file_id", "line_no", "symbol", "price", "ts", "average_price", "std_dev",
                   "z_score", "is_anomaly", "minutes_elapsed"]
 DEFAULT_RECENT_MINUTES = 3
-DEFAULT_WATCHLIST = ("EA", "ETR", "HOLX", "IFF", "K")
 
 
 def loaded_set(lines: DataFrame) -> DataFrame:
@@ -98,7 +97,8 @@ def active_alert(latest: DataFrame, now: datetime | Column, max_age_s: float = 3
 
 def report_labels(latest: DataFrame) -> DataFrame:
     """Display text for the alert list: badge, dollar price, z-score and UTC times."""
-    price_text = F.concat(F.lit("$"), F.format_string("%.2f", round_half_away(F.col("price"), 2)))
+    price_text = F.when(F.col("price").isNotNull(), F.concat(
+        F.lit("$"), F.format_string("%.2f", round_half_away(F.col("price"), 2))))
     z_text = F.when(F.col("z_score").isNotNull(),
                     F.format_string("%.2f", round_half_away(F.col("z_score"), 2)))
     return latest.select(
@@ -192,14 +192,14 @@ def symbol_stats(recent: DataFrame) -> DataFrame:
     """Per non-null symbol over its non-null recent prices, to 2 decimals: latest, min,
     max, mean, sample deviation (null under two prices) and count."""
     key = F.when(F.col("price").isNotNull(), _order_key())
-    finite = ~F.isnan("price") & (F.abs(F.col("price")) != F.lit(float("inf")))
+    exact = F.col("price").try_cast("decimal(38,10)")
     stats = (recent.where(F.col("symbol").isNotNull()).groupBy("symbol")
              .agg(F.max_by("price", key).alias("latest"), F.min("price").alias("min_price"),
                   F.max("price").alias("max_price"), F.avg("price").alias("_mean"),
                   # The mean of decimal prices is exact, so a mean that is exactly a
                   # half cent rounds away from zero whatever the summation order.
-                  F.avg(F.col("price").try_cast("decimal(38,10)")).alias("_exact_mean"),
-                  F.count(F.when(~finite, 1)).alias("_odd"),
+                  F.avg(exact).alias("_exact_mean"),
+                  F.count(F.when(exact.isNull() & F.col("price").isNotNull(), 1)).alias("_odd"),
                   F.stddev_samp("price").alias("std_dev"), F.count("price").alias("price_count")))
     mean = (F.when(F.col("_odd") > 0, round_half_away("_mean", 2))
             .otherwise(F.round("_exact_mean", 2).cast("double")))

@@ -23,6 +23,7 @@ from ..functions.times import MICROS
 from ..session import materialize as materialize_rows
 from .decode import RECORD_KEY
 from .events import fan_out
+from .inexact import double_scores, is_inexact, restate_inexact
 from .prefix import running_aggregates
 
 SCORED_COLUMNS = ["kafka_partition", "msg_offset", "symbol", "price", "event_ts",
@@ -115,10 +116,13 @@ def rolling_stats(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
                   chunk_s: float | None = None, collapse_copies: bool = True,
                   materialize: bool = True, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Score each valid tick against its symbol's trailing ``window_s`` seconds."""
-    windows = rolling_windows(ticks, window_s, chunk_s, collapse_copies, materialize,
-                              chunk_rows)
-    return windows.select(*RECORD_KEY, "symbol", "price", "event_ts",
-                          *score_columns(window_stats(), threshold, min_std))
+    distinct = ticks.distinct() if collapse_copies else ticks
+    base = materialize_rows(distinct) if materialize else distinct
+    windows = rolling_windows(base, window_s, chunk_s, collapse_copies=False, materialize=False,
+                              chunk_rows=chunk_rows)
+    scored = windows.select(*RECORD_KEY, "symbol", "price", "event_ts",
+                            *score_columns(window_stats(), threshold, min_std))
+    return restate_inexact(scored, base, window_s, threshold, min_std, F.unix_micros("event_ts"))
 
 
 def anomalies(scored: DataFrame) -> DataFrame:
@@ -146,11 +150,18 @@ def backlog_stats(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
                  .where(F.col("t_us") >= F.col("_anchor") - F.lit(window_us)))
     sums = in_window.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("m").alias("_s"),
-        F.sum(F.try_multiply(F.col("m"), F.col("m"))).alias("_q"))
+        F.sum(F.try_multiply(F.col("m"), F.col("m"))).alias("_q"), F.avg("price").alias("_mean"),
+        F.stddev_pop("price").alias("_std"), F.max(is_inexact()).alias("_odd"))
     stats = WindowStats(F.col("_n"), F.col("_s"), F.col("_q"))
+    doubles = double_scores(F.col("price"), F.col("_mean"), F.col("_std"), threshold, min_std)
+    *exact, count = score_columns(stats, threshold, min_std)
+    # A price outside the window is scored in doubles too if the exact sums cannot hold it.
+    odd = F.col("_odd") | is_inexact()
+    names = ["average_price", "std_dev", "z_score", "is_anomaly"]
     return (distinct.join(sums, "symbol")
             .select(*RECORD_KEY, "symbol", "price", "event_ts",
-                    *score_columns(stats, threshold, min_std)))
+                    *(F.when(odd, d).otherwise(e).alias(name) for name, d, e in zip(names, doubles, exact)),
+                    count))
 
 
 def format_scores(scored: DataFrame) -> DataFrame:

@@ -44,8 +44,7 @@ def run_scorer(spark: SparkSession, topic_path: str, root: str):
 
 def read_scored(spark: SparkSession, root: str) -> DataFrame:
     """The scored rows in the result store, with the time parsed back."""
-    lines = spark.read.schema(result_store.RESULT_LINE_SCHEMA).option("header", True).csv(
-        f"{root}/store/raw_ticks")
+    lines = result_store.read_store(spark, f"{root}/store/raw_ticks")
     return lines.withColumn("timestamp", parse_stored_time(F.col("timestamp"))).select(
         *SCORED_COLUMNS)
 

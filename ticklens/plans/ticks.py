@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import activity, decode, microbatch, rolling
-from ..session import use_utc
+from ..session import fresh_dir, use_utc
 from ..sources import tables
 
 
@@ -24,9 +24,16 @@ def decode_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.decode_ticks(_records(spark, data_dir))
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct records that cannot be scored, with reason and raw text."""
-    return decode.quarantine(_records(spark, data_dir))
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write distinct records that cannot be scored, with reason and raw text, to a quarantine table.
+
+    The table is written below ``out_dir``, by default a new folder on shared
+    storage, and returned.
+    """
+    path = f"{out_dir or fresh_dir(spark, 'quarantine')}/quarantine"
+    rejected = decode.quarantine(_records(spark, data_dir))
+    rejected.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def dedupe_landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,23 +83,55 @@ def recent_files(files: DataFrame, now: datetime | Column | None = None,
     return newest.select("file_id", "file_path", "modified_at", rank.cast("int").alias("recency_rank"))
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType = RESULT_LINE_SCHEMA,
+def bind_by_header(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Turn lines read without a header into typed rows, each by the header of its own file.
+
+    ``lines`` has the text columns ``c0``, ``c1``, ... and ``file_path``. A file's
+    header is its line made up of known column names. A column that the file
+    lacks is null, and so is a value that does not parse.
+    """
+    values = [F.col(c) for c in lines.columns if c not in ("file_path", "modified_at")]
+    known = F.array(*(F.lit(f.name) for f in schema))
+    cells = lines.select("file_path", "modified_at", F.array(*values).alias("cells"))
+    named = F.filter("cells", lambda c: c.isNotNull())
+    is_header = (F.size(named) > 1) & (F.size(F.array_except(named, known)) == 0)
+    headers = (cells.where(is_header).groupBy(F.col("file_path").alias("of"))
+               .agg(F.min("cells").alias("header")))
+    rows = cells.where(~is_header).join(headers, F.col("file_path") == F.col("of"))
+
+    def value(field: T.StructField) -> Column:
+        at = F.array_position("header", F.lit(field.name))
+        text = F.when(at > 0, F.get("cells", (at - 1).cast("int")))
+        return text.try_cast(field.dataType).alias(field.name)
+
+    return rows.select(*(value(f) for f in schema), "file_path", "modified_at")
+
+
+# Result files have at most so many columns.
+MOST_COLUMNS = 16
+_LINE_SCHEMA = T.StructType([T.StructField(f"c{k}", T.StringType()) for k in range(MOST_COLUMNS)])
+
+
+def read_store(spark: SparkSession, path: str | list[str], schema: T.StructType = RESULT_LINE_SCHEMA,
                modified_after: datetime | None = None) -> DataFrame:
-    """Read the data lines of a store folder, with their file path.
+    """Read the data lines of a store folder or of listed files, with their file path.
 
     Reading the folder (not a glob) honours the file sink's commit log, so
-    files of an unfinished micro-batch are ignored. Unreadable or vanished
-    files are skipped; empty and header-only files yield no rows. Columns are
-    bound by header name.
+    files of an unfinished micro-batch are ignored. Vanished files are
+    skipped; empty and header-only files yield no rows. Files may differ in
+    their columns and column order: each is read by its own header. A symbol
+    may be empty or hold a line break.
     """
-    reader = (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-              .option("pathGlobFilter", "*.csv").option("ignoreCorruptFiles", True)
-              .option("ignoreMissingFiles", True).option("mode", "PERMISSIVE"))
+    reader = (spark.read.schema(_LINE_SCHEMA).option("header", False).option("multiLine", True)
+              .option("pathGlobFilter", "*.csv").option("ignoreMissingFiles", True).option("mode", "PERMISSIVE")
+              # Only an unquoted empty value is null; a quoted one is an empty text.
+              .option("nullValue", "\0").option("emptyValue", "").option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if modified_after is not None:
         reader = reader.option("modifiedAfter", modified_after.strftime("%Y-%m-%dT%H:%M:%S"))
-    df = reader.csv(path)
-    return df.select("*", F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_modification_time").alias("modified_at"))
+    lines = reader.csv(path).select("*", F.col("_metadata.file_path").alias("file_path"),
+                                    F.col("_metadata.file_modification_time").alias("modified_at"))
+    return bind_by_header(lines, schema)
 
 
 def write_store_stream(scored: DataFrame, path: str, checkpoint: str,
@@ -111,7 +143,7 @@ def write_store_stream(scored: DataFrame, path: str, checkpoint: str,
     writer = (scored.writeStream.format("csv").option("header", True)
               .option("timestampFormat", TIME_FORMAT)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("path", path)
+              .option("escape", '"').option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -141,8 +173,7 @@ def read_recent_store(spark: SparkSession, path: str, now: datetime, max_age_s:
              recent_store_files(spark, path, now, max_age_s, max_files).collect()]
     if not files:
         return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema).option("header", True).option("ignoreCorruptFiles", True)
-            .option("ignoreMissingFiles", True).csv(files))
+    return read_store(spark, files, schema).select(*schema.names)
 
 
 def union_results(*parts: DataFrame) -> DataFrame:

@@ -27,26 +27,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer splits than there are cores.
-
-    A table stored as one file with one row group is read by a single task,
-    so CPU-heavy parsing would run on one core. Large inputs have many
-    splits and pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str,
                columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
     """Read one table; selecting ``columns`` lets the scan prune the rest."""
     df = spark.read.parquet(table_path(data_dir, name))
-    if columns:
-        df = df.select(*columns)
-    return spread(df)
+    return df.select(*columns) if columns else df
 
 
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,20 +58,6 @@ def publish_kafka(messages: DataFrame, servers: str, topic: str) -> None:
      .write.format("kafka").options(**kafka_sink_options(servers, topic)).save())
 
 
-def write_file_topic(records: DataFrame, path: str, batch_col: str | None = None,
-                     files: int = 4) -> None:
-    """Archive topic records as Parquet files that a file stream replays in order.
-
-    With ``batch_col`` the records are range-partitioned on it, so file i
-    holds an earlier range than file i+1 and, read one file per trigger,
-    no micro-batch period is split across two files.
-    """
-    out = records
-    if batch_col:
-        out = out.repartitionByRange(files, batch_col).sortWithinPartitions(batch_col)
-    out.write.mode("errorifexists").parquet(path)
-
-
 def read_file_topic_stream(spark: SparkSession, path: str, schema: T.StructType = RECORD_SCHEMA,
                            files_per_trigger: int = 1) -> DataFrame:
     """Replay an archived topic as a stream, ``files_per_trigger`` files per micro-batch."""

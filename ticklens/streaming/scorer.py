@@ -36,6 +36,7 @@ from ..functions.scoring import (DEFAULT_MIN_STD, DEFAULT_THRESHOLD, DEFAULT_WIN
                                  PRICE_UNITS_PER_ONE)
 from ..functions.times import MICROS, batch_of
 from ..operators.decode import decode_records
+from ..operators.inexact import LARGEST_EXACT
 
 SCORED_SCHEMA = ("kafka_partition int, msg_offset bigint, symbol string, price double, "
                  "timestamp timestamp, average_price double, std_dev double, z_score double, "
@@ -131,6 +132,15 @@ def make_scorer(window_s: float = DEFAULT_WINDOW_S, threshold: float = DEFAULT_T
             d = n * q_sum - s_sum * s_sum
             root_d = float(np.sqrt(float(d)))
             volatile = Decimal(d) > (floor_units * n) ** 2
+            if (np.abs(hist_p) >= LARGEST_EXACT).any() or (np.rint(hist_p * unit) / unit != hist_p).any():
+                # Some price is not a whole number of units: score this history in doubles.
+                mean, std = float(hist_p.mean()), float(hist_p.std())
+                z = (new_p[lo:hi] - mean) / std if std > min_std else np.zeros(hi - lo)
+                means.append(np.full(hi - lo, mean))
+                stds.append(np.full(hi - lo, std))
+                zs.append(z)
+                flags.append(np.abs(z) > thr)
+                continue
             offs = [n * mi - s_sum for mi in new_m[lo:hi]]
             z = (np.asarray(offs, dtype=np.float64) / root_d if volatile
                  else np.zeros(hi - lo))
