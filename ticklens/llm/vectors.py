@@ -49,6 +49,8 @@ def _directions(nodes: DataFrame) -> dict[int, np.ndarray]:
     sample = nodes.where(F.pmod(F.xxhash64("node"), F.lit(1_000_003)) < share * 1_000_003).select("embedding").toPandas()
     found = {}
     for width, rows in sample.groupby(sample["embedding"].map(len)):
+        if len(rows) < 2:
+            continue
         unit = _unit(np.stack(rows["embedding"]))
         _, vectors = np.linalg.eigh(np.cov(unit.T).reshape(width, width))
         found[width] = vectors[:, ::-1][:, :BOX_DIRECTIONS]
