@@ -1,7 +1,7 @@
 """Jobs over the tick topic: decoding, quarantine and trailing-window scoring.
 
 Each job takes a SparkSession and the folder holding the tables and returns a
-lazy DataFrame. The SQL constants state the same results for DuckDB over the
+DataFrame. Scoring jobs write intermediate tables while the plan is built. The SQL constants state the same results for DuckDB over the
 same tables; the test suite compares the two.
 """
 

@@ -7,12 +7,12 @@ symbol's kept history as typed arrays (event time in microseconds, price).
 
 Scoring follows the scorer's micro-batch rule: all new ticks of a symbol in
 one batch share the statistics of the history as of that batch. The batch of
-a record is derived from its broker time (``floor(broker_ts / batch_s)``),
-so results do not depend on trigger timing: a replay, a catch-up run and the
-live stream all score a record the same way, and the batch job
-``microbatch_stats`` gives the same numbers. When one Spark micro-batch holds
-several batch periods (catch-up), they are processed in order inside the
-function.
+a record is derived from its broker time (``floor(broker_ts / batch_s)``).
+When one Spark micro-batch holds several batch periods (catch-up), they are
+processed in order inside the function. As long as no period is split over
+two triggers, as in a replay, the batch job ``microbatch_stats`` gives the
+same numbers. A live trigger may split a period; its first ticks are then
+scored without the later ones.
 
 The 10-minute event-time watermark is declared, but the state never times
 out, so no late tick is dropped; a late tick is scored against the current
