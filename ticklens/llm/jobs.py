@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ticklens.llm import (decontamination, language, licenses, mixing, neardup, pii, quality, toxicity, vectors,
                           warc)
-from ticklens.llm.samples import held_out
+from ticklens.llm.samples import held_out, labelled_sample
+from ticklens.llm.scratch import small_side, written
 from ticklens.session import fresh_dir
 
 
@@ -34,9 +35,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return pii.find_personal_data(table(spark, data_dir, "documents"))
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
-    return table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _labelled(spark: SparkSession, data_dir: str, label: str, per_label: int) -> DataFrame:
+    """Texts of a bounded sample of the labelled documents outside the held-out third.
+
+    The sample is drawn from the narrow labels table, so that texts are not shuffled.
+    """
+    labels = (table(spark, data_dir, "labels").where(~held_out(folds=3, fold=1))
+              .select("doc_id", label).where(F.col(label).isNotNull()))
+    chosen = written(labelled_sample(labels, label, per_label), "labelled")
+    return table(spark, data_dir, "documents").select("doc_id", "text").join(small_side(chosen), "doc_id")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +52,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     A third of the ids is held out: their labels are never learned from.
     """
     apart = held_out(folds=3, fold=1)
-    model = quality.fit_quality(_labelled(spark, data_dir).where(~apart))
+    model = quality.fit_quality(_labelled(spark, data_dir, "quality", quality.SAMPLE_PER_LABEL))
     return (quality.quality_scores(table(spark, data_dir, "documents"), model)
             .select("doc_id", apart.alias("held_out"), "score",
                     F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")))
@@ -54,7 +61,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the likelihood of each toxicity category and whether the text counts as toxic."""
     apart = held_out(folds=3, fold=1)
-    model = toxicity.fit_toxicity(_labelled(spark, data_dir).where(~apart))
+    model = toxicity.fit_toxicity(_labelled(spark, data_dir, "toxic", toxicity.SAMPLE_PER_LABEL))
     return (toxicity.toxicity_scores(table(spark, data_dir, "documents"), model)
             .select("doc_id", apart.alias("held_out"), F.col("toxic").alias("score"),
                     F.when(F.col("toxic") >= 0.5, 1).otherwise(0).alias("predicted"), "insult", "contempt"))
