@@ -44,6 +44,10 @@ CASES = {
     "spikes": (feed.inject_price_spikes, feed.INJECTED_SPIKES_SQL, ["row_seq"], {}),
     "rejects": (ticks.reject_summary, ticks.REJECT_SUMMARY_SQL, ["broker_hour", "reject_reason"], {}),
     "rates": (ticks.symbol_anomaly_rates, ticks.SYMBOL_ANOMALY_RATES_SQL, ["symbol"], {}),
+    "bars": (ticks.price_bars, ticks.PRICE_BARS_SQL, ["symbol", "minute"], {}),
+    "audit": (ticks.delivery_audit, ticks.DELIVERY_AUDIT_SQL, RECORD, {}),
+    "latency": (ticks.alert_latency, ticks.ALERT_LATENCY_SQL, RECORD, {}),
+    "history_table": (reports.compact_result_store, reports.RESULT_HISTORY_SQL, ["file_id", "line_no"], {}),
     "duplicates": (reports.duplicate_result_rows, reports.DUPLICATE_RESULT_ROWS_SQL,
                    ["first_file_id", "first_line_no"], {}),
 }

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import reports
-from ..session import materialize, use_utc
-from ..sources import result_store, tables
+from ..session import fresh_dir, materialize, use_utc
+from ..sources import history, result_store, tables
 
 
 def _loaded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +147,18 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime | None =
     return out
 
 
+def compact_result_store(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Take the committed result files that are new into one typed history without repeated rows.
+
+    Run it again with the same ``history_dir`` to add later files; by default
+    a new history is begun on shared storage.
+    """
+    use_utc(spark)
+    files = result_store.data_files(tables.result_files(spark, data_dir))
+    return history.compact(files, tables.result_rows(spark, data_dir),
+                           history_dir or fresh_dir(spark, "history"))
+
+
 # --- Equivalent SQL (DuckDB) ------------------------------------------------
 
 # Rows of the recent files (store clock as above), cleaned as in the loaded set.
@@ -327,3 +339,11 @@ SELECT rank, substr(symbol, 1, 2) AS badge, '$' || printf('%.2f', {round2_sql("p
        strftime(ts, '%H:%M:%S') AS time_text, strftime(ts, '%Y-%m-%d %H:%M:%S') AS datetime_text
 FROM ({LATEST_ANOMALIES_SQL})
 """
+
+RESULT_HISTORY_SQL = f"""
+SELECT file_id, line_no, symbol, price, ts, average_price, std_dev, z_score, is_anomaly,
+       date_trunc('hour', ts) AS hour
+FROM ({LOADED_SET_SQL})
+QUALIFY row_number() OVER (PARTITION BY symbol, price, ts, average_price, std_dev, z_score, is_anomaly
+                           ORDER BY file_id, line_no) = 1
+"""

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import activity, decode, microbatch, rolling
-from ..session import fresh_dir, use_utc
+from ..operators import activity, bars, decode, delivery, microbatch, rolling, spellings
+from ..session import fresh_dir, materialize, use_utc
 from ..sources import tables
 
 
@@ -92,6 +92,33 @@ def symbol_anomaly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return microbatch.flag_rates(microbatch.microbatch_stats(_landed_ticks(spark, data_dir)))
 
 
+def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute price bars per symbol over the whole topic."""
+    return bars.price_bars(_landed_ticks(spark, data_dir))
+
+
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid ticks that did not reach the result store exactly once, and what happened to them."""
+    valid = decode.scorable(decode.decode_records(_records(spark, data_dir)))
+    ticks = valid.select(*decode.RECORD_KEY, "symbol", "broker_ts").distinct()
+    return delivery.delivery_faults(ticks, tables.tick_writes(spark, data_dir))
+
+
+def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tick that the scorer flags, the delay to the broker and on to the result file."""
+    flagged = microbatch_scores(spark, data_dir).where("is_anomaly")
+    flagged = materialize(flagged.select(*decode.RECORD_KEY, "symbol", "event_ts"))
+    arrivals = tables.topic_records(spark, data_dir, (*decode.RECORD_KEY, "broker_ts"))
+    return delivery.alert_delays(flagged, arrivals, tables.tick_writes(spark, data_dir))
+
+
+def symbol_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a ticker in the price file, the topic and the result store, with one clean ticker."""
+    ticks = decode_tick_messages(spark, data_dir).where("reject_reason IS NULL")
+    return spellings.symbol_spellings(quote=tables.quotes(spark, data_dir), tick=ticks,
+                                      result=tables.result_rows(spark, data_dir))
+
+
 # --- Equivalent SQL (DuckDB) ------------------------------------------------
 
 # Distinct records decoded with DuckDB's JSON functions.
@@ -279,3 +306,49 @@ SELECT symbol, count(*) AS ticks, count(*) FILTER (WHERE is_anomaly) AS anomalie
        count(*) FILTER (WHERE is_anomaly) / count(*) AS anomaly_rate
 FROM ({MICROBATCH_SCORES_SQL}) GROUP BY symbol
 """
+
+PRICE_BARS_SQL = f"""
+WITH sent AS (
+  SELECT symbol, price, event_ts,
+         min(struct_pack(b := broker_ts, p := kafka_partition, o := msg_offset)) AS arrival
+  FROM ({DECODED_TICKS_SQL}) WHERE reject_reason IS NULL GROUP BY symbol, price, event_ts
+), bars AS (
+  SELECT symbol, date_trunc('minute', event_ts) AS minute,
+         first(price ORDER BY event_ts, arrival) AS open_price, max(price) AS high_price,
+         min(price) AS low_price, last(price ORDER BY event_ts, arrival) AS close_price,
+         count(*) AS tick_count
+  FROM sent GROUP BY 1, 2
+)
+SELECT *, close_price - lag(close_price) OVER (PARTITION BY symbol ORDER BY minute) AS price_change
+FROM bars
+"""
+
+DELIVERY_AUDIT_SQL = f"""
+WITH w AS (
+  SELECT t.kafka_partition, t.msg_offset, any_value(t.symbol) AS symbol,
+         any_value(t.broker_ts) AS broker_ts, count(w.file_no) AS writes,
+         count(*) FILTER (WHERE w.committed) AS committed_writes
+  FROM ({DECODED_TICKS_SQL}) t LEFT JOIN tick_writes w USING (kafka_partition, msg_offset)
+  WHERE t.reject_reason IS NULL GROUP BY 1, 2
+)
+SELECT kafka_partition, msg_offset, symbol, broker_ts, committed_writes,
+       CASE WHEN committed_writes > 1 THEN 'repeated' WHEN writes > 0 THEN 'uncommitted'
+            ELSE 'lost' END AS status
+FROM w WHERE committed_writes <> 1
+"""
+
+ALERT_LATENCY_SQL = f"""
+WITH a AS (
+  SELECT s.kafka_partition, s.msg_offset, s.symbol, s.event_ts, t.broker_ts,
+         (SELECT min(w.written_at) FROM tick_writes w
+          WHERE w.committed AND w.kafka_partition = s.kafka_partition AND w.msg_offset = s.msg_offset)
+           AS written_at
+  FROM ({MICROBATCH_SCORES_SQL}) s
+  JOIN ({DECODED_TICKS_SQL}) t USING (kafka_partition, msg_offset)
+  WHERE s.is_anomaly
+)
+SELECT *, (epoch_us(broker_ts) - epoch_us(event_ts)) / 1e6 AS to_broker_s,
+       (epoch_us(written_at) - epoch_us(broker_ts)) / 1e6 AS to_file_s,
+       (epoch_us(written_at) - epoch_us(event_ts)) / 1e6 AS total_s
+FROM a
+"""

@@ -5,6 +5,7 @@ A data folder holds one Parquet file (or folder) per table:
 * ``quote_rows``    - the price file a feed replays (``row_seq``, ``symbol``, ``price``).
 * ``tick_messages`` - raw records of the tick topic (partition, offset, key, value, broker time).
 * ``spike_labels``  - per topic record, whether the feed injected a spike.
+* ``tick_writes``   - which result file holds a topic record's line, and when it was written.
 * ``result_files``  - listing of the scorer's output folder.
 * ``result_rows``   - data lines of the scorer's CSV files, as text was parsed.
 * ``watch_picks``   - viewers' watchlists.
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 QUOTE_COLUMNS = ("row_seq", "symbol", "price")
 TOPIC_COLUMNS = ("kafka_partition", "msg_offset", "msg_key", "value", "broker_ts")
 LABEL_COLUMNS = ("kafka_partition", "msg_offset", "injected")
+WRITE_COLUMNS = ("kafka_partition", "msg_offset", "written_at", "committed")
 FILE_COLUMNS = ("file_id", "file_path", "modified_at", "size_bytes", "batch_id", "committed")
 ROW_COLUMNS = ("file_id", "line_no", "symbol", "price", "timestamp", "average_price",
                "std_dev", "z_score", "is_anomaly")
@@ -49,6 +51,10 @@ def spike_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.dropDuplicates(["kafka_partition", "msg_offset"])
 
 
+def tick_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "tick_writes", WRITE_COLUMNS)
+
+
 def result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "result_files", FILE_COLUMNS)
 
