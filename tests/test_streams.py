@@ -2,12 +2,16 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ticklens.plans import reports, streams, ticks
 from ticklens.session import fresh_dir
-from ticklens.sources.topic import read_file_topic_stream, write_replay
+from ticklens.sources.topic import read_file_topic_stream
 from ticklens.functions.times import batch_of
+from ticklens.streaming import views
+from tests.builders import write_replay
 from tests.compare import assert_frames_match, duck, duck_frame, spark_frame
 from tests.conftest import data_root
 
@@ -49,6 +53,35 @@ def test_restart_keeps_every_row_once(spark):
     assert quarantined.count() == quarantined.dropDuplicates(KEY).count() > 0
 
 
+def test_job_resumes_in_its_folder(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    root = fresh_dir(spark, "resume-test")
+    first = streams.score_tick_stream(spark, data_dir, parts=2, root=root).count()
+    assert streams.score_tick_stream(spark, data_dir, parts=3, root=root).count() == first > 0
+    alerts = streams.stream_dedup_alerts(spark, data_dir, parts=2, root=f"{root}/alerts").count()
+    assert streams.stream_dedup_alerts(spark, data_dir, parts=3, root=f"{root}/alerts").count() == alerts > 0
+    figures = streams.live_dashboard_kpis(spark, data_dir, parts=2, root=f"{root}/kpis").first()
+    assert streams.live_dashboard_kpis(spark, data_dir, parts=3, root=f"{root}/kpis").first() == figures
+
+
+def test_lost_state_is_an_error(spark):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    root = fresh_dir(spark, "lost-state")
+    lines = spark.read.parquet(f"{data_dir}/result_rows.parquet")
+    for view in (views.live_kpis, views.alert_feed):
+        source, checkpoint = f"{root}/{view.__name__}/src", f"{root}/{view.__name__}/checkpoint"
+        for folder in ("before", "after"):
+            lines.write.mode("append").parquet(source)
+            stream = spark.readStream.schema(lines.schema).parquet(source)
+            # The second run looks for its state in another folder.
+            query = view(stream, f"{root}/{view.__name__}/{folder}", checkpoint, available_now=True)
+            if folder == "before":
+                query.awaitTermination()
+            else:
+                with pytest.raises(StreamingQueryException):
+                    query.awaitTermination()
+
+
 def test_live_kpis_equal_batch(spark):
     data_dir = os.path.join(data_root(), "odd")
     got = spark_frame(streams.live_dashboard_kpis(spark, data_dir))
@@ -64,7 +97,6 @@ def test_alert_upserts_equal_batch(spark):
 
 def test_alert_order_independent(spark):
     # Lines arriving newest file first still keep the earliest row per group.
-    from ticklens.streaming import views
     data_dir = os.path.join(data_root(), "sf0.001")
     root = fresh_dir(spark, "alert-order")
     lines = spark.read.parquet(f"{data_dir}/result_rows.parquet").join(

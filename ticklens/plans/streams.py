@@ -1,45 +1,66 @@
 """Streaming jobs run over archived tables.
 
-Each job replays its table as a file stream whose files follow the order the
-records arrived in (broker time for topic records, file id for result lines),
-runs the streaming query to completion with an ``availableNow`` trigger in a
-fresh folder below ``spark.checkpoint.dir``, and returns what reached the
-sink. The same query functions run against Kafka and a live result folder in
-production.
+Each job appends its table to a source folder in ranges that follow the order
+the records arrived in (broker time for topic records, file id for result
+lines). After each range the streaming query runs until it has caught up,
+resuming from its checkpoint. ``root`` is the folder that holds source,
+checkpoint and results: a job started again with the same ``root`` goes on
+where it stopped and takes in only what is new. By default it is a new folder
+below ``spark.checkpoint.dir``. The same query functions run against Kafka
+and a live result folder in production.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.times import batch_of, parse_stored_time
+from ..functions.times import MICROS, parse_stored_time
+from ..operators.decode import RECORD_KEY
+from ..operators.microbatch import DEFAULT_BATCH_S
 from ..session import fresh_dir, use_utc
 from ..sources import result_store, tables
-from ..sources.topic import read_file_topic_stream, write_replay
+from ..sources.topic import read_file_topic_stream, replay_ranges
 from ..streaming import scorer, views
 
 SCORED_COLUMNS = ["kafka_partition", "msg_offset", "symbol", "price", "timestamp",
                   "average_price", "std_dev", "z_score", "is_anomaly"]
 
 
-def replay_topic(spark: SparkSession, data_dir: str, path: str, parts: int = 4) -> None:
-    """Archive the topic for replay: one record per (partition, offset), in broker-time ranges."""
-    records = tables.topic_records(spark, data_dir).dropDuplicates(["kafka_partition", "msg_offset"])
-    write_replay(records.withColumn("_batch", batch_of(F.col("broker_ts"))), path, "_batch", parts)
+def catch_up(ranges: list[DataFrame], key: Sequence[str], path: str, start: Callable[[], list]) -> None:
+    """Append each range to the source folder ``path`` and let the queries that ``start`` returns process it.
+
+    Rows whose ``key`` an earlier run has appended are left out.
+    """
+    appended = tables.read_written(ranges[0].sparkSession, path, ranges[0].schema).select(*key)
+    for rows in ranges:
+        rows.join(appended, list(key), "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+        for query in start():
+            query.awaitTermination()
 
 
-def run_scorer(spark: SparkSession, topic_path: str, root: str):
-    """Start the scorer and the quarantine over a replayed topic; returns both queries."""
-    stream = read_file_topic_stream(spark, topic_path)
+def start_scorer(records: DataFrame, root: str, available_now: bool = False) -> list:
+    """Score a stream of topic records: start the scorer and the quarantine, and return both queries.
+
+    Scored ticks go to ``root/store/raw_ticks``, records that cannot be scored
+    to ``root/quarantine``. Start it again with the same ``root`` to resume.
+    """
     scored = result_store.write_store_stream(
-        scorer.scored_stream(stream), f"{root}/store/raw_ticks", f"{root}/checkpoints/raw",
-        available_now=True)
-    quarantined = (scorer.rejected_stream(stream).writeStream.format("parquet")
-                   .option("path", f"{root}/quarantine")
-                   .option("checkpointLocation", f"{root}/checkpoints/quarantine")
-                   .trigger(availableNow=True).start())
-    return scored, quarantined
+        scorer.scored_stream(records), f"{root}/store/raw_ticks", f"{root}/checkpoints/raw",
+        available_now=available_now)
+    quarantine = (scorer.rejected_stream(records).writeStream.format("parquet")
+                  .option("path", f"{root}/quarantine")
+                  .option("checkpointLocation", f"{root}/checkpoints/quarantine"))
+    if available_now:
+        quarantine = quarantine.trigger(availableNow=True)
+    return [scored, quarantine.start()]
+
+
+def run_scorer(spark: SparkSession, topic_path: str, root: str) -> list:
+    """Start the scorer over what is new in an archived topic, as one micro-batch; returns its queries."""
+    return start_scorer(read_file_topic_stream(spark, topic_path, files_per_trigger=None), root, available_now=True)
 
 
 def read_scored(spark: SparkSession, root: str) -> DataFrame:
@@ -49,45 +70,46 @@ def read_scored(spark: SparkSession, root: str) -> DataFrame:
         *SCORED_COLUMNS)
 
 
-def score_tick_stream(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
+def score_tick_stream(spark: SparkSession, data_dir: str, parts: int = 4, root: str | None = None) -> DataFrame:
     """The scorer as a stream: every valid tick scored and appended to the result store."""
     use_utc(spark)
-    root = fresh_dir(spark, "score-tick-stream")
-    replay_topic(spark, data_dir, f"{root}/topic", parts)
-    for query in run_scorer(spark, f"{root}/topic", root):
-        query.awaitTermination()
+    root = root or fresh_dir(spark, "score-tick-stream")
+    # Landed copies agree in every column. No batch period is split over two ranges.
+    records = tables.topic_records(spark, data_dir).distinct()
+    ranges = replay_ranges(records, "broker_ts", parts, int(DEFAULT_BATCH_S * MICROS))
+    catch_up(ranges, RECORD_KEY, f"{root}/topic", lambda: run_scorer(spark, f"{root}/topic", root))
     return read_scored(spark, root)
 
 
-def _replay_lines(spark: SparkSession, data_dir: str, path: str, parts: int) -> DataFrame:
+def _replay_lines(spark: SparkSession, data_dir: str, root: str, parts: int, view: Callable) -> None:
+    """Stream the lines of all committed result files through a live view."""
     files = result_store.data_files(tables.result_files(spark, data_dir))
     lines = result_store.rows_of(files, tables.result_rows(spark, data_dir))
-    write_replay(lines, path, "file_id", parts)
-    return (spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1)
-            .parquet(path))
+    source = f"{root}/source"
+    catch_up(replay_ranges(lines, "file_id", parts), ["file_id", "line_no"], source,
+             lambda: [view(spark.readStream.schema(lines.schema).parquet(source))])
+
+
+def _latest_version(spark: SparkSession, path: str) -> DataFrame:
+    versions = spark.read.parquet(path)
+    return versions.where(F.col("v") == versions.agg(F.max("v")).scalar()).drop("v")
 
 
-def live_dashboard_kpis(spark: SparkSession, data_dir: str, parts: int = 4,
-                        minutes: float = 3) -> DataFrame:
+def live_dashboard_kpis(spark: SparkSession, data_dir: str, parts: int = 4, minutes: float = 3,
+                        root: str | None = None) -> DataFrame:
     """Headline figures kept current while result lines stream in; the final view."""
     use_utc(spark)
-    root = fresh_dir(spark, "live-kpis")
-    stream = _replay_lines(spark, data_dir, f"{root}/source", parts)
-    views.live_kpis(stream, f"{root}/live", f"{root}/checkpoint", minutes,
-                    available_now=True).awaitTermination()
-    versions = spark.read.parquet(f"{root}/live/view")
-    latest = versions.agg(F.max("v")).scalar()
-    return versions.where(F.col("v") == latest).drop("v")
+    root = root or fresh_dir(spark, "live-kpis")
+    _replay_lines(spark, data_dir, root, parts, lambda lines: views.live_kpis(
+        lines, f"{root}/live", f"{root}/checkpoint", minutes, available_now=True))
+    return _latest_version(spark, f"{root}/live/view")
 
 
-def stream_dedup_alerts(spark: SparkSession, data_dir: str, parts: int = 4) -> DataFrame:
+def stream_dedup_alerts(spark: SparkSession, data_dir: str, parts: int = 4, root: str | None = None) -> DataFrame:
     """The de-duplicated alert table after all result lines streamed in."""
     use_utc(spark)
-    root = fresh_dir(spark, "alert-feed")
-    stream = _replay_lines(spark, data_dir, f"{root}/source", parts)
-    views.alert_feed(stream, f"{root}/alerts", f"{root}/checkpoint",
-                     available_now=True).awaitTermination()
-    versions = spark.read.parquet(f"{root}/alerts")
-    latest = versions.agg(F.max("v")).scalar()
-    return (versions.where(F.col("v") == latest)
+    root = root or fresh_dir(spark, "alert-feed")
+    _replay_lines(spark, data_dir, root, parts, lambda lines: views.alert_feed(
+        lines, f"{root}/alerts", f"{root}/checkpoint", available_now=True))
+    return (_latest_version(spark, f"{root}/alerts")
             .select("symbol", "minute", "ts", "price", "z_score", "file_id", "line_no"))

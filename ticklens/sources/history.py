@@ -13,31 +13,21 @@ compaction and a run that failed can simply be repeated.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import hour_of, parse_flag, parse_stored_time
 from ..session import materialize
+from .tables import read_written
 
 VALUES = ["symbol", "price", "ts", "average_price", "std_dev", "z_score", "is_anomaly"]
 _HISTORY_SCHEMA = ("file_id bigint, line_no int, symbol string, price double, ts timestamp, average_price double, "
                    "std_dev double, z_score double, is_anomaly boolean, run bigint, hour timestamp")
 
 
-def _written(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, empty if no run has written it yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def _finished(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
-    commits = _written(spark, f"{path}/commits", "run bigint")
-    return _written(spark, f"{path}/{name}", schema).join(commits, "run", "left_semi")
+    commits = read_written(spark, f"{path}/commits", "run bigint")
+    return read_written(spark, f"{path}/{name}", schema).join(commits, "run", "left_semi")
 
 
 def without_copies(rows: DataFrame) -> DataFrame:
@@ -66,7 +56,7 @@ def compact(files: DataFrame, lines: DataFrame, path: str) -> DataFrame:
     new_files = materialize(files.select("file_id").join(taken, "file_id", "left_anti"))
     if new_files.isEmpty():
         return read_history(spark, path)
-    last = _written(spark, f"{path}/files", "file_id bigint, run bigint").agg(F.max("run")).first()[0]
+    last = read_written(spark, f"{path}/files", "file_id bigint, run bigint").agg(F.max("run")).first()[0]
     run = 0 if last is None else last + 1
 
     stored = lines.join(new_files, "file_id", "left_semi").withColumn("ts", parse_stored_time(F.col("timestamp")))

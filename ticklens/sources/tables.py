@@ -13,7 +13,9 @@ A data folder holds one Parquet file (or folder) per table:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 QUOTE_COLUMNS = ("row_seq", "symbol", "price")
 TOPIC_COLUMNS = ("kafka_partition", "msg_offset", "msg_key", "value", "broker_ts")
@@ -36,6 +38,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table that earlier runs wrote to ``path``; empty if there is no such folder."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quote_rows", QUOTE_COLUMNS)
 

@@ -46,9 +46,13 @@ def from_kafka_layout(df: DataFrame) -> DataFrame:
 
 
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
-                      **options) -> DataFrame:
-    """Subscribe to the topic as a stream (needs the spark-sql-kafka package)."""
-    opts = kafka_source_options(servers, topic, **options)
+                      max_records: int = 1_000_000, **options) -> DataFrame:
+    """Subscribe to the topic as a stream (needs the spark-sql-kafka package).
+
+    A micro-batch takes at most ``max_records``, so a backlog arrives in
+    pieces that fit the memory of the scorer's workers.
+    """
+    opts = kafka_source_options(servers, topic, **options) | {"maxOffsetsPerTrigger": str(max_records)}
     return from_kafka_layout(spark.readStream.format("kafka").options(**opts).load())
 
 
@@ -59,10 +63,12 @@ def publish_kafka(messages: DataFrame, servers: str, topic: str) -> None:
 
 
 def read_file_topic_stream(spark: SparkSession, path: str, schema: T.StructType = RECORD_SCHEMA,
-                           files_per_trigger: int = 1) -> DataFrame:
-    """Replay an archived topic as a stream, ``files_per_trigger`` files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(path))
+                           files_per_trigger: int | None = 1) -> DataFrame:
+    """Replay an archived topic as a stream, ``files_per_trigger`` files (None: all new ones) per micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 def console_sink(stream: DataFrame, truncate: bool = False):
@@ -71,21 +77,23 @@ def console_sink(stream: DataFrame, truncate: bool = False):
             .option("truncate", str(truncate).lower()).start())
 
 
-def write_replay(df: DataFrame, path: str, order_col: str, parts: int = 4) -> None:
-    """Write ``df`` as ``parts`` files in ascending ranges of ``order_col``, one after another.
+def replay_ranges(df: DataFrame, column: str, parts: int = 4, period: int = 1) -> list[DataFrame]:
+    """Cut ``df`` into ``parts`` ascending ranges of an integer or timestamp column.
 
-    A file stream source takes files in modification order, so reading the
-    folder one file per trigger replays the ranges in order: every micro-batch
-    sees one contiguous range. Each range is written by its own job as a
-    single file; this is a replay tool for archived data, not a bulk writer.
+    Bounds are whole multiples of ``period`` (microseconds for a timestamp),
+    so no period is split. The conditions compare the bare column with
+    constants, which lets a Parquet scan skip what lies outside a range.
     """
-    bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
-    if bounds["lo"] is None:
-        df.limit(0).coalesce(1).write.mode("append").parquet(path)
-        return
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    step = (hi - lo) // parts + 1
-    for i in range(parts):
-        start, stop = lo + i * step, lo + (i + 1) * step
-        part = df.where((F.col(order_col) >= start) & (F.col(order_col) < stop))
-        part.sortWithinPartitions(order_col).coalesce(1).write.mode("append").parquet(path)
+    is_time = isinstance(df.schema[column].dataType, T.TimestampType)
+    axis = F.unix_micros(column) if is_time else F.col(column)
+    low, high = df.agg(F.min(axis), F.max(axis)).first()
+    if low is None:
+        return [df]
+    first = low // period
+    step = (high // period - first) // parts + 1
+
+    def bound(k: int):
+        value = F.lit((first + k * step) * period)
+        return F.timestamp_micros(value) if is_time else value
+
+    return [df.where((F.col(column) >= bound(k)) & (F.col(column) < bound(k + 1))) for k in range(parts)]

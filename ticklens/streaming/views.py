@@ -2,14 +2,14 @@
 
 Each micro-batch merges into small versioned state tables named by the
 batch id, so a batch replayed after a failure rewrites its own version and
-is never counted twice.
+is never counted twice. Only the first batch starts from nothing: if the
+version before any other batch is missing, the query fails.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..functions.times import parse_flag, parse_stored_time
 from ..operators.events import keep_rows
@@ -31,14 +31,6 @@ def version_path(root: str, batch_id: int) -> str:
     return f"{root}/v={batch_id:012d}"
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing was written there."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def live_kpis(lines: DataFrame, root: str, checkpoint: str, minutes: float = 3,
               available_now: bool = False, trigger_s: float = 1.0):
     """Start a stream that refreshes the headline figures after every micro-batch.
@@ -64,9 +56,8 @@ def live_kpis(lines: DataFrame, root: str, checkpoint: str, minutes: float = 3,
         recent = rows.select("ts", "price")
         total = batch_total
         previous = version_path(state_root, batch_id - 1)
-        earlier = read_if_present(spark, f"{previous}/total") if batch_id > 0 else None
-        if earlier is not None:
-            total += earlier.first()[0]
+        if batch_id > 0:
+            total += spark.read.parquet(f"{previous}/total").first()[0]
             symbols = symbols.unionByName(spark.read.parquet(f"{previous}/symbols")).distinct()
             groups = groups.unionByName(spark.read.parquet(f"{previous}/groups")).distinct()
             recent = recent.unionByName(spark.read.parquet(f"{previous}/recent"))
@@ -110,10 +101,9 @@ def alert_feed(lines: DataFrame, root: str, checkpoint: str, available_now: bool
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        previous = (read_if_present(spark, version_path(root, batch_id - 1))
-                    if batch_id > 0 else None)
         merged = updates
-        if previous is not None:
+        if batch_id > 0:
+            previous = spark.read.parquet(version_path(root, batch_id - 1))
             keys = (previous["symbol"].eqNullSafe(updates["symbol"])
                     & (previous["minute"] == updates["minute"]))
             merged = previous.join(updates, keys, "left_anti").unionByName(updates)
