@@ -31,7 +31,7 @@ from ..session import materialize
 from .decode import RECORD_KEY
 from .events import fan_out
 from .inexact import restate_inexact
-from .prefix import running_aggregates
+from .prefix import even_widths, running_aggregates
 from .rolling import score_columns
 
 DEFAULT_BATCH_S = 2.0
@@ -53,17 +53,8 @@ def with_batches(ticks: DataFrame, batch_s: float = DEFAULT_BATCH_S) -> DataFram
 def _widths(ticks: DataFrame, target_rows: int) -> DataFrame:
     """Per symbol: chunk widths on the event-time axis (``_tw``, microseconds) and on the
     batch axis (``_bw``, batches), each holding about ``target_rows`` of its ticks."""
-    stats = ticks.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("_n"),
-        (F.max("t_us") - F.min("t_us") + 1).alias("_tspan"),
-        (F.max("batch_id") - F.min("batch_id") + 1).alias("_bspan"))
-    per = F.lit(float(target_rows)) / F.col("_n")
-    return stats.select(
-        "symbol",
-        F.least(F.greatest(F.floor(F.col("_tspan") * per), F.lit(MIN_TIME_CHUNK_US)),
-                F.lit(MAX_TIME_CHUNK_US)).cast("long").alias("_tw"),
-        F.least(F.greatest(F.floor(F.col("_bspan") * per), F.lit(1)),
-                F.lit(MAX_BATCH_CHUNK)).cast("long").alias("_bw"))
+    return even_widths(ticks, "symbol", {"_tw": ("t_us", MIN_TIME_CHUNK_US, MAX_TIME_CHUNK_US),
+                                         "_bw": ("batch_id", 1, MAX_BATCH_CHUNK)}, target_rows)
 
 
 def _exit_batches(ticks: DataFrame, window_s: float) -> DataFrame:

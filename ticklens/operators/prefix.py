@@ -29,6 +29,30 @@ from ..session import materialize as materialize_rows
 CHUNK = "_chunk"
 
 
+def even_widths(df: DataFrame, key: str, axes: dict[str, tuple[str, int, int]], target_rows: int) -> DataFrame:
+    """Per ``key``, chunk widths that hold about ``target_rows`` rows each.
+
+    ``axes`` maps the name of a width to its order column and the smallest and
+    largest width. Density is measured where the rows are: the axis is cut at
+    every tenth of the key's rows and the median of the ten spans counts, so
+    a few rows with a wrong clock do not widen the chunks of all others. The
+    quantiles are sketches that combine map-side.
+    """
+    tenths = [k / 10 for k in range(11)]
+    cuts = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *(F.percentile_approx(axis, tenths).alias(f"_cuts{name}") for name, (axis, _, _) in axes.items()))
+
+    def width(name: str, least: int, most: int):
+        cut = F.col(f"_cuts{name}")
+        spans = F.zip_with(F.slice(cut, 2, 10), F.slice(cut, 1, 10), lambda upper, lower: upper - lower)
+        span = F.get(F.array_sort(spans), F.lit(5)) * 10 + 1
+        even = F.floor(span * F.lit(float(target_rows)) / F.col("_n"))
+        return F.least(F.greatest(even, F.lit(least)), F.lit(most)).cast("long").alias(name)
+
+    return cuts.select(key, *(width(name, least, most) for name, (_, least, most) in axes.items()))
+
+
 def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str,
                        chunk_width: int | str,
                        sums: Sequence[str] = (), maxes: Sequence[str] = (),

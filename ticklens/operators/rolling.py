@@ -24,7 +24,7 @@ from ..session import materialize as materialize_rows
 from .decode import RECORD_KEY
 from .events import fan_out
 from .inexact import double_scores, is_inexact, restate_inexact
-from .prefix import running_aggregates
+from .prefix import even_widths, running_aggregates
 
 SCORED_COLUMNS = ["kafka_partition", "msg_offset", "symbol", "price", "event_ts",
                   "average_price", "std_dev", "z_score", "is_anomaly", "window_count"]
@@ -64,13 +64,9 @@ def chunk_widths(ticks: DataFrame, target_rows: int = DEFAULT_CHUNK_ROWS,
 
     Dense symbols get narrow chunks (each window partition stays bounded, so
     a hot symbol is spread over many tasks); sparse ones get wide chunks (so
-    the per-chunk carry table stays small). Counts combine map-side.
+    the per-chunk carry table stays small).
     """
-    stats = ticks.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"),
-                                        (F.max("t_us") - F.min("t_us") + 1).alias("_span"))
-    width = F.floor(F.col("_span") * F.lit(float(target_rows)) / F.col("_n"))
-    return stats.select("symbol", F.least(F.greatest(width, F.lit(min_us)), F.lit(max_us))
-                        .cast("long").alias("_width"))
+    return even_widths(ticks, "symbol", {"_width": ("t_us", min_us, max_us)}, target_rows)
 
 
 def rolling_windows(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,

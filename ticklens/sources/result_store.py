@@ -29,6 +29,10 @@ RESULT_LINE_SCHEMA = T.StructType([
 
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# How result files are written: text verbatim, null as nothing and an empty text as "".
+FILE_OPTIONS = {"header": True, "timestampFormat": TIME_FORMAT, "escape": '"', "emptyValue": '""',
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def file_name(path: Column) -> Column:
     """Last segment of a '/'-separated path."""
@@ -140,10 +144,7 @@ def write_store_stream(scored: DataFrame, path: str, checkpoint: str,
 
     Symbols are written verbatim: white space around them is kept.
     """
-    writer = (scored.writeStream.format("csv").option("header", True)
-              .option("timestampFormat", TIME_FORMAT)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("escape", '"').option("path", path)
+    writer = (scored.writeStream.format("csv").options(**FILE_OPTIONS).option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)
