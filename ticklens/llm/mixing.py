@@ -62,8 +62,10 @@ def fair_queue(docs: DataFrame) -> DataFrame:
     have one of the added names are replaced.
     """
     words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ADDED]
-    sized = docs.select(F.struct(*kept).alias("row"), F.col("source").cast("string").alias("source"),
+    # Separate columns, not one struct: those the caller does not use, such as the text, are then not shuffled.
+    kept = {f"kept_{k}": c for k, c in enumerate(docs.columns) if c not in ADDED}
+    sized = docs.select(*(F.col(f"`{c}`").alias(k) for k, c in kept.items()),
+                        F.col("source").cast("string").alias("source"),
                         words.cast("long").alias("size"), F.xxhash64("doc_id", F.lit("mix")).alias("place"))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = small_side(written(targets, "source-targets").withColumnRenamed("source", "named"))
@@ -83,7 +85,8 @@ def fair_queue(docs: DataFrame) -> DataFrame:
     left = F.round("target").cast("long") - F.col("sent") + F.col("size")
     taken = sum((F.greatest(F.lit(0), F.least("size", left - k * F.col("source_size")))
                  for k in range(MOST_PASSES)), F.lit(0))
-    return (queued.select("row.*", "size", "source_size", "target", taken.cast("long").alias("taken"),
+    return (queued.select(*(F.col(k).alias(c) for k, c in kept.items()), "size", "source_size", "target",
+                          taken.cast("long").alias("taken"),
                           (F.col("sent") / F.col("weight")).alias("finish"))
             .orderBy("finish"))
 
