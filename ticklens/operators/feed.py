@@ -10,6 +10,7 @@ label stays beside the published rows.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,13 +57,35 @@ def injected(row_seq: Column, every: int = DEFAULT_EVERY) -> Column:
     return (row_seq > 0) & (row_seq % F.lit(every) == 0)
 
 
+def spiked_price(flag: Column, factor: float = DEFAULT_FACTOR) -> Column:
+    """The price in cents, multiplied by ``factor`` first where ``flag`` is set.
+
+    The factor is applied to the decimal price as quoted, so that no product
+    of doubles falls on the wrong side of half a cent.
+    """
+    price, times = F.col("price"), F.lit(Decimal(repr(factor)).normalize())
+    # From 1e14 on, a double has at most two decimal places.
+    exact = [F.round(price.cast("string").try_cast(kind) * times, 2).cast("double")
+             for kind in ("decimal(36,22)", "decimal(36,2)")]
+    return F.when(flag, F.coalesce(*exact, price * F.lit(factor))).otherwise(round_half_away(price, 2))
+
+
+def is_finite(price: Column) -> Column:
+    return price.isNotNull() & ~F.isnan(price) & (F.abs(price) != F.lit(float("inf")))
+
+
+def unsendable(quotes: DataFrame, every: int = DEFAULT_EVERY, factor: float = DEFAULT_FACTOR) -> DataFrame:
+    """The price rows that ``build_feed`` leaves out: no symbol, or no finite price."""
+    return quotes.where(F.col("symbol").isNull() | ~is_finite(F.col("price"))
+                        | ~is_finite(spiked_price(injected(F.col("row_seq"), every), factor)))
+
+
 def inject_spikes(quotes: DataFrame, every: int = DEFAULT_EVERY,
                   factor: float = DEFAULT_FACTOR) -> DataFrame:
     """A labelled copy of the price file: every ``every``-th price times ``factor``, in cents."""
     flag = injected(F.col("row_seq"), every)
-    price = F.when(flag, F.col("price") * F.lit(factor)).otherwise(F.col("price"))
     return quotes.select("row_seq", "symbol", F.col("price").alias("original_price"),
-                         round_half_away(price, 2).alias("price"), flag.alias("is_injected"))
+                         spiked_price(flag, factor).alias("price"), flag.alias("is_injected"))
 
 
 def encode_tick(symbol: Column, price: Column, event_ts: Column) -> Column:
@@ -81,20 +104,17 @@ def build_feed(quotes: DataFrame, total: int = 1, shard_index: int = 1,
                start: datetime = DEFAULT_START, step_s: float = DEFAULT_STEP_S) -> DataFrame:
     """The rows one replica sends, in file order, with labels and payloads.
 
-    Rows without a symbol or a finite price are not sent. The k-th sent row
-    (by ``row_seq``) is stamped ``start + k * step_s``.
+    Rows without a symbol or a finite price, also after the spike, are not
+    sent. The k-th sent row (by ``row_seq``) is stamped ``start + k * step_s``.
     """
-    finite = (F.col("price").isNotNull() & ~F.isnan("price")
-              & (F.abs(F.col("price")) != F.lit(float("inf"))))
-    sendable = quotes.where(F.col("symbol").isNotNull() & finite)
+    sendable = quotes.where(F.col("symbol").isNotNull() & is_finite(F.col("price")))
     if total > 1:
         shards = assign_shards(quotes, total).where(F.col("shard") == shard_index)
         sendable = sendable.join(shards.select("symbol", "shard"), "symbol", "left_semi")
     flag = injected(F.col("row_seq"), every)
     spiked = sendable.select(
         "row_seq", "symbol", flag.alias("is_injected"),
-        round_half_away(F.when(flag, F.col("price") * F.lit(factor)).otherwise(F.col("price")), 2)
-        .alias("price"))
+        spiked_price(flag, factor).alias("price")).where(is_finite(F.col("price")))
     ranked = positions(spiked, "row_seq", out="_k")
     start_us = int(start.timestamp() * MICROS)
     step_us = int(round(step_s * MICROS))

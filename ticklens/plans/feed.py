@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import feed
 from ..session import fresh_dir, use_utc
 from ..sources import tables
+from ..sources.price_file import read_price_csv
 from ..sources.topic import publish_kafka
 
 
@@ -31,9 +32,11 @@ def inject_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_publish_ticks(spark: SparkSession, data_dir: str, total: int = 1, shard_index: int = 1,
                        servers: str | None = None, topic: str = "ticks",
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, price_file: str | None = None) -> DataFrame:
     """Replay the price file as a tick feed and publish it.
 
+    Prices come from the headered CSV ``price_file`` if one is given, and else
+    from the folder's price table.
     The sent rows, with their injection labels and payloads, are written once
     as a table; the topic messages are then published from that table, to
     Kafka when ``servers`` is given and otherwise as a file-backed topic
@@ -41,7 +44,8 @@ def feed_publish_ticks(spark: SparkSession, data_dir: str, total: int = 1, shard
     """
     use_utc(spark)
     out_dir = out_dir or fresh_dir(spark, "feed")
-    sent = feed.build_feed(tables.quotes(spark, data_dir), total=total, shard_index=shard_index)
+    quotes = read_price_csv(spark, price_file) if price_file else tables.quotes(spark, data_dir)
+    sent = feed.build_feed(quotes, total=total, shard_index=shard_index)
     sent.write.mode("errorifexists").parquet(f"{out_dir}/sent")
     written = spark.read.parquet(f"{out_dir}/sent")
     messages = written.select(F.col("payload").alias("value"))
@@ -75,7 +79,8 @@ INJECTED_SPIKES_SQL = """
 WITH q AS (
   SELECT row_seq, symbol, price AS original_price,
          row_seq > 0 AND row_seq % 900 = 0 AS is_injected,
-         CASE WHEN row_seq > 0 AND row_seq % 900 = 0 THEN price * 5.0 ELSE price END AS p
+         CASE WHEN row_seq > 0 AND row_seq % 900 = 0 AND isfinite(price)
+              THEN CAST(CAST(CAST(price AS VARCHAR) AS DECIMAL(30, 12)) * 5 AS DOUBLE) ELSE price END AS p
   FROM quote_rows
 )
 SELECT row_seq, symbol, original_price,

@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.times import MICROS, parse_stored_time
+from ..operators import feed
 from ..operators.decode import RECORD_KEY
 from ..operators.microbatch import DEFAULT_BATCH_S
-from ..session import fresh_dir, use_utc
+from ..session import fresh_dir, materialize, use_utc
 from ..sources import result_store, tables
+from ..sources.price_file import read_price_csv
 from ..sources.topic import read_file_topic_stream, replay_ranges
 from ..streaming import scorer, views
 
@@ -81,6 +83,31 @@ def score_tick_stream(spark: SparkSession, data_dir: str, parts: int = 4, root:
     return read_scored(spark, root)
 
 
+def replay_price_file(spark: SparkSession, path: str, parts: int = 4, root: str | None = None,
+                      multi_line: bool = False) -> DataFrame:
+    """Run a price CSV through the whole platform: feed it with injected spikes, score the ticks live, store them.
+
+    One row per sent price row, with its spike label and its stored scores.
+    Price rows that cannot be sent are set aside in ``root/unsendable``, and
+    records that cannot be decoded in ``root/quarantine``. A record's offset
+    in the topic is its ``row_seq``; its broker time is its event time.
+    """
+    use_utc(spark)
+    root = root or fresh_dir(spark, "price-replay")
+    quotes = read_price_csv(spark, path, multi_line)
+    catch_up([feed.unsendable(quotes)], ["row_seq"], f"{root}/unsendable", list)
+    sent = materialize(feed.build_feed(quotes))
+    records = sent.select(F.col("row_seq").alias("msg_offset"), F.lit(0).alias("kafka_partition"),
+                          F.lit(None).cast("binary").alias("msg_key"), F.col("payload").alias("value"),
+                          F.col("event_ts").alias("broker_ts"))
+    ranges = replay_ranges(records, "broker_ts", parts, int(DEFAULT_BATCH_S * MICROS))
+    catch_up(ranges, RECORD_KEY, f"{root}/topic", lambda: run_scorer(spark, f"{root}/topic", root))
+    scores = read_scored(spark, root).select(F.col("msg_offset").alias("row_seq"), "average_price", "std_dev",
+                                             "z_score", "is_anomaly")
+    return (sent.select("row_seq", "symbol", "price", F.col("event_ts").alias("timestamp"), "is_injected")
+            .join(scores, "row_seq"))
+
+
 def _replay_lines(spark: SparkSession, data_dir: str, root: str, parts: int, view: Callable) -> None:
     """Stream the lines of all committed result files through a live view."""
     files = result_store.data_files(tables.result_files(spark, data_dir))

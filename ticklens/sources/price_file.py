@@ -5,7 +5,8 @@ first), so neither partition order nor ``monotonically_increasing_id`` gives
 the line number. ``read_price_csv`` numbers rows inside each split (rows of
 a split stay contiguous and in file order), counts the rows of every split,
 and adds the counts of all earlier splits of the file (ordered by file and
-byte offset). Only the per-split counts, one row per split, are combined.
+byte offset). Only the per-split counts, one row per split, are combined. A
+file that numbers its rows in a column ``row_seq`` needs none of this.
 """
 
 from __future__ import annotations
@@ -14,23 +15,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PRICE_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()),
-                             T.StructField("price", T.StringType())])
+PRICE_SCHEMA = T.StructType([T.StructField("row_seq", T.LongType()),
+                             T.StructField("symbol", T.StringType()),
+                             T.StructField("price", T.DoubleType())])
 
 
-def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_price_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """``row_seq`` (0-based line position within its file), ``symbol``, ``price``.
 
-    Columns are bound by header name; other columns are ignored. Symbols stay
-    text (the ticker ``NA`` is not a missing value); prices that do not parse
-    become null.
+    Columns are bound by header name, whatever their order, and read with the
+    types of ``PRICE_SCHEMA``; other columns are ignored. Symbols stay text
+    (the ticker ``NA`` is not a missing value); prices that do not parse
+    become null. Set ``multi_line`` if quoted symbols may hold line breaks;
+    each file is then read by one task.
     """
-    raw = (spark.read.option("header", True).option("enforceSchema", False)
-           .option("inferSchema", False).csv(path))
-    cols = {c.lower(): c for c in raw.columns}
-    symbol = F.col(f"`{cols['symbol']}`") if "symbol" in cols else F.lit(None).cast("string")
-    price = F.col(f"`{cols['price']}`") if "price" in cols else F.lit(None).cast("string")
-    rows = raw.select(symbol.alias("symbol"), price.try_cast("double").alias("price"),
+    reader = (spark.read.option("header", True).option("enforceSchema", False).option("multiLine", multi_line)
+              # Only an unquoted empty value is null; a quoted one is an empty text.
+              .option("nullValue", "\0").option("emptyValue", "").option("escape", '"'))
+    declared = {f.name: f.dataType for f in PRICE_SCHEMA}
+    header = reader.csv(path).columns
+    raw = reader.schema(T.StructType([T.StructField(c, declared.get(c.lower(), T.StringType()))
+                                      for c in header])).csv(path)
+    names = {c.lower(): c for c in header}
+    symbol, price = (F.col(f"`{names[c]}`") if c in names else F.lit(None).cast(declared[c])
+                     for c in ("symbol", "price"))
+    if "row_seq" in names:
+        return raw.select(F.col(f"`{names['row_seq']}`").alias("row_seq"), symbol.alias("symbol"),
+                          price.alias("price"))
+    rows = raw.select(symbol.alias("symbol"), price.alias("price"),
                       F.col("_metadata.file_path").alias("_file"),
                       F.col("_metadata.file_block_start").alias("_block"),
                       F.monotonically_increasing_id().alias("_mid"))
