@@ -67,12 +67,12 @@ def fair_queue(docs: DataFrame) -> DataFrame:
     sized = docs.select(*(F.col(f"`{c}`").alias(k) for k, c in kept.items()),
                         F.col("source").cast("string").alias("source"),
                         words.cast("long").alias("size"), F.xxhash64("doc_id", F.lit("mix")).alias("place"))
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
-    targets = small_side(written(targets, "source-targets").withColumnRenamed("source", "named"))
     piece = F.shiftrightunsigned("place", 64 - PIECES.bit_length() + 1).cast("int")
     sized = sized.withColumn("piece", piece)
 
-    sums = sized.groupBy("source", "piece").agg(F.sum("size").alias("piece_size"))
+    sums = written(sized.groupBy("source", "piece").agg(F.sum("size").alias("piece_size")), "piece-sizes")
+    targets = source_targets(sums.groupBy("source").agg(F.sum("piece_size").alias("source_size")))
+    targets = small_side(written(targets, "source-targets").withColumnRenamed("source", "named"))
     earlier = Window.partitionBy("source").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     sums = small_side(written(sums.select(F.col("source").alias("of"), F.col("piece").alias("at"),
                                           F.coalesce(F.sum("piece_size").over(earlier), F.lit(0)).alias("earlier")),
