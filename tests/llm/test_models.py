@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from ticklens.llm import language, quality, toxicity
@@ -48,6 +49,30 @@ def test_held_out_texts_are_classified(spark, rows):
     assert found[1000] < 0.5 and found[1001] < 0.5
 
 
+def test_texts_like_no_language_are_rejected(spark, rows):
+    # All texts are made up for the test; a few sample rows are junk under a language's name.
+    rng = random.Random(8)
+
+    def junk(size, signs="abcdefghijklmnopqrstuvwxyz    "):
+        return "".join(rng.choice(signs) for _ in range(size))
+
+    labelled = rows + [(2000 + k, junk(300), lang, 1, 0) for k, lang in enumerate(["aa", "bb", "bb"])]
+    model = language.fit_languages(spark.createDataFrame(labelled, SCHEMA))
+    strange = [junk(size) for size in (60, 300, 3000, 100_000)] + [
+        junk(400, "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
+        "Huomenna l\u00e4hdemme j\u00e4rvelle ja illalla l\u00e4mmit\u00e4mme saunan"]
+    clean = ["malae kanoi", "rutia", "krrno pflingu", "schtza w\u00fcste"]
+    found = language.identify(spark.createDataFrame(list(enumerate(strange + clean)), "doc_id long, text string"), model)
+    assert [r.lang_rejected for r in found.orderBy("doc_id").collect()] == [True] * len(strange) + [False] * len(clean)
+
+
+def test_a_language_in_two_scripts_has_a_centroid_for_each():
+    # Made-up vectors: two groups and one odd row.
+    rows = np.zeros((101, 6), np.float32)
+    rows[:60, 0], rows[60:100, 1], rows[100, 2] = 1, 1, 1
+    assert sorted(language._clustered(rows, 3).round().argmax(axis=1)) == [0, 1]
+
+
 def test_models_of_empty_tables(spark):
     docs, none = spark.createDataFrame([(1, "some text", "aa", 1, 0)], SCHEMA), spark.createDataFrame([], SCHEMA)
     assert language.identify(docs, language.fit_languages(none)).first().lang_pred == "und"
