@@ -20,7 +20,7 @@ BUDGET_SHARE = 1.5
 MOST_PASSES = 2
 # Queues are summed in so many pieces, so that no task handles a whole source.
 PIECES = 4096
-ADDED = ("size", "source_size", "target", "taken", "finish")
+ADDED = ("size", "source_size", "target", "taken", "finish", "second_finish")
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
 
 
 def fair_queue(docs: DataFrame) -> DataFrame:
-    """Queue all documents; adds ``size``, ``source_size``, ``target``, ``taken`` and ``finish`` to ``docs``.
+    """Queue all documents; adds the columns ``ADDED`` to ``docs``.
 
     ``size`` counts words between ASCII white space, ``target`` is how many
     words the mix takes from the document's source, ``taken`` how many it takes
@@ -56,6 +56,10 @@ def fair_queue(docs: DataFrame) -> DataFrame:
     time. The last document of a source is taken in part, so that a source's
     sum meets its target to the word. Rows come in the order of ``finish``.
 
+    A document that is used twice has the finish time of its second use, of
+    ``taken - size`` words, in ``second_finish``; it is null for all others.
+    The whole mix is in order when every use stands at its own finish time.
+
     A null text has no words and takes part with size 0. Rows without a source
     form a source of their own. Repeated rows queue separately, and the result
     depends on the rows alone, not on their order. Columns of ``docs`` that
@@ -87,10 +91,15 @@ def fair_queue(docs: DataFrame) -> DataFrame:
                  for k in range(MOST_PASSES)), F.lit(0))
     return (queued.select(*(F.col(k).alias(c) for k, c in kept.items()), "size", "source_size", "target",
                           taken.cast("long").alias("taken"),
-                          (F.col("sent") / F.col("weight")).alias("finish"))
+                          (F.col("sent") / F.col("weight")).alias("finish"),
+                          F.when(taken > F.col("size"), (F.col("sent") + F.col("source_size")) / F.col("weight"))
+                          .alias("second_finish"))
             .orderBy("finish"))
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The documents of the mix in its order; ``taken`` says how many words of each to use."""
+    """The documents of the mix by first use; ``taken`` says how many words of each to use.
+
+    Second uses have their place in the mix in ``second_finish``.
+    """
     return fair_queue(docs).where("taken > 0")
