@@ -4,6 +4,8 @@ import os
 import time
 from datetime import datetime, timezone
 
+import pytest
+
 from ticklens.sources import result_store
 from ticklens.sources.price_file import read_price_csv
 from ticklens.sources.topic import kafka_sink_options, kafka_source_options
@@ -44,6 +46,17 @@ def test_store_folder_skips_empty_and_header_only_files(spark, tmp_path):
     assert result_store.read_recent_store(spark, str(empty), datetime.now(timezone.utc)).count() == 0
 
 
+def test_store_files_may_have_further_columns(spark, tmp_path):
+    wide = [f"extra{k}" for k in range(40)]
+    (tmp_path / "a.csv").write_text("symbol,price,volume\nAAA,1.5,7\nprice,2.5,8\n")
+    (tmp_path / "b.csv").write_text(",".join([*wide, "price", "symbol"]) + "\n" + "x," * 40 + "3.5,BBB\n")
+    rows = result_store.read_store(spark, str(tmp_path)).collect()
+    assert sorted((r.symbol, r.price) for r in rows) == [("AAA", 1.5), ("BBB", 3.5), ("price", 2.5)]
+    (tmp_path / "c.csv").write_text("CCC,4.5\n")
+    with pytest.raises(Exception, match="No header with known columns in .*c.csv"):
+        result_store.read_store(spark, str(tmp_path)).collect()
+
+
 def test_recent_store_files_age_and_cap(spark, tmp_path):
     folder = tmp_path / "store"
     folder.mkdir()

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,17 +91,22 @@ def bind_by_header(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Turn lines read without a header into typed rows, each by the header of its own file.
 
     ``lines`` has the text columns ``c0``, ``c1``, ... and ``file_path``. A file's
-    header is its line made up of known column names. A column that the file
-    lacks is null, and so is a value that does not parse.
+    header is its first line with at least two names of ``schema``, or with one
+    if there is only one; other columns of the file are ignored. A column that
+    the file lacks is null, and so is a value that does not parse. A file with
+    lines but no header is an error.
     """
     values = [F.col(c) for c in lines.columns if c not in ("file_path", "modified_at")]
     known = F.array(*(F.lit(f.name) for f in schema))
     cells = lines.select("file_path", "modified_at", F.array(*values).alias("cells"))
-    named = F.filter("cells", lambda c: c.isNotNull())
-    is_header = (F.size(named) > 1) & (F.size(F.array_except(named, known)) == 0)
-    headers = (cells.where(is_header).groupBy(F.col("file_path").alias("of"))
-               .agg(F.min("cells").alias("header")))
-    rows = cells.where(~is_header).join(headers, F.col("file_path") == F.col("of"))
+    is_header = F.size(F.array_intersect("cells", known)) >= min(2, len(schema))
+    # One task reads a file from start to end, so the ids of its lines rise.
+    headers = (cells.withColumn("place", F.monotonically_increasing_id()).where(is_header)
+               .groupBy(F.col("file_path").alias("of")).agg(F.min_by("cells", "place").alias("header")))
+    no_header = F.raise_error(F.concat(F.lit("No header with known columns in "), "file_path"))
+    rows = (cells.join(headers, F.col("file_path") == F.col("of"), "left")
+            .where(F.when(F.col("of").isNull(), no_header.cast("boolean"))
+                   .otherwise(~F.col("cells").eqNullSafe(F.col("header")))))
 
     def value(field: T.StructField) -> Column:
         at = F.array_position("header", F.lit(field.name))
@@ -111,9 +116,11 @@ def bind_by_header(lines: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*(value(f) for f in schema), "file_path", "modified_at")
 
 
-# Result files have at most so many columns.
-MOST_COLUMNS = 16
-_LINE_SCHEMA = T.StructType([T.StructField(f"c{k}", T.StringType()) for k in range(MOST_COLUMNS)])
+def _most_columns(texts: DataFrame, schema: T.StructType) -> int:
+    """The most columns that a header among the text lines can have, and one at least."""
+    names = sum((F.col("value").contains(f.name).cast("int") for f in schema), F.lit(0))
+    commas = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+    return (texts.where(names >= min(2, len(schema))).agg(F.max(commas)).first()[0] or 0) + 1
 
 
 def read_store(spark: SparkSession, path: str | list[str], schema: T.StructType = RESULT_LINE_SCHEMA,
@@ -123,16 +130,24 @@ def read_store(spark: SparkSession, path: str | list[str], schema: T.StructType
     Reading the folder (not a glob) honours the file sink's commit log, so
     files of an unfinished micro-batch are ignored. Vanished files are
     skipped; empty and header-only files yield no rows. Files may differ in
-    their columns and column order: each is read by its own header. A symbol
-    may be empty or hold a line break.
+    their columns and column order: each is read by its own header, and columns
+    outside ``schema`` are ignored. A file with lines but no header is an error.
+    A symbol may be empty or hold a line break. The headers are looked through
+    at once for the widest; the lines are read when the result is used.
     """
-    reader = (spark.read.schema(_LINE_SCHEMA).option("header", False).option("multiLine", True)
-              .option("pathGlobFilter", "*.csv").option("ignoreMissingFiles", True).option("mode", "PERMISSIVE")
+    def files() -> DataFrameReader:
+        reader = spark.read.option("pathGlobFilter", "*.csv").option("ignoreMissingFiles", True)
+        if modified_after is not None:
+            reader = reader.option("modifiedAfter", modified_after.strftime("%Y-%m-%dT%H:%M:%S"))
+        return reader
+
+    width = _most_columns(files().format("text").load(path), schema)
+    line = T.StructType([T.StructField(f"c{k}", T.StringType()) for k in range(width)])
+    reader = (files().schema(line).option("header", False).option("multiLine", True).option("mode", "PERMISSIVE")
+              .option("maxColumns", max(width, 20480))
               # Only an unquoted empty value is null; a quoted one is an empty text.
               .option("nullValue", "\0").option("emptyValue", "").option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
-    if modified_after is not None:
-        reader = reader.option("modifiedAfter", modified_after.strftime("%Y-%m-%dT%H:%M:%S"))
     lines = reader.csv(path).select("*", F.col("_metadata.file_path").alias("file_path"),
                                     F.col("_metadata.file_modification_time").alias("modified_at"))
     return bind_by_header(lines, schema)
