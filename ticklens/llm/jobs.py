@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklens.llm import (decontamination, language, licenses, mixing, neardup, pii, quality, toxicity, vectors,
-                          warc)
+from ticklens.llm import (decontamination, filter_audit, language, licenses, mixing, neardup, pii, quality, toxicity,
+                          vectors, warc)
 from ticklens.llm.samples import held_out, labelled_sample
 from ticklens.llm.scratch import small_side, written
 from ticklens.session import fresh_dir
@@ -99,3 +99,9 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector, how many near-duplicates it has and the group they form."""
     return vectors.vector_groups(table(spark, data_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five document filters removes at every step of every order, per language."""
+    docs = table(spark, data_dir, "documents")
+    return filter_audit.order_audit(filter_audit.failed_filters(docs, table(spark, data_dir, "labels")))
