@@ -29,7 +29,9 @@ NEGATIVES = 5
 LEAST_PERCENT = 80
 DIRECTIONS = 8
 SAMPLE_VECTORS = 512
+# A stripe holds at most so many vectors. Smaller ones spread the work better, but each sees all anchors.
 STRIPE_VECTORS = 65_536
+LEAST_STRIPE_VECTORS = 4_096
 BLOCK_VECTORS = 2_048
 ANCHORS_AT_ONCE = 512
 # The bounds come from rounded angles; this share of the product of norms covers their error.
@@ -204,7 +206,8 @@ def _best_in_windows(rows: DataFrame, anchors: DataFrame, stripes: int, same_lab
                        F.lit(0).alias("role"), F.lit(None).cast("array<bigint>").alias("windows"))
     sent = anchors.select(*columns, F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))).alias("stripe"),
                           F.lit(1).alias("role"), "windows")
-    found = (held.unionByName(sent).repartition("width", "stripe")
+    # Adaptive execution would merge the stripes by their size, not by their work.
+    found = (held.unionByName(sent).repartition(3 * stripes, "width", "stripe")
              .sortWithinPartitions("width", "stripe", "role", "label")
              .mapInPandas(search, "anchor_id long, window int, vec_id long, score long"))
     order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id")
@@ -236,7 +239,9 @@ def hard_negatives(embeddings: DataFrame, is_anchor: str, positives: int = POSIT
                 .agg(F.min(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.label", "row.embedding"))
     distinct = written(one_each, "vectors")
     rows = written(_with_angles(distinct), "vector-angles")
-    stripes = max(1, ceil(rows.count() / STRIPE_VECTORS))
+    total, asking = rows.agg(F.count("*"), F.count_if(F.expr(is_anchor))).first()
+    # Small stripes as long as no more anchors than vectors are sent around.
+    stripes = max(1, ceil(total / STRIPE_VECTORS), min(ceil(total / LEAST_STRIPE_VECTORS), total // max(1, asking)))
     anchors = rows.where(is_anchor)
 
     found = _best_in_windows(rows, anchors.withColumn("windows", F.lit(None).cast("array<bigint>")), stripes, True,
