@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from fractions import Fraction
 
 import pytest
 
@@ -19,6 +20,39 @@ def ticks(spark, prices, symbol="AAA"):
     return decode.scorable(frame.withColumn("reject_reason", F.lit(None).cast("string")))
 
 
+def exact_z_three(decimals, times=1):
+    """Nine equal prices to one outlier have z exactly 3, however large or finely divided they are."""
+    low, high = (round(x, decimals) for x in (12 + 3.4567891234 / 10 ** (decimals > 20), 61.7654321987))
+    return ([low] * 9 + [high]) * times
+
+
+@pytest.mark.parametrize("score", [rolling.rolling_stats, microbatch.microbatch_stats, rolling.backlog_stats])
+def test_z_of_exactly_three_is_never_flagged(spark, score):
+    samples = [exact_z_three(d, t) for d in (1, 2, 5, 7, 9, 13) for t in (1, 3)]
+    samples += [[x * 10.0 ** k for x in (1.0,) * 9 + (7.0,)] for k in (-1, 0, 9, 15, 22, 200)]
+    samples += [[1e-300] * 9 + [0.7], [0.1 + 0.2] * 9 + [1e14], [-1e9] * 9 + [0.30000000000000004]]
+    frames = [ticks(spark, prices, f"S{k}") for k, prices in enumerate(samples)]
+    rows = frames[0]
+    for k, frame in enumerate(frames[1:], 1):
+        rows = rows.unionByName(frame.withColumn("kafka_partition", F.lit(k)))
+    found = score(rows).where("abs(z_score) > 2.999").collect()
+    assert len(found) >= len(samples) and not any(r.is_anomaly for r in found)
+
+
+def test_flags_follow_exact_arithmetic_for_any_price(spark):
+    rng = random.Random(8)
+    prices = [rng.choice([1.5, 2.25, 1e16, 1e-9, 3.3333333333333335, 1e40, -7e8]) for _ in range(120)]
+    for scored in (rolling.rolling_stats(ticks(spark, prices), window_s=11),
+                   rolling.rolling_stats(ticks(spark, prices), window_s=11, chunk_rows=5)):
+        for row in scored.collect():
+            window = [Fraction(str(p)) for p in prices[max(0, row.msg_offset - 11):row.msg_offset + 1]]
+            mean = sum(window) / len(window)
+            variance = sum((p - mean) ** 2 for p in window) / len(window)
+            assert row.window_count == len(window)
+            assert math.isclose(row.average_price, mean, rel_tol=1e-12)
+            assert row.is_anomaly is (variance > Fraction(1, 400) and (Fraction(str(row.price)) - mean) ** 2 > 9 * variance)
+
+
 CASES = {
     "one huge": [100.0] * 14 + [1e14],
     "far beyond the sums": [100.0] * 11 + [1e33],
@@ -48,12 +82,14 @@ def test_scores_match_plain_statistics(spark, case, score):
 
 def test_text_behind_the_object_is_not_json(spark):
     good = '{"symbol": "A", "price": 1.5, "timestamp": 1000}'
-    values = [good, f" {good}\n", f"{good} junk", good + good, f"{good},{good}", "null", "", f"[{good}]", good[:-1]]
+    values = [good, f" {good}\n", f"{good} junk", good + good, f"{good},{good}", "null", "", f"[{good}]", good[:-1],
+              good + ',"x":2', good + ',"end":1} junk', f'{good},"tick":{good}', good + ",1]", good + ',"end":1}',
+              good[:-1] + ', "more": {"a": 1}, "b": [{}, {}]}']
     records = spark.createDataFrame([(0, k, v.encode()) for k, v in enumerate(values)],
                                     "kafka_partition int, msg_offset long, value binary")
     found = decode.decode_records(records.withColumn("broker_ts", F.current_timestamp()))
     reasons = [r.reject_reason for r in found.orderBy("msg_offset").collect()]
-    assert reasons == [None, None] + ["not_json"] * 7
+    assert reasons == [None, None] + ["not_json"] * 12 + [None]
 
 
 def test_store_files_are_read_by_their_own_header(spark, tmp_path):

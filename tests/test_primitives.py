@@ -44,11 +44,11 @@ def test_positions_are_sorted_ranks(spark):
 
 
 def test_one_wrong_clock_does_not_widen_chunks(spark):
-    from ticklens.operators.rolling import chunk_widths
+    from ticklens.operators.prefix import even_widths
 
     # One tick every 10 ms on a day in 2024, and one dated 1970.
     ticks = spark.range(20_001).selectExpr(
         "'AAA' AS symbol", "if(id = 0, 0, 1704067200000000 + id * 10000) AS t_us")
-    chunked = ticks.join(chunk_widths(ticks, target_rows=200), "symbol")
+    chunked = ticks.join(even_widths(ticks, "symbol", {"_width": ("t_us", 1000, 10 ** 12)}, target_rows=200), "symbol")
     sizes = chunked.groupBy(F.expr("t_us div _width")).count().agg(F.max("count"), F.count("*")).first()
     assert sizes[0] <= 250 and sizes[1] <= 130

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.scoring import price_units
 from ..functions.times import MICROS, hour_of
 from .events import keep_rows
 
@@ -40,10 +39,15 @@ _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))
 def parse_payload(value: Column) -> dict[str, Column]:
     """Column expressions for one payload: the decoded fields and the reject reason."""
     # Parsers stop at the end of a value. With a field behind it, text after the object is an error.
-    whole = F.concat(F.lit('{"tick":'), value.cast("string"), F.lit(',"end":1}'))
+    text = value.cast("string")
+    whole = F.concat(F.lit('{"tick":'), text, F.lit(',"end":1}'))
     parsed = F.from_json(whole, _WIRE_SCHEMA, _JSON_OPTIONS)
     doc = parsed["tick"]
-    is_object = doc.isNotNull() & parsed["end"].isNotNull() & parsed[_CORRUPT].isNull()
+    # Further fields behind the object would pass for those of the wrapper. In a list they are
+    # an error or further elements; only a text with a comma behind some object needs this test.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",1]")), "array<variant>", _JSON_OPTIONS)
+    alone = F.when(text.rlike(r"\}\s*,"), F.size(listed) == 2).otherwise(F.lit(True))
+    is_object = doc.isNotNull() & parsed["end"].isNotNull() & parsed[_CORRUPT].isNull() & alone
 
     sym_v, price_v, ts_v = doc["symbol"], doc["price"], doc["timestamp"]
     symbol_ok = F.coalesce(F.schema_of_variant(sym_v) == F.lit("STRING"), F.lit(False))
@@ -102,15 +106,13 @@ def decode_ticks(records: DataFrame) -> DataFrame:
 
 
 def scorable(decoded: DataFrame) -> DataFrame:
-    """The valid rows of a decoded table, with event time in microseconds
-    (``t_us``) and the price in exact units (``m``) for window arithmetic.
+    """The valid rows of a decoded table, with event time in microseconds (``t_us``).
 
     Works on ``decode_records`` (copies still present, for operators that
     collapse them inside their own shuffle) and on ``decode_ticks``."""
     valid = keep_rows(decoded, F.col("reject_reason").isNull())
     return valid.select("kafka_partition", "msg_offset", "broker_ts", "symbol", "price",
-                        "event_ts", F.unix_micros("event_ts").alias("t_us"),
-                        price_units(F.col("price")).alias("m"))
+                        "event_ts", F.unix_micros("event_ts").alias("t_us"))
 
 
 def quarantine(records: DataFrame) -> DataFrame:

@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.scoring import DEFAULT_MIN_STD, EXACT
 from .decode import RECORD_KEY
-from .rolling import window_stats
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -31,31 +29,24 @@ def confusion(flags: DataFrame, labels: DataFrame) -> DataFrame:
                          _ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"))
 
 
-def fit_threshold(windows: DataFrame, labels: DataFrame, low_tenths: int = 20,
-                  high_tenths: int = 60, min_std: float = DEFAULT_MIN_STD) -> DataFrame:
+def fit_threshold(scored: DataFrame, labels: DataFrame, low_tenths: int = 20, high_tenths: int = 60) -> DataFrame:
     """The z threshold among low/10, ..., high/10 with the best F1 against the labels.
 
-    For each tick, the number of candidates its |z| exceeds is decided exactly
-    (|z| > c/10 <=> 100 (n m - S)^2 > c^2 D). Ticks are then counted per
-    (exceeded, label): at most one row per candidate, so choosing the best
-    threshold never multiplies the ticks by the candidates.
+    ``scored`` has the unrounded ``z_score`` of each tick. Ticks are counted by
+    how many candidates they exceed: at most one row per candidate and label,
+    so choosing the best threshold never multiplies the ticks by the candidates.
     """
-    stats = window_stats()
-    offset = stats.offset(F.col("m"))
-    off_sq100 = F.try_multiply(F.try_multiply(offset, offset), F.lit(100).cast(EXACT))
-    spread = stats.spread
-    z_abs = F.abs(stats.z(F.col("m"), min_std))
-    candidates = F.sequence(F.lit(low_tenths), F.lit(high_tenths))
-    beats = lambda c: F.coalesce(
-        off_sq100 > F.try_multiply((c * c).cast(EXACT), spread), z_abs > c / F.lit(10.0))
-    exceeded = F.when(stats.deviation_above(min_std),
-                      F.size(F.filter(candidates, beats))).otherwise(F.lit(0))
-    scored = windows.select(*RECORD_KEY, exceeded.alias("_exceeded")).join(labels, RECORD_KEY)
+    # A score within rounding noise of a candidate equals it.
+    tenths = F.abs("z_score") * 10
+    nearest = F.rint(tenths)
+    passed = F.when(F.abs(tenths - nearest) <= 1e-12 * tenths, nearest - 1).otherwise(F.floor(tenths))
+    exceeded = F.greatest(F.lit(0), F.least(passed, F.lit(high_tenths)) - low_tenths + 1).cast("int")
+    scored = scored.select(*RECORD_KEY, exceeded.alias("_exceeded")).join(labels, RECORD_KEY)
     hist = scored.groupBy("_exceeded").agg(
         F.count(F.when(F.col("injected"), 1)).alias("_pos"),
         F.count(F.when(~F.col("injected"), 1)).alias("_neg"))
     n_cand = high_tenths - low_tenths + 1
-    spark = windows.sparkSession
+    spark = scored.sparkSession
     levels = spark.range(0, n_cand + 1).select(F.col("id").cast("int").alias("_exceeded"))
     full = levels.join(hist, "_exceeded", "left").fillna(0, ["_pos", "_neg"])
     # Candidate i (threshold (low + i) / 10) predicts a spike for ticks exceeding > i candidates.

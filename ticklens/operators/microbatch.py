@@ -12,11 +12,11 @@ later than t_j + window. So:
 1. ``x_j`` = min batch over ticks later than t_j + window: a running minimum
    in descending event time (``running_aggregates``, chunked, so a hot symbol
    is spread over many tasks);
-2. each tick adds (+1, +price, +price^2) at b_j and removes them at x_j, and
-   H(b)'s sums are running sums over batches, chunked the same way.
+2. each tick enters the history at b_j and leaves it at x_j, and H(b)'s sums
+   are running sums over batches, chunked the same way.
 
-No per-symbol state or Python is involved; the result equals what the
-stateful stream emits when each micro-batch holds one batch period.
+No per-symbol state is involved; the result equals what the stateful stream
+emits when each micro-batch holds one batch period.
 """
 
 from __future__ import annotations
@@ -24,15 +24,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.scoring import (DEFAULT_MIN_STD, DEFAULT_THRESHOLD, DEFAULT_WINDOW_S, EXACT,
-                                 WindowStats)
+from ..functions.scoring import DEFAULT_MIN_STD, DEFAULT_THRESHOLD, DEFAULT_WINDOW_S
 from ..functions.times import MICROS, batch_of
 from ..session import materialize
 from .decode import RECORD_KEY
 from .events import fan_out
-from .inexact import restate_inexact
-from .prefix import even_widths, running_aggregates
-from .rolling import score_columns
+from .prefix import running_aggregates
+from .running_scores import profiled, running_scores
 
 DEFAULT_BATCH_S = 2.0
 WATERMARK_DELAY_S = 600
@@ -50,13 +48,6 @@ def with_batches(ticks: DataFrame, batch_s: float = DEFAULT_BATCH_S) -> DataFram
     return ticks.withColumn("batch_id", batch_of(F.col("broker_ts"), batch_s))
 
 
-def _widths(ticks: DataFrame, target_rows: int) -> DataFrame:
-    """Per symbol: chunk widths on the event-time axis (``_tw``, microseconds) and on the
-    batch axis (``_bw``, batches), each holding about ``target_rows`` of its ticks."""
-    return even_widths(ticks, "symbol", {"_tw": ("t_us", MIN_TIME_CHUNK_US, MAX_TIME_CHUNK_US),
-                                         "_bw": ("batch_id", 1, MAX_BATCH_CHUNK)}, target_rows)
-
-
 def _exit_batches(ticks: DataFrame, window_s: float) -> DataFrame:
     """Add ``exit_batch``: the first batch whose anchor is later than t + window."""
     window_us = int(round(window_s * MICROS))
@@ -72,47 +63,26 @@ def _exit_batches(ticks: DataFrame, window_s: float) -> DataFrame:
             .select(*ticks.columns, F.col("run_min__batch").alias("exit_batch")))
 
 
-def batch_windows(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
-                  batch_s: float = DEFAULT_BATCH_S, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """``windows_of`` the ticks after landed copies are collapsed."""
-    return windows_of(distinct_ticks(ticks, batch_s), window_s, chunk_rows)
-
-
-def distinct_ticks(ticks: DataFrame, batch_s: float = DEFAULT_BATCH_S) -> DataFrame:
-    """Valid ticks with their batch, landed copies collapsed; written once, since they are read repeatedly."""
-    return materialize(with_batches(ticks, batch_s).select(
-        *RECORD_KEY, "symbol", "price", "event_ts", "t_us", "m", "batch_id").distinct())
-
-
-def windows_of(distinct: DataFrame, window_s: float = DEFAULT_WINDOW_S,
-               chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Per valid tick: its batch, the symbol's anchor and H's count and exact sums.
+def history_events(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S, batch_s: float = DEFAULT_BATCH_S,
+                   chunk_rows: int = DEFAULT_CHUNK_ROWS) -> tuple[DataFrame, bool]:
+    """When each valid tick enters its symbol's kept history and when it leaves it, on the axis of batches.
 
-    ``distinct`` is what ``distinct_ticks`` returns; it feeds the per-symbol
-    chunk widths and both scans.
+    Landed copies are collapsed. Also returns whether any symbol's price sums
+    need wide integers.
     """
-    sized = distinct.join(_widths(distinct, chunk_rows), "symbol")
+    # Written once: read for the per-symbol widths and for both scans.
+    distinct = materialize(with_batches(ticks, batch_s).select(
+        *RECORD_KEY, "symbol", "price", "event_ts", "t_us", "batch_id").distinct())
+    sized, any_wide = profiled(distinct, {"_tw": ("t_us", MIN_TIME_CHUNK_US, MAX_TIME_CHUNK_US),
+                                          "_bw": ("batch_id", 1, MAX_BATCH_CHUNK)}, chunk_rows)
     exits = _exit_batches(sized, window_s)
     stays = F.col("exit_batch").isNull() | (F.col("exit_batch") > F.col("batch_id"))
-    m = F.col("m")
-    m_sq = F.try_multiply(m, m)
-    zero = F.lit(0).cast(EXACT)
-    enter = {"_at": F.col("batch_id"), "_kind": F.lit(0), "_emit": F.lit(True),
-             "_dn": F.when(stays, 1).otherwise(0),
-             "_ds": F.when(stays, m).otherwise(zero), "_dq": F.when(stays, m_sq).otherwise(zero),
-             "_t": F.col("t_us")}
-    leave = {"_at": F.col("exit_batch"), "_kind": F.lit(1),
-             "_emit": stays & F.col("exit_batch").isNotNull(),
-             "_dn": F.lit(-1), "_ds": -m, "_dq": -m_sq, "_t": F.lit(None).cast("long")}
-    rows = fan_out(exits, [enter, leave],
-                   keep=[*RECORD_KEY, "symbol", "price", "event_ts", "m", "batch_id", "_bw"])
-    run = running_aggregates(rows, ["symbol"], "_at", "_bw",
-                             sums=["_dn", "_ds", "_dq"], maxes=["_t"])
-    return (run.where(F.col("_kind") == 0)
-            .select(*RECORD_KEY, "symbol", "price", "event_ts", "m", "batch_id",
-                    F.timestamp_micros(F.col("run_max__t")).alias("anchor_ts"),
-                    F.col("run__dn").alias("_n"), F.col("run__ds").alias("_s"),
-                    F.col("run__dq").alias("_q")))
+    enter = {"_at": F.col("batch_id"), "_kind": F.lit(0), "_emit": F.lit(True), "_dn": F.when(stays, 1).otherwise(0)}
+    leave = {"_at": F.col("exit_batch"), "_kind": F.lit(1), "_emit": stays & F.col("exit_batch").isNotNull(),
+             "_dn": F.lit(-1)}
+    events = fan_out(exits, [enter, leave], keep=[*RECORD_KEY, "batch_id", "symbol", "price", "event_ts", "t_us",
+                                                  "_bw", "_decimals"])
+    return materialize(events), any_wide
 
 
 def microbatch_stats(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
@@ -120,26 +90,27 @@ def microbatch_stats(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
                      batch_s: float = DEFAULT_BATCH_S,
                      chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Every valid tick scored as the stateful stream scores it."""
-    distinct = distinct_ticks(ticks, batch_s)
-    windows = windows_of(distinct, window_s, chunk_rows)
-    stats = WindowStats(F.col("_n"), F.col("_s"), F.col("_q"))
-    scored = windows.select(*RECORD_KEY, "batch_id", "symbol", "price", "event_ts",
-                            *score_columns(stats, threshold, min_std),
-                            F.unix_micros("anchor_ts").alias("anchor_us"))
-    return restate_inexact(scored, distinct, window_s, threshold, min_std, F.col("anchor_us"), up_to_batch=True)
+    events, any_wide = history_events(ticks, window_s, batch_s, chunk_rows)
+    return running_scores(events, [*RECORD_KEY, "batch_id", "symbol", "price", "event_ts"], "_bw", threshold, min_std,
+                          any_wide)
 
 
 def history_sizes(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
                   batch_s: float = DEFAULT_BATCH_S) -> DataFrame:
     """Per symbol and batch with ticks: anchor, kept history size and new ticks.
 
-    The windows are already partitioned by symbol and batch chunk, so the
-    grouping reuses that partitioning.
+    Events are first combined per symbol and batch, so the running sums have
+    one row for each of those.
     """
-    windows = batch_windows(ticks, window_s, batch_s)
-    return (windows.groupBy("symbol", "batch_id")
-            .agg(F.max("anchor_ts").alias("anchor_ts"), F.max("_n").cast("long").alias("history_size"),
-                 F.count(F.lit(1)).alias("new_ticks")))
+    events, _ = history_events(ticks, window_s, batch_s)
+    entered = F.col("_kind") == 0
+    batches = events.groupBy("symbol", F.col("_at").alias("batch_id"), "_bw").agg(
+        F.sum("_dn").alias("_dn"), F.count_if(entered).alias("new_ticks"),
+        F.max(F.when(entered, F.col("t_us"))).alias("_t"))
+    run = running_aggregates(batches, ["symbol"], "batch_id", "_bw", sums=["_dn"], maxes=["_t"])
+    return run.where("new_ticks > 0").select(
+        "symbol", "batch_id", F.timestamp_micros("run_max__t").alias("anchor_ts"),
+        F.col("run__dn").alias("history_size"), "new_ticks")
 
 
 def late_ticks(ticks: DataFrame, delay_s: float = WATERMARK_DELAY_S,

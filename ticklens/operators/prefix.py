@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize as materialize_rows
@@ -29,8 +29,9 @@ from ..session import materialize as materialize_rows
 CHUNK = "_chunk"
 
 
-def even_widths(df: DataFrame, key: str, axes: dict[str, tuple[str, int, int]], target_rows: int) -> DataFrame:
-    """Per ``key``, chunk widths that hold about ``target_rows`` rows each.
+def even_widths(df: DataFrame, key: str, axes: dict[str, tuple[str, int, int]], target_rows: int,
+                profile: dict[str, Column] | None = None) -> DataFrame:
+    """Per ``key``, chunk widths that hold about ``target_rows`` rows each, and the aggregates in ``profile``.
 
     ``axes`` maps the name of a width to its order column and the smallest and
     largest width. Density is measured where the rows are: the axis is cut at
@@ -41,7 +42,8 @@ def even_widths(df: DataFrame, key: str, axes: dict[str, tuple[str, int, int]],
     tenths = [k / 10 for k in range(11)]
     cuts = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),
-        *(F.percentile_approx(axis, tenths).alias(f"_cuts{name}") for name, (axis, _, _) in axes.items()))
+        *(F.percentile_approx(axis, tenths).alias(f"_cuts{name}") for name, (axis, _, _) in axes.items()),
+        *(value.alias(name) for name, value in (profile or {}).items()))
 
     def width(name: str, least: int, most: int):
         cut = F.col(f"_cuts{name}")
@@ -50,7 +52,7 @@ def even_widths(df: DataFrame, key: str, axes: dict[str, tuple[str, int, int]],
         even = F.floor(span * F.lit(float(target_rows)) / F.col("_n"))
         return F.least(F.greatest(even, F.lit(least)), F.lit(most)).cast("long").alias(name)
 
-    return cuts.select(key, *(width(name, least, most) for name, (_, least, most) in axes.items()))
+    return cuts.select(key, *(width(name, least, most) for name, (_, least, most) in axes.items()), *(profile or {}))
 
 
 def running_aggregates(df: DataFrame, keys: Sequence[str], order_col: str,

@@ -17,14 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.scoring import DEFAULT_MIN_STD, DEFAULT_THRESHOLD, DEFAULT_WINDOW_S, WindowStats
 from ..functions.numeric import round_half_away
+from ..functions.scoring import DEFAULT_MIN_STD, DEFAULT_THRESHOLD, DEFAULT_WINDOW_S
 from ..functions.times import MICROS
 from ..session import materialize as materialize_rows
 from .decode import RECORD_KEY
 from .events import fan_out
-from .inexact import double_scores, is_inexact, restate_inexact
-from .prefix import even_widths, running_aggregates
+from .running_scores import profiled, running_scores, sum_scores
 
 SCORED_COLUMNS = ["kafka_partition", "msg_offset", "symbol", "price", "event_ts",
                   "average_price", "std_dev", "z_score", "is_anomaly", "window_count"]
@@ -36,89 +35,30 @@ MIN_CHUNK_US = 1_000
 MAX_CHUNK_US = 6 * 3600 * MICROS
 
 
-def _window_events(ticks: DataFrame, window_s: float,
-                   keep_extra: list[str] | None = None) -> DataFrame:
-    """Entry (+) and exit (-) events of each tick in its symbol's trailing window."""
-    exit_after = int(round(window_s * MICROS)) + 1
-    m = F.col("m")
-    m_sq = F.try_multiply(m, m)
-    enter = {"_at": F.col("t_us"), "_kind": F.lit(0), "_dn": F.lit(1), "_ds": m, "_dq": m_sq}
-    leave = {"_at": F.col("t_us") + F.lit(exit_after), "_kind": F.lit(1), "_dn": F.lit(-1),
-             "_ds": -m, "_dq": -m_sq}
-    return fan_out(ticks, [enter, leave],
-                   keep=[*RECORD_KEY, "symbol", "price", "event_ts", "m", *(keep_extra or [])])
-
-
-def score_columns(stats: WindowStats, threshold: float, min_std: float) -> list:
-    """average_price, std_dev, z_score, is_anomaly, window_count for a tick with price units ``m``."""
-    m = F.col("m")
-    return [stats.mean().alias("average_price"), stats.std().alias("std_dev"),
-            stats.z(m, min_std).alias("z_score"),
-            stats.z_exceeds(m, threshold, min_std).alias("is_anomaly"),
-            stats.n.cast("long").alias("window_count")]
-
-
-def chunk_widths(ticks: DataFrame, target_rows: int = DEFAULT_CHUNK_ROWS,
-                 min_us: int = MIN_CHUNK_US, max_us: int = MAX_CHUNK_US) -> DataFrame:
-    """Per symbol, an event-time chunk width holding about ``target_rows`` ticks.
-
-    Dense symbols get narrow chunks (each window partition stays bounded, so
-    a hot symbol is spread over many tasks); sparse ones get wide chunks (so
-    the per-chunk carry table stays small).
-    """
-    return even_widths(ticks, "symbol", {"_width": ("t_us", min_us, max_us)}, target_rows)
-
-
-def rolling_windows(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
-                    chunk_s: float | None = None, collapse_copies: bool = True,
-                    materialize: bool = True,
-                    chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Per valid tick: its trailing window's count ``_n`` and exact sums ``_s``, ``_q``.
-
-    ``ticks`` has kafka_partition, msg_offset, symbol, price, event_ts, t_us
-    and m (see ``decode.scorable``). Landed copies of a record are collapsed
-    first when ``collapse_copies`` is set. The event-time chunk of each
-    symbol follows its density (``chunk_widths``) unless ``chunk_s`` fixes it.
-    """
-    if chunk_s is not None:
-        events = _window_events(ticks, window_s)
-        run = running_aggregates(
-            events, ["symbol"], "_at", int(chunk_s * MICROS), sums=["_dn", "_ds", "_dq"],
-            distinct_on=[*RECORD_KEY, "_kind"] if collapse_copies else None,
-            materialize=materialize)
-    else:
-        # Written once: read for the per-symbol widths and for the events.
-        distinct = ticks.distinct() if collapse_copies else ticks
-        base = materialize_rows(distinct) if materialize else distinct
-        events = _window_events(base.join(chunk_widths(base, chunk_rows), "symbol"), window_s,
-                                keep_extra=["_width"])
-        # Partial sums of the chunk totals combine map-side, so the two
-        # branches of the scan share the checkpointed input, not a shuffle.
-        run = running_aggregates(events, ["symbol"], "_at", "_width",
-                                 sums=["_dn", "_ds", "_dq"], materialize=False)
-    return (run.where(F.col("_kind") == 0)
-            .select(*RECORD_KEY, "symbol", "price", "event_ts", "m",
-                    F.col("run__dn").alias("_n"), F.col("run__ds").alias("_s"),
-                    F.col("run__dq").alias("_q")))
-
-
-def window_stats() -> WindowStats:
-    """Statistics over the ``_n``, ``_s``, ``_q`` columns of ``rolling_windows``."""
-    return WindowStats(F.col("_n"), F.col("_s"), F.col("_q"))
-
-
 def rolling_stats(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
                   threshold: float = DEFAULT_THRESHOLD, min_std: float = DEFAULT_MIN_STD,
                   chunk_s: float | None = None, collapse_copies: bool = True,
                   materialize: bool = True, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Score each valid tick against its symbol's trailing ``window_s`` seconds."""
+    """Score each valid tick against its symbol's trailing ``window_s`` seconds.
+
+    ``ticks`` is what ``decode.scorable`` returns. Landed copies of a record
+    are collapsed first when ``collapse_copies`` is set. The event-time chunks
+    of a symbol hold about ``chunk_rows`` ticks, so that a hot symbol is spread
+    over many tasks and a sparse one adds few carry rows; ``chunk_s`` fixes
+    their width instead. Each tick enters its window at its own time and
+    leaves it a microsecond after the window's length.
+    """
     distinct = ticks.distinct() if collapse_copies else ticks
     base = materialize_rows(distinct) if materialize else distinct
-    windows = rolling_windows(base, window_s, chunk_s, collapse_copies=False, materialize=False,
-                              chunk_rows=chunk_rows)
-    scored = windows.select(*RECORD_KEY, "symbol", "price", "event_ts",
-                            *score_columns(window_stats(), threshold, min_std))
-    return restate_inexact(scored, base, window_s, threshold, min_std, F.unix_micros("event_ts"))
+    sized, any_wide = profiled(base, {"_width": ("t_us", MIN_CHUNK_US, MAX_CHUNK_US)}, chunk_rows)
+    if chunk_s is not None:
+        sized = sized.withColumn("_width", F.lit(int(chunk_s * MICROS)).cast("long"))
+    leaves = F.col("t_us") + F.lit(int(round(window_s * MICROS)) + 1)
+    keep = [*RECORD_KEY, "symbol", "price", "event_ts"]
+    events = fan_out(sized, [{"_at": F.col("t_us"), "_kind": F.lit(0), "_dn": F.lit(1)},
+                             {"_at": leaves, "_kind": F.lit(1), "_dn": F.lit(-1)}],
+                     keep=[*keep, "_width", "_decimals"])
+    return running_scores(events, keep, "_width", threshold, min_std, any_wide)
 
 
 def anomalies(scored: DataFrame) -> DataFrame:
@@ -139,25 +79,13 @@ def backlog_stats(ticks: DataFrame, window_s: float = DEFAULT_WINDOW_S,
     partition otherwise.
     """
     window_us = int(round(window_s * MICROS))
-    # Read three times below (anchors, window sums, scoring): written once.
+    # Read repeatedly below (anchors, window sums, scoring): written once.
     distinct = materialize_rows(ticks.distinct())
-    anchors = distinct.groupBy("symbol").agg(F.max("t_us").alias("_anchor"))
-    in_window = (distinct.join(anchors, "symbol")
-                 .where(F.col("t_us") >= F.col("_anchor") - F.lit(window_us)))
-    sums = in_window.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("m").alias("_s"),
-        F.sum(F.try_multiply(F.col("m"), F.col("m"))).alias("_q"), F.avg("price").alias("_mean"),
-        F.stddev_pop("price").alias("_std"), F.max(is_inexact()).alias("_odd"))
-    stats = WindowStats(F.col("_n"), F.col("_s"), F.col("_q"))
-    doubles = double_scores(F.col("price"), F.col("_mean"), F.col("_std"), threshold, min_std)
-    *exact, count = score_columns(stats, threshold, min_std)
-    # A price outside the window is scored in doubles too if the exact sums cannot hold it.
-    odd = F.col("_odd") | is_inexact()
-    names = ["average_price", "std_dev", "z_score", "is_anomaly"]
-    return (distinct.join(sums, "symbol")
-            .select(*RECORD_KEY, "symbol", "price", "event_ts",
-                    *(F.when(odd, d).otherwise(e).alias(name) for name, d, e in zip(names, doubles, exact)),
-                    count))
+    sized, any_wide = profiled(distinct, {"_width": ("t_us", MIN_CHUNK_US, MAX_CHUNK_US)}, DEFAULT_CHUNK_ROWS,
+                               {"_anchor": F.max("t_us")})
+    inside = F.when(F.col("t_us") >= F.col("_anchor") - F.lit(window_us), 1).otherwise(0)
+    events = sized.withColumns({"_at": F.col("t_us"), "_kind": F.lit(0), "_dn": inside})
+    return sum_scores(events, [*RECORD_KEY, "symbol", "price", "event_ts"], "_width", threshold, min_std, any_wide)
 
 
 def format_scores(scored: DataFrame) -> DataFrame:

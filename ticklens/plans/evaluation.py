@@ -23,8 +23,8 @@ def detector_vs_injected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_spike_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The z threshold (2.0 to 6.0 by 0.1) that best separates injected spikes, by F1."""
-    windows = rolling.rolling_windows(_landed_ticks(spark, data_dir))
-    return evaluation.fit_threshold(windows, tables.spike_labels(spark, data_dir))
+    scored = rolling.rolling_stats(_landed_ticks(spark, data_dir))
+    return evaluation.fit_threshold(scored, tables.spike_labels(spark, data_dir))
 
 
 def iterative_spike_unmasking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,176 +1,165 @@
 """The streaming scorer: per-symbol trailing windows kept in state across micro-batches.
 
 Records are decoded with the same expressions as the batch jobs; records that
-cannot be scored go to a quarantine sink instead of the detector. Valid ticks
-are grouped by symbol into ``applyInPandasWithState``, whose state holds the
-symbol's kept history as typed arrays (event time in microseconds, price).
+cannot be scored go to a quarantine sink instead of the detector. Ticks are
+scored in three steps, of which only the second needs a symbol in one place:
+
+1. where they arrive, the ticks of a symbol and batch are packed into one row;
+2. per symbol, they are added to the history in the state, which gives the
+   exact sums of the kept history as of each batch;
+3. the packages are dealt out again and their ticks are scored from these sums.
+
+A symbol with a large backlog thus has its ticks packed and scored by many
+tasks, and the step in between handles arrays, not rows.
 
 Scoring follows the scorer's micro-batch rule: all new ticks of a symbol in
 one batch share the statistics of the history as of that batch. The batch of
 a record is derived from its broker time (``floor(broker_ts / batch_s)``).
 When one Spark micro-batch holds several batch periods (catch-up), they are
-processed in order inside the function. As long as no period is split over
-two triggers, as in a replay, the batch job ``microbatch_stats`` gives the
-same numbers. A live trigger may split a period; its first ticks are then
-scored without the later ones.
-
-The 10-minute event-time watermark is declared, but the state never times
-out, so no late tick is dropped; a late tick is scored against the current
-window and joins it only if it falls inside.
+processed in order. As long as no period is split over two triggers, as in a
+replay, the batch job ``microbatch_stats`` gives the same numbers. A live
+trigger may split a period; its first ticks are then scored without the later
+ones.
+
+The 10-minute event-time watermark is declared, but by default nothing is
+timed by it, so no late tick is dropped; a late tick is scored against the
+current window and joins it only if it falls inside.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..functions.scoring import (DEFAULT_MIN_STD, DEFAULT_THRESHOLD, DEFAULT_WINDOW_S,
-                                 PRICE_UNITS_PER_ONE)
+from ..functions.scoring import DEFAULT_MIN_STD, DEFAULT_THRESHOLD, DEFAULT_WINDOW_S
 from ..functions.times import MICROS, batch_of
 from ..operators.decode import decode_records
-from ..operators.inexact import LARGEST_EXACT
+from ..operators.events import keep_rows
+from ..operators.wide_prices import PriceSums, price_numbers
 
 SCORED_SCHEMA = ("kafka_partition int, msg_offset bigint, symbol string, price double, "
                  "timestamp timestamp, average_price double, std_dev double, z_score double, "
                  "is_anomaly string")
-# Kept history (event time in microseconds, price) and its exact sums of price
-# units and squared price units, as decimal text (Python integers of any size).
-STATE_SCHEMA = "t_us array<bigint>, price array<double>, s string, q string"
 WATERMARK_DELAY = "10 minutes"
-OUT_COLUMNS = ["kafka_partition", "msg_offset", "symbol", "price", "timestamp", "average_price",
-               "std_dev", "z_score", "is_anomaly"]
-
+# Ticks of different minutes are packed apart, so that late ones can be told from others.
+MINUTE_US = 60 * MICROS
 
-def _units(prices: np.ndarray) -> list[int]:
-    """Prices as exact integer counts of price units (half away from zero)."""
-    scaled = prices * float(PRICE_UNITS_PER_ONE)
-    return [int(v) for v in np.sign(scaled) * np.floor(np.abs(scaled) + 0.5)]
+STATE_SCHEMA = "t_us array<bigint>, price array<double>"
+_PACKAGE = (f"symbol string, batch_id bigint, newest timestamp, kafka_partition array<int>, "
+            f"msg_offset array<bigint>, {STATE_SCHEMA}")
+# Exact sums travel as decimal text, since they may have any number of digits.
+_SUMMED = f"{_PACKAGE}, n bigint, s string, q string, decimals int"
 
 
-def _round2(values: np.ndarray) -> np.ndarray:
-    """Half away from zero on the shortest decimal form, as the batch jobs round.
+def round_half_up(values: np.ndarray) -> np.ndarray:
+    """Two decimals, half away from zero on the shortest decimal form, as the batch jobs round.
 
     Values whose hundredths sit within rounding noise of a half are rounded
     from their decimal text; all others arithmetically.
     """
     scaled = np.abs(values) * 100.0
-    out = np.sign(values) * np.floor(scaled + 0.5) / 100.0
+    out = np.where(scaled < 2.0 ** 52, np.sign(values) * np.floor(scaled + 0.5) / 100.0, values)
     frac = scaled - np.floor(scaled)
-    for i in np.flatnonzero(np.isfinite(values) & (np.abs(frac - 0.5) < 1e-6)):
-        out[i] = float(Decimal(repr(float(values[i]))).quantize(Decimal("0.01"),
-                                                                rounding=ROUND_HALF_UP))
+    for i in np.flatnonzero(np.isfinite(scaled) & (np.abs(frac - 0.5) < 1e-6)):
+        out[i] = float(Decimal(repr(float(values[i]))).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
     return out
 
 
-def _decimal_param(value: float) -> Decimal:
-    return Decimal(repr(value))
-
-
-def make_scorer(window_s: float = DEFAULT_WINDOW_S, threshold: float = DEFAULT_THRESHOLD,
-                min_std: float = DEFAULT_MIN_STD, idle_ms: int | None = None):
-    """The per-symbol state function for ``applyInPandasWithState``.
-
-    The function and its helpers are shipped to Python workers by value, so
-    executors need NumPy and pandas but not this package.
+def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per symbol, batch and minute, with the ticks as arrays."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        minutes = batch["t_us"].to_numpy() // MINUTE_US
+        keys = np.array([pd.factorize(batch["symbol"])[0], batch["batch_id"], minutes])
+        order = np.lexsort(keys)
+        cuts = np.flatnonzero(np.diff(keys[:, order]).any(axis=0)) + 1
+        pieces = {name: np.split(batch[name].to_numpy()[order], cuts)
+                  for name in ("kafka_partition", "msg_offset", "t_us", "price")}
+        first = batch.iloc[order[np.concatenate([[0], cuts])]]
+        yield pd.DataFrame({"symbol": first["symbol"].to_numpy(), "batch_id": first["batch_id"].to_numpy(),
+                            "newest": pd.to_datetime([piece.max() for piece in pieces["t_us"]], unit="us"), **pieces})
+
+
+def history_sums(kept: tuple[np.ndarray, np.ndarray], packages: pd.DataFrame, window_us: int
+                 ) -> tuple[pd.DataFrame, tuple[np.ndarray, np.ndarray]]:
+    """Add to each package the exact sums of its symbol's history as of its batch; also returns what is kept.
+
+    A tick is in the history from its own batch until the first one whose
+    newest time so far is more than the window later. Both are looked up for
+    all ticks at once, and the sums follow from what enters and leaves.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    window_us = int(round(window_s * MICROS))
-    unit = PRICE_UNITS_PER_ONE
-    thr = float(threshold)
-    thr_sq = _decimal_param(threshold) ** 2
-    floor_units = _decimal_param(min_std) * unit
-
-    def score(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        symbol = key[0]
-        if idle_ms is not None and state.hasTimedOut:
+    batches, of = np.unique(packages["batch_id"], return_inverse=True)
+    sizes = packages["t_us"].map(len)
+    times = np.concatenate([kept[0], *packages["t_us"]]).astype(np.int64)
+    prices = np.concatenate([kept[1], *packages["price"]]).astype(np.float64)
+    enters = np.concatenate([np.zeros(len(kept[0]), np.int64), np.repeat(of, sizes)])
+
+    newest = np.full(len(batches), times[:len(kept[0])].max(initial=np.iinfo(np.int64).min))
+    np.maximum.at(newest, enters, times)
+    leaves = np.searchsorted(np.maximum.accumulate(newest), times + window_us, side="right")
+    numbers, decimals = price_numbers(prices)
+    inside = leaves > enters
+    sums = []
+    for values in (np.ones(len(numbers), object), numbers, numbers * numbers):
+        change = np.zeros(len(batches) + 1, object)
+        np.add.at(change, enters[inside], values[inside])
+        np.subtract.at(change, leaves[inside], values[inside])
+        sums.append(np.cumsum(change)[of])
+    packages = packages.assign(n=sums[0].astype(np.int64), s=[str(x) for x in sums[1]], q=[str(x) for x in sums[2]],
+                               decimals=decimals)
+    stays = leaves == len(batches)
+    return packages, (times[stays], prices[stays])
+
+
+def keep_history(window_us: int, idle_ms: int | None = None):
+    """The per-symbol state function for ``applyInPandasWithState``."""
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
             state.remove()
             return
-        if state.exists:
-            t_list, p_list, s_text, q_text = state.get
-            hist_t = np.asarray(t_list, dtype=np.int64)
-            hist_p = np.asarray(p_list, dtype=np.float64)
-            s_sum, q_sum = int(s_text), int(q_text)
-        else:
-            hist_t = np.empty(0, dtype=np.int64)
-            hist_p = np.empty(0, dtype=np.float64)
-            s_sum = q_sum = 0
-        parts = [b for b in batches if len(b)]
+        parts = [part for part in batches if len(part)]
         if not parts:
             return
-        new = pd.concat(parts, ignore_index=True)
-        order = np.lexsort((new["t_us"].to_numpy(), new["batch_id"].to_numpy()))
-        new = new.iloc[order].reset_index(drop=True)
-        batch_ids = new["batch_id"].to_numpy()
-        new_t = new["t_us"].to_numpy(np.int64)
-        new_p = new["price"].to_numpy(np.float64)
-        new_m = _units(new_p)
-        cuts = np.flatnonzero(np.diff(batch_ids)) + 1
-        bounds = zip(np.concatenate([[0], cuts]), np.concatenate([cuts, [len(new)]]))
-        means, stds, zs, flags = [], [], [], []
-        for lo, hi in bounds:
-            lo, hi = int(lo), int(hi)
-            for mi in new_m[lo:hi]:
-                s_sum += mi
-                q_sum += mi * mi
-            hist_t = np.concatenate([hist_t, new_t[lo:hi]])
-            hist_p = np.concatenate([hist_p, new_p[lo:hi]])
-            keep = hist_t >= hist_t.max() - window_us
-            if not keep.all():
-                for mi in _units(hist_p[~keep]):
-                    s_sum -= mi
-                    q_sum -= mi * mi
-                hist_t, hist_p = hist_t[keep], hist_p[keep]
-            n = len(hist_t)
-            d = n * q_sum - s_sum * s_sum
-            root_d = float(np.sqrt(float(d)))
-            volatile = Decimal(d) > (floor_units * n) ** 2
-            if (np.abs(hist_p) >= LARGEST_EXACT).any() or (np.rint(hist_p * unit) / unit != hist_p).any():
-                # Some price is not a whole number of units: score this history in doubles.
-                mean, std = float(hist_p.mean()), float(hist_p.std())
-                z = (new_p[lo:hi] - mean) / std if std > min_std else np.zeros(hi - lo)
-                means.append(np.full(hi - lo, mean))
-                stds.append(np.full(hi - lo, std))
-                zs.append(z)
-                flags.append(np.abs(z) > thr)
-                continue
-            offs = [n * mi - s_sum for mi in new_m[lo:hi]]
-            z = (np.asarray(offs, dtype=np.float64) / root_d if volatile
-                 else np.zeros(hi - lo))
-            flag = np.abs(z) > thr
-            if volatile:
-                # Decide exactly where the float z is within rounding noise of the threshold.
-                for i in np.flatnonzero(np.abs(np.abs(z) - thr) <= 1e-9 * thr):
-                    flag[i] = Decimal(offs[i] * offs[i]) > thr_sq * d
-            means.append(np.full(hi - lo, float(s_sum) / n / unit))
-            stds.append(np.full(hi - lo, root_d / n / unit))
-            zs.append(z)
-            flags.append(flag)
-        state.update((hist_t.tolist(), hist_p.tolist(), str(s_sum), str(q_sum)))
+        kept = state.get if state.exists else ([], [])
+        packages, kept = history_sums(tuple(map(np.asarray, kept)), pd.concat(parts, ignore_index=True), window_us)
+        state.update(tuple(values.tolist() for values in kept))
         if idle_ms is not None:
-            state.setTimeoutTimestamp(int(hist_t.max() // 1000) + idle_ms)
-        yield pd.DataFrame({
-            "kafka_partition": new["kafka_partition"], "msg_offset": new["msg_offset"],
-            "symbol": symbol, "price": new_p, "timestamp": new["event_ts"],
-            "average_price": _round2(np.concatenate(means)),
-            "std_dev": _round2(np.concatenate(stds)),
-            "z_score": _round2(np.concatenate(zs)),
-            "is_anomaly": np.where(np.concatenate(flags), "true", "false"),
-        })[OUT_COLUMNS]
+            state.setTimeoutTimestamp(int(kept[0].max() // 1000) + idle_ms)
+        yield packages
+
+    return update
 
-    return score
 
+def scorer(threshold: float, min_std: float):
+    """Score the ticks of packages that carry the sums of their window; for ``mapInPandas``."""
+    limit, floor = Fraction(str(threshold)), Fraction(str(min_std))
 
-def decoded_stream(records: DataFrame) -> DataFrame:
-    """Decode a stream of topic records (table layout) without collapsing anything."""
-    return decode_records(records)
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            scores = [row for own in batch.itertuples()
+                      for row in PriceSums(own.n, int(own.s), int(own.q), own.decimals).scores(own.price, limit, floor)]
+            means, deviations, z, flags = zip(*scores)
+            yield pd.DataFrame({
+                "kafka_partition": np.concatenate(batch["kafka_partition"].to_numpy()),
+                "msg_offset": np.concatenate(batch["msg_offset"].to_numpy()),
+                "symbol": np.repeat(batch["symbol"].to_numpy(), batch["price"].map(len)),
+                "price": np.concatenate(batch["price"].to_numpy()),
+                "timestamp": pd.to_datetime(np.concatenate(batch["t_us"].to_numpy()), unit="us"),
+                **{name: round_half_up(np.array(values, np.float64))
+                   for name, values in zip(("average_price", "std_dev", "z_score"), (means, deviations, z))},
+                "is_anomaly": np.where(flags, "true", "false")})
+
+    return score
 
 
 def scored_stream(records: DataFrame, window_s: float = DEFAULT_WINDOW_S,
@@ -180,24 +169,27 @@ def scored_stream(records: DataFrame, window_s: float = DEFAULT_WINDOW_S,
 
     By default no tick is dropped and idle symbols keep their state. With
     ``drop_late`` the state uses an event-time timeout instead: ticks behind
-    the watermark are dropped before scoring, and a symbol's state is removed
-    once the watermark passes its newest tick by the window length, which
-    bounds the state at the price of losing late ticks.
+    the watermark, to the minute, are dropped before scoring, and a symbol's
+    state is removed once the watermark passes its newest tick by the window
+    length, which bounds the state at the price of losing late ticks.
     """
-    ticks = (decoded_stream(records).where(F.col("reject_reason").isNull())
+    ticks = (keep_rows(decode_records(records), F.col("reject_reason").isNull())
              .select("kafka_partition", "msg_offset", "symbol", "price", "event_ts",
                      F.unix_micros("event_ts").alias("t_us"),
                      batch_of(F.col("broker_ts"), batch_s).alias("batch_id")))
     idle_ms = int(round(window_s * 1000)) if drop_late else None
     timeout = GroupStateTimeout.EventTimeTimeout if drop_late else GroupStateTimeout.NoTimeout
-    return (ticks.withWatermark("event_ts", WATERMARK_DELAY)
+    return (ticks.mapInPandas(pack, _PACKAGE).withWatermark("newest", WATERMARK_DELAY)
             .groupBy("symbol")
-            .applyInPandasWithState(make_scorer(window_s, threshold, min_std, idle_ms),
-                                    SCORED_SCHEMA, STATE_SCHEMA, "append", timeout))
+            .applyInPandasWithState(keep_history(int(round(window_s * MICROS)), idle_ms), _SUMMED, STATE_SCHEMA,
+                                    "append", timeout)
+            .withColumn("deal", F.xxhash64("symbol", "batch_id", "msg_offset"))
+            .repartition(records.sparkSession.sparkContext.defaultParallelism, "deal").drop("deal")
+            .mapInPandas(scorer(threshold, min_std), SCORED_SCHEMA))
 
 
 def rejected_stream(records: DataFrame) -> DataFrame:
     """Records of a stream that cannot be scored, with reason and raw text."""
-    return (decode_records(records, keep_value=True).where(F.col("reject_reason").isNotNull())
+    return (keep_rows(decode_records(records, keep_value=True), F.col("reject_reason").isNotNull())
             .select("kafka_partition", "msg_offset", "broker_ts", "reject_reason",
                     F.make_valid_utf8(F.col("value").cast("string")).alias("payload_text")))
