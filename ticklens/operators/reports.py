@@ -37,10 +37,13 @@ def loaded_set(lines: DataFrame) -> DataFrame:
     parsed = lines.select(
         "file_id", "line_no", "symbol", "price", parse_stored_time(F.col("timestamp")).alias("ts"),
         "average_price", "std_dev", "z_score", parse_flag(F.col("is_anomaly")).alias("is_anomaly"))
-    kept = keep_rows(parsed, F.col("ts").isNotNull())
-    first_us = kept.agg(F.min(F.unix_micros("ts"))).scalar()
-    return kept.withColumn("minutes_elapsed",
-                           (F.unix_micros("ts") - first_us) / F.lit(60_000_000.0))
+    return with_minutes(keep_rows(parsed, F.col("ts").isNotNull()))
+
+
+def with_minutes(rows: DataFrame) -> DataFrame:
+    """Add the minutes since the earliest row."""
+    first_us = rows.agg(F.min(F.unix_micros("ts"))).scalar()
+    return rows.withColumn("minutes_elapsed", (F.unix_micros("ts") - first_us) / F.lit(60_000_000.0))
 
 
 def order_by_time(rows: DataFrame) -> DataFrame:
@@ -188,9 +191,9 @@ def trend_series(recent: DataFrame, lists: DataFrame, max_symbols: int = 5,
             .select("viewer_id", "symbol", "file_id", "line_no", "minutes_elapsed", "price"))
 
 
-def symbol_stats(recent: DataFrame) -> DataFrame:
-    """Per non-null symbol over its non-null recent prices, to 2 decimals: latest, min,
-    max, mean, sample deviation (null under two prices) and count."""
+def symbol_stats(recent: DataFrame, rounded: bool = True) -> DataFrame:
+    """Per non-null symbol over its non-null recent prices: latest, min, max, mean, sample
+    deviation (null under two prices) and count; to 2 decimals unless ``rounded`` is off."""
     key = F.when(F.col("price").isNotNull(), _order_key())
     exact = F.col("price").try_cast("decimal(38,10)")
     stats = (recent.where(F.col("symbol").isNotNull()).groupBy("symbol")
@@ -201,6 +204,9 @@ def symbol_stats(recent: DataFrame) -> DataFrame:
                   F.avg(exact).alias("_exact_mean"),
                   F.count(F.when(exact.isNull() & F.col("price").isNotNull(), 1)).alias("_odd"),
                   F.stddev_samp("price").alias("std_dev"), F.count("price").alias("price_count")))
+    if not rounded:
+        return stats.select("symbol", "latest", "min_price", "max_price", F.col("_mean").alias("mean_price"), "std_dev",
+                            "price_count")
     mean = (F.when(F.col("_odd") > 0, round_half_away("_mean", 2))
             .otherwise(F.round("_exact_mean", 2).cast("double")))
     return stats.select("symbol", *[round_half_away(c, 2).alias(c) for c in
@@ -227,15 +233,15 @@ def duplicate_rows(loaded: DataFrame) -> DataFrame:
                     "copies"))
 
 
-def refresh_views(loaded: DataFrame, picks: DataFrame,
-                  minutes: float = DEFAULT_RECENT_MINUTES) -> dict[str, DataFrame]:
+def refresh_views(loaded: DataFrame, picks: DataFrame, minutes: float = DEFAULT_RECENT_MINUTES,
+                  rounded: bool = True) -> dict[str, DataFrame]:
     """Every report view of one refresh, derived from one loaded set."""
     recent = recent_range(loaded, minutes)
     available = available_symbols(recent)
     lists = resolve_watchlists(picks, available)
     deduped = dedup_anomalies(loaded)
     latest = latest_anomalies(deduped)
-    stats = symbol_stats(recent)
+    stats = symbol_stats(recent, rounded)
     newest = loaded.agg(F.max("ts")).scalar()
     return {
         "kpis": headline_figures(loaded, minutes),

@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..session import materialize
 
@@ -23,6 +24,16 @@ def clean_ticker(symbol: str) -> str:
                    if unicodedata.category(c) not in ("Zs", "Zl", "Zp", "Cc", "Cf")).upper()
 
 
+@F.pandas_udf(StringType())
+def _cleaned(symbols: pd.Series) -> pd.Series:
+    return symbols.map(clean_ticker)
+
+
+def with_ticker(rows: DataFrame) -> DataFrame:
+    """Add the clean ``ticker`` of each row's ``symbol``; only distinct spellings are cleaned."""
+    return rows.join(rows.select("symbol").distinct().withColumn("ticker", _cleaned("symbol")), "symbol")
+
+
 def symbol_spellings(**sources: DataFrame) -> DataFrame:
     """One row per distinct non-null ``symbol`` of the sources, with its clean ticker.
 
@@ -30,10 +41,6 @@ def symbol_spellings(**sources: DataFrame) -> DataFrame:
     ``spellings`` is the number of spellings with the same ticker. Rows are
     counted per spelling first, so only distinct spellings are cleaned.
     """
-    @F.pandas_udf("string")
-    def cleaned(symbols: pd.Series) -> pd.Series:
-        return symbols.map(clean_ticker)
-
     names = [f"{name}_count" for name in sources]
     counted = None
     for name, rows in zip(names, sources.values()):
@@ -42,6 +49,6 @@ def symbol_spellings(**sources: DataFrame) -> DataFrame:
         counted = part if counted is None else counted.unionByName(part, allowMissingColumns=True)
     totals = counted.groupBy("symbol").agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names))
     # Read twice below: written once.
-    tickers = materialize(totals.select("symbol", cleaned("symbol").alias("ticker"), *names))
+    tickers = materialize(totals.select("symbol", _cleaned("symbol").alias("ticker"), *names))
     sizes = tickers.groupBy("ticker").agg(F.count(F.lit(1)).alias("spellings"))
     return tickers.join(sizes, "ticker").select("symbol", "ticker", *names, "spellings")

@@ -72,14 +72,18 @@ def read_scored(spark: SparkSession, root: str) -> DataFrame:
         *SCORED_COLUMNS)
 
 
+def run_topic(spark: SparkSession, records: DataFrame, root: str, parts: int = 4) -> None:
+    """Replay archived topic records through the scorer, in ``parts`` ranges of broker time."""
+    # Landed copies agree in every column. No batch period is split over two ranges.
+    ranges = replay_ranges(records.distinct(), "broker_ts", parts, int(DEFAULT_BATCH_S * MICROS))
+    catch_up(ranges, RECORD_KEY, f"{root}/topic", lambda: run_scorer(spark, f"{root}/topic", root))
+
+
 def score_tick_stream(spark: SparkSession, data_dir: str, parts: int = 4, root: str | None = None) -> DataFrame:
     """The scorer as a stream: every valid tick scored and appended to the result store."""
     use_utc(spark)
     root = root or fresh_dir(spark, "score-tick-stream")
-    # Landed copies agree in every column. No batch period is split over two ranges.
-    records = tables.topic_records(spark, data_dir).distinct()
-    ranges = replay_ranges(records, "broker_ts", parts, int(DEFAULT_BATCH_S * MICROS))
-    catch_up(ranges, RECORD_KEY, f"{root}/topic", lambda: run_scorer(spark, f"{root}/topic", root))
+    run_topic(spark, tables.topic_records(spark, data_dir), root, parts)
     return read_scored(spark, root)
 
 
@@ -100,8 +104,7 @@ def replay_price_file(spark: SparkSession, path: str, parts: int = 4, root: str
     records = sent.select(F.col("row_seq").alias("msg_offset"), F.lit(0).alias("kafka_partition"),
                           F.lit(None).cast("binary").alias("msg_key"), F.col("payload").alias("value"),
                           F.col("event_ts").alias("broker_ts"))
-    ranges = replay_ranges(records, "broker_ts", parts, int(DEFAULT_BATCH_S * MICROS))
-    catch_up(ranges, RECORD_KEY, f"{root}/topic", lambda: run_scorer(spark, f"{root}/topic", root))
+    run_topic(spark, records, root, parts)
     scores = read_scored(spark, root).select(F.col("msg_offset").alias("row_seq"), "average_price", "std_dev",
                                              "z_score", "is_anomaly")
     return (sent.select("row_seq", "symbol", "price", F.col("event_ts").alias("timestamp"), "is_injected")
