@@ -26,3 +26,8 @@ def test_stages(spark, tmp_path):
     assert left["near_duplicates"] == [0, 1, 3, 4, 8]
     assert left["decontamination"] == left["personal_data"] == [0, 1, 3, 8]
     assert "<email>" in docs.where("doc_id = 8").first().text
+
+
+def test_texts_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.known_language(spark, docs, "").collect() == docs.collect()

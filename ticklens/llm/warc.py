@@ -20,8 +20,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklens.llm.scratch import small_side, written
+
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 32 << 20
+MOST_TASKS = 100_000
 READ_BYTES = 1 << 20
 PAGE_URI = "urn:page:"
 DATE = "1970-01-01T00:00:00Z"
@@ -68,6 +71,8 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
     keyed = rows.withColumn("digest", F.sha1("payload"))
     newest = (keyed.where(F.length("payload") >= least_bytes).groupBy("digest")
               .agg(F.max("page_id").alias("newest"), F.count("*").alias("pages")).where("pages > 1"))
+    # Few digests repeat. Once counted they are usually small enough to send, and no payload is shuffled.
+    newest = small_side(written(newest.select("digest", "newest"), "repeated-payloads"))
     refers_to = F.when(F.col("newest").eqNullSafe(F.col("page_id")), None).otherwise(F.col("newest"))
     rows = keyed.join(newest, "digest", "left").select("page_id", "url", "payload", refers_to.alias("refers_to"))
 
@@ -96,52 +101,75 @@ def _member(source, data: bytes, at: int, position: int) -> tuple[bytes, bytes,
     """Decode the member at ``data[at]``, reading on from ``position`` as needed.
 
     Returns its content, the data behind it and the new position; None if it is no WARC record.
+    A record that breaks off or cannot be decoded behind its header is a ``ValueError``.
     """
     decoder, pieces, head = zlib.decompressobj(wbits=31), [], b""
     data = data[at:]
     while True:
         try:
             pieces.append(decoder.decompress(data))
-        except zlib.error:
+        except zlib.error as error:
+            if len(head) == 5:
+                raise ValueError("damaged record") from error
             return None
         if len(head) < 5:
             head = b"".join(pieces)[:5]
             if not b"WARC/".startswith(head):
                 return None
         if decoder.eof:
-            return (b"".join(pieces), decoder.unused_data, position) if len(head) == 5 else None
+            return (b"".join(pieces), decoder.unused_data, position) if len(head) in (0, 5) else None
         source.seek(position)
         data = source.read(READ_BYTES)
         if not data:
+            if len(head) == 5:
+                raise ValueError("record breaks off")
             return None
         position += len(data)
 
 
-def records_from(source, start: int, end: int) -> Iterator[bytes]:
-    """Contents of the WARC records whose members start in ``[start, end)``."""
+def records_from(source, start: int, end: int) -> Iterator[bytes | None]:
+    """Contents of the WARC records whose members start in ``[start, end)``; None for each damaged stretch.
+
+    Members follow each other without a gap, so whatever else lies behind one
+    is damage. It belongs to the range of the record before it.
+    """
     source.seek(start)
     data = source.read(READ_BYTES)
     position = start + len(data)
+    joined = start == 0  # whether a member must start where ``data`` does
     while True:
+        while len(data) < len(MAGIC) and (more := _read_at(source, position)):
+            data, position = data + more, position + len(more)
+        if joined and data and not data.startswith(MAGIC):
+            yield None
+            joined = False
         at = data.find(MAGIC)
         if at < 0:
             data = data[-2:]
-            if position - len(data) >= end:
-                return
-            source.seek(position)
-            more = source.read(READ_BYTES)
-            if not more:
+            if position - len(data) >= end or not (more := _read_at(source, position)):
                 return
             data, position = data + more, position + len(more)
             continue
         if position - len(data) + at >= end:
             return
-        found = _member(source, data, at, position)
+        try:
+            found, damaged = _member(source, data, at, position), False
+        except ValueError:
+            found, damaged = None, True
         if found:
             content, data, position = found
-            yield content
-        else:
-            data = data[at + 1:]
+            joined = True
+            if content:
+                yield content
+            continue
+        if joined or damaged:
+            yield None
+        data, joined = data[at + 1:], False
+
+
+def _read_at(source, position: int) -> bytes:
+    source.seek(position)
+    return source.read(READ_BYTES)
 
 
 def _fields(head: bytes) -> dict[str, str]:
@@ -172,26 +200,34 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
 
     Returns ``page_id``, ``record_type``, ``refers_to``, ``url``,
     ``payload_bytes``, ``payload_digest`` and ``payload`` (null for revisits).
-    A response that does not match its digest is an error.
+    A stretch of an archive that cannot be read, such as a broken record, gives
+    a row of the type ``damaged``, null but for its archive in ``url``. A
+    response that does not match its digest is an error.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length")
     ranges = files.select("path", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
                           .alias("start"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers = dict.fromkeys(("page_id", "refers_to", "payload_bytes"), "Int64")
         columns = ["page_id", "record_type", "refers_to", "url", "payload_bytes", "payload_digest", "payload"]
         for batch in batches:
             for name, length, start in batch.itertuples(index=False):
                 rows, held = [], 0
                 with _open(name) as source:
                     for content in records_from(source, start, min(length, start + range_bytes)):
+                        if content is None:
+                            rows.append((None, "damaged", None, name, None, None, None))
+                            continue
                         rows.append(parse(content))
                         held += len(content)
                         if held > 8 * READ_BYTES:
-                            yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+                            yield pd.DataFrame(rows, columns=columns).astype(numbers)
                             rows, held = [], 0
-                yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+                yield pd.DataFrame(rows, columns=columns).astype(numbers)
 
-    return (ranges.repartition("path", "start")
+    # With a fixed number, adaptive execution does not merge these tiny rows into one task.
+    tasks = min(MOST_TASKS, max(1, ranges.count()))
+    return (ranges.repartition(tasks, "path", "start")
             .mapInPandas(read, "page_id long, record_type string, refers_to long, url string, payload_bytes long, "
                                "payload_digest string, payload binary"))
