@@ -18,8 +18,13 @@ from ticklens.llm.scratch import small_side, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and those that are like no language in the ``lang`` column."""
+    """Drop texts without letters and those that are like no language in the ``lang`` column.
+
+    Without any labelled text there is nothing to compare with, and all rows stay.
+    """
     model = language.fit_languages(docs)
+    if not len(model.centroids):
+        return docs
     rows = docs.select(F.struct("*").alias("row"), "text")
     return language.identify(rows, model).where("not lang_rejected").select("row.*")
 
