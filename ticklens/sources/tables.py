@@ -48,6 +48,13 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType | str) ->
         return spark.createDataFrame([], schema)
 
 
+def append_new(rows: DataFrame, key: list[str], path: str, *folders: str) -> None:
+    """Append the rows whose ``key`` the Parquet table at ``path`` does not hold, in folders by ``folders``."""
+    known = read_written(rows.sparkSession, path, rows.schema).select(*key)
+    new = rows.join(known, key, "left_anti").select(*rows.columns)
+    new.write.mode("append").partitionBy(*folders).parquet(path)
+
+
 def quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "quote_rows", QUOTE_COLUMNS)
 
