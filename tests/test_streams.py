@@ -95,6 +95,38 @@ def test_alert_upserts_equal_batch(spark):
     assert_frames_match(got, want, ["symbol", "minute"])
 
 
+def test_views_write_additions_and_merge_them(spark):
+    # Made-up lines: every batch brings one known and one new alert, an old row and two recent ones.
+    root = fresh_dir(spark, "additions")
+    lines = []
+    for k in range(5):
+        at = f"2024-01-01T10:{k:02d}:"
+        lines += [(k, 1, "A", 10.0 + k, at + "30Z", "true"), (k, 2, f"S{k}", 1.0, at + "10Z", "true"),
+                  (k, 3, None, 5.0, "2024-01-01T09:00:00Z", "true"), (k, 4, "A", 7.0, at + "05Z", "false")]
+    schema = "file_id bigint, line_no int, symbol string, price double, timestamp string, is_anomaly string"
+    rows = (spark.createDataFrame(lines, schema)
+            .selectExpr("*", "0D average_price", "0D std_dev", "double(file_id) z_score"))
+    write_replay(rows, f"{root}/src", "file_id", 5)
+    for view in (views.live_kpis, views.alert_feed):
+        stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/src")
+        view(stream, f"{root}/{view.__name__}", f"{root}/ck-{view.__name__}", available_now=True,
+             merge_every=3).awaitTermination()
+
+    def sizes(table):
+        return [spark.read.parquet(views.version_path(f"{root}/{table}", v)).count() for v in range(5)]
+
+    # The fourth version holds all rows until then.
+    assert sizes("live_kpis/state/symbols") == [3, 1, 1, 6, 1]
+    assert sizes("live_kpis/state/groups") == [3, 2, 2, 9, 2]
+    assert sizes("live_kpis/state/recent") == [3, 3, 3, 10, 3]
+    assert sizes("alert_feed") == [3, 3, 3, 9, 3]
+    figures = spark.read.parquet(views.version_path(f"{root}/live_kpis/view", 4)).first()
+    recent = [p for _, _, _, p, at, _ in lines if at >= "2024-01-01T10:01:30Z"]
+    assert tuple(figures) == (20, 7, pytest.approx(sum(recent) / len(recent)), 11)
+    alerts = views.read_alerts(spark, f"{root}/alert_feed", merge_every=3).collect()
+    assert len(alerts) == 11 and {a.file_id for a in alerts if a.symbol is None} == {0}
+
+
 def test_alert_order_independent(spark):
     # Lines arriving newest file first still keep the earliest row per group.
     data_dir = os.path.join(data_root(), "sf0.001")
@@ -105,8 +137,7 @@ def test_alert_order_independent(spark):
     write_replay(lines.withColumn("_rev", -F.col("file_id")), f"{root}/src", "_rev", 3)
     stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/src")
     views.alert_feed(stream, f"{root}/alerts", f"{root}/ck", available_now=True).awaitTermination()
-    versions = spark.read.parquet(f"{root}/alerts")
-    final = versions.where(F.col("v") == versions.agg(F.max("v")).first()[0]).drop("v")
+    final = views.read_alerts(spark, f"{root}/alerts")
     want = duck_frame(duck(data_dir), reports.DEDUP_ANOMALIES_SQL)
     assert_frames_match(spark_frame(final.select(*want.columns)), want, ["symbol", "minute"])
 

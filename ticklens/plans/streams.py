@@ -120,11 +120,6 @@ def _replay_lines(spark: SparkSession, data_dir: str, root: str, parts: int, vie
              lambda: [view(spark.readStream.schema(lines.schema).parquet(source))])
 
 
-def _latest_version(spark: SparkSession, path: str) -> DataFrame:
-    versions = spark.read.parquet(path)
-    return versions.where(F.col("v") == versions.agg(F.max("v")).scalar()).drop("v")
-
-
 def live_dashboard_kpis(spark: SparkSession, data_dir: str, parts: int = 4, minutes: float = 3,
                         root: str | None = None) -> DataFrame:
     """Headline figures kept current while result lines stream in; the final view."""
@@ -132,7 +127,8 @@ def live_dashboard_kpis(spark: SparkSession, data_dir: str, parts: int = 4, minu
     root = root or fresh_dir(spark, "live-kpis")
     _replay_lines(spark, data_dir, root, parts, lambda lines: views.live_kpis(
         lines, f"{root}/live", f"{root}/checkpoint", minutes, available_now=True))
-    return _latest_version(spark, f"{root}/live/view")
+    figures = spark.read.parquet(f"{root}/live/view")
+    return figures.where(F.col("v") == figures.agg(F.max("v")).scalar()).drop("v")
 
 
 def stream_dedup_alerts(spark: SparkSession, data_dir: str, parts: int = 4, root: str | None = None) -> DataFrame:
@@ -141,5 +137,4 @@ def stream_dedup_alerts(spark: SparkSession, data_dir: str, parts: int = 4, root
     root = root or fresh_dir(spark, "alert-feed")
     _replay_lines(spark, data_dir, root, parts, lambda lines: views.alert_feed(
         lines, f"{root}/alerts", f"{root}/checkpoint", available_now=True))
-    return (_latest_version(spark, f"{root}/alerts")
-            .select("symbol", "minute", "ts", "price", "z_score", "file_id", "line_no"))
+    return views.read_alerts(spark, f"{root}/alerts")
