@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ticklens.plans import evaluation, feed, reports, ticks
+from ticklens.plans import evaluation, feed, repairs, reports, tick_history, ticks
 from tests.compare import assert_frames_match, duck, duck_frame, spark_frame
 from tests.conftest import data_root
 
@@ -47,6 +47,10 @@ CASES = {
     "bars": (ticks.price_bars, ticks.PRICE_BARS_SQL, ["symbol", "minute"], {}),
     "audit": (ticks.delivery_audit, ticks.DELIVERY_AUDIT_SQL, RECORD, {}),
     "latency": (ticks.alert_latency, ticks.ALERT_LATENCY_SQL, RECORD, {}),
+    "outcomes": (tick_history.alert_outcomes, tick_history.ALERT_OUTCOMES_SQL, RECORD, {}),
+    # A mean right at half a cent may round either way.
+    "repairs": (repairs.repair_result_store, repairs.STORE_REPAIRS_SQL, [*RECORD, "file_no"],
+                {c: 0.010001 for c in ("average_price", "std_dev", "z_score")}),
     "history_table": (reports.compact_result_store, reports.RESULT_HISTORY_SQL, ["file_id", "line_no"], {}),
     "duplicates": (reports.duplicate_result_rows, reports.DUPLICATE_RESULT_ROWS_SQL,
                    ["first_file_id", "first_line_no"], {}),

@@ -36,8 +36,8 @@ _JSON_OPTIONS = {
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
-def parse_payload(value: Column) -> dict[str, Column]:
-    """Column expressions for one payload: the decoded fields and the reject reason."""
+def read_object(value: Column) -> tuple[Column, Column]:
+    """Whether a payload is one whole JSON object, and its fields as VARIANT."""
     # Parsers stop at the end of a value. With a field behind it, text after the object is an error.
     text = value.cast("string")
     whole = F.concat(F.lit('{"tick":'), text, F.lit(',"end":1}'))
@@ -48,26 +48,37 @@ def parse_payload(value: Column) -> dict[str, Column]:
     listed = F.from_json(F.concat(F.lit("["), text, F.lit(",1]")), "array<variant>", _JSON_OPTIONS)
     alone = F.when(text.rlike(r"\}\s*,"), F.size(listed) == 2).otherwise(F.lit(True))
     is_object = doc.isNotNull() & parsed["end"].isNotNull() & parsed[_CORRUPT].isNull() & alone
+    return F.coalesce(is_object, F.lit(False)), doc
+
+
+def is_text(field: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(field) == F.lit("STRING"), F.lit(False))
 
-    sym_v, price_v, ts_v = doc["symbol"], doc["price"], doc["timestamp"]
-    symbol_ok = F.coalesce(F.schema_of_variant(sym_v) == F.lit("STRING"), F.lit(False))
 
-    price = F.try_variant_get(price_v, "$", "double")
-    price_ok = (F.coalesce(F.schema_of_variant(price_v).rlike(_NUMERIC_TYPE), F.lit(False))
-                & ~F.isnan(price) & (F.abs(price) != F.lit(float("inf"))))
+def is_number(field: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(field).rlike(_NUMERIC_TYPE), F.lit(False))
 
-    ts_seconds = F.try_variant_get(ts_v, "$", "decimal(38,9)")
-    ts_micros = F.round(ts_seconds * F.lit(MICROS)).try_cast("long")
-    ts_ok = (F.coalesce(F.schema_of_variant(ts_v).rlike(_NUMERIC_TYPE), F.lit(False))
-             & ts_micros.isNotNull())
 
-    reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit(NOT_JSON))
-              .when(~symbol_ok, F.lit(BAD_SYMBOL))
+def micros_of(seconds: Column) -> Column:
+    """Epoch seconds, as a decimal, in whole microseconds; null beyond the range of a time."""
+    return F.round(seconds * F.lit(MICROS)).try_cast("long")
+
+
+def parse_payload(value: Column) -> dict[str, Column]:
+    """Column expressions for one payload: the decoded fields and the reject reason."""
+    is_object, doc = read_object(value)
+    price = F.try_variant_get(doc["price"], "$", "double")
+    price_ok = is_number(doc["price"]) & ~F.isnan(price) & (F.abs(price) != F.lit(float("inf")))
+    ts_micros = micros_of(F.try_variant_get(doc["timestamp"], "$", "decimal(38,9)"))
+    ts_ok = is_number(doc["timestamp"]) & ts_micros.isNotNull()
+
+    reason = (F.when(~is_object, F.lit(NOT_JSON))
+              .when(~is_text(doc["symbol"]), F.lit(BAD_SYMBOL))
               .when(~price_ok, F.lit(BAD_PRICE))
               .when(~ts_ok, F.lit(BAD_TIMESTAMP)))
     valid = reason.isNull()
     return {
-        "symbol": F.when(valid, F.try_variant_get(sym_v, "$", "string")),
+        "symbol": F.when(valid, F.try_variant_get(doc["symbol"], "$", "string")),
         "price": F.when(valid, price),
         "event_ts": F.when(valid, F.timestamp_micros(ts_micros)),
         "reject_reason": reason,

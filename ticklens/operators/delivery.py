@@ -48,3 +48,23 @@ def alert_delays(flagged: DataFrame, arrivals: DataFrame, writes: DataFrame) ->
                     seconds_between(broker, event).alias("to_broker_s"),
                     seconds_between(file, broker).alias("to_file_s"),
                     seconds_between(file, event).alias("total_s")))
+
+
+def store_repairs(scored: DataFrame, writes: DataFrame) -> DataFrame:
+    """What brings the result store back to one committed line per tick.
+
+    ``scored`` holds every valid tick once, as the store would; ``writes`` also
+    has the ``file_no`` of each line. A tick without a committed line gives an
+    'add' row with its scores. Of several committed lines the earliest written
+    stays (then the smallest ``file_no``), and every other gives a 'remove' row.
+    """
+    lines = (writes.where("committed").groupBy(*RECORD_KEY)
+             .agg(F.array_sort(F.collect_set(F.struct("written_at", "file_no"))).alias("_lines")))
+    no_file = F.lit(None).cast("long").alias("file_no")
+    surplus = F.transform(F.slice("_lines", F.lit(2), F.size("_lines")),
+                          lambda line: F.struct(F.lit("remove").alias("action"), line["file_no"].alias("file_no")))
+    steps = F.when(F.col("_lines").isNull(), F.array(F.struct(F.lit("add").alias("action"), no_file))).otherwise(surplus)
+    found = scored.join(lines, RECORD_KEY, "left").withColumn("_step", F.explode(steps))
+    values = [c for c in scored.columns if c not in RECORD_KEY]
+    return found.select("_step.action", *RECORD_KEY, "_step.file_no",
+                        *(F.when(F.col("_step.action") == "add", F.col(c)).alias(c) for c in values))

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import floor_time, hour_of
-from ..operators import decode
+from ..operators import decode, outcomes
 from ..operators.spellings import with_ticker
 from ..session import fresh_dir, materialize, use_utc
 from ..sources import tables
+from .ticks import DECODED_TICKS_SQL, ROLLING_ANOMALIES_SQL, rolling_anomalies
 
 QUARTER_S = 900
 LEAST_TICKS = 3
@@ -82,3 +83,35 @@ def price_correlations(ticks: DataFrame, least_common: int = LEAST_COMMON) -> Da
 def ticker_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tickers move together over the whole topic."""
     return price_correlations(build_tick_history(spark, data_dir))
+
+
+def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alert of the trailing-window detector, whether the price stayed at its new level or came back."""
+    ticks = materialize(build_tick_history(spark, data_dir)
+                        .select(*decode.RECORD_KEY, "symbol", "event_ts", "price"))
+    flagged = rolling_anomalies(spark, data_dir).select(*decode.RECORD_KEY)
+    return outcomes.alert_outcomes(ticks.join(flagged, decode.RECORD_KEY, "left_semi"), ticks)
+
+
+# --- Equivalent SQL (DuckDB) ------------------------------------------------
+
+ALERT_OUTCOMES_SQL = f"""
+WITH t AS (
+  SELECT symbol, price, event_ts, min(struct_pack(b := broker_ts, p := kafka_partition, o := msg_offset)) AS sent
+  FROM ({DECODED_TICKS_SQL}) WHERE reject_reason IS NULL GROUP BY symbol, price, event_ts
+), a AS (
+  SELECT t.*, f.kafka_partition, f.msg_offset
+  FROM t JOIN ({ROLLING_ANOMALIES_SQL}) f ON f.kafka_partition = t.sent.p AND f.msg_offset = t.sent.o
+), m AS (
+  SELECT a.kafka_partition, a.msg_offset, a.symbol, a.event_ts, a.price,
+         median(t.price) FILTER (WHERE t.event_ts < a.event_ts) AS before_price,
+         median(t.price) FILTER (WHERE t.event_ts > a.event_ts) AS after_price
+  FROM a JOIN t ON t.symbol = a.symbol AND t.event_ts BETWEEN a.event_ts - INTERVAL 300 SECONDS
+                                                          AND a.event_ts + INTERVAL 300 SECONDS
+  GROUP BY ALL
+)
+SELECT *, CASE WHEN before_price IS NULL OR after_price IS NULL THEN 'unknown'
+               WHEN abs(after_price - before_price) < abs(after_price - price) THEN 'passing'
+               ELSE 'lasting' END AS outcome
+FROM m
+"""

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 QUOTE_COLUMNS = ("row_seq", "symbol", "price")
 TOPIC_COLUMNS = ("kafka_partition", "msg_offset", "msg_key", "value", "broker_ts")
 LABEL_COLUMNS = ("kafka_partition", "msg_offset", "injected")
-WRITE_COLUMNS = ("kafka_partition", "msg_offset", "written_at", "committed")
+WRITE_COLUMNS = ("kafka_partition", "msg_offset", "file_no", "written_at", "committed")
 FILE_COLUMNS = ("file_id", "file_path", "modified_at", "size_bytes", "batch_id", "committed")
 ROW_COLUMNS = ("file_id", "line_no", "symbol", "price", "timestamp", "average_price",
                "std_dev", "z_score", "is_anomaly")
