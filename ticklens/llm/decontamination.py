@@ -6,6 +6,10 @@ document contains. Items are partitioned by size. Each partition has its own
 MinHash signature length (an item's smallest shingle hashes) and number of
 signature hashes that a document must contain to be a candidate. Candidates are
 verified on the shingles themselves.
+
+An item of three or four words has no shingle. It is found where its words stand
+consecutively, by runs of just that length. One or two words are everyday speech,
+so such an item is found only as a whole text, unless ``least_words`` is lowered.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ SIGNATURE = 16
 # A signature hash is found with a probability of at least 0.75, so that 16 of them give fewer
 # than 5 hits for one true case in 25,000.
 LEAST_HITS = 5
+# Items of fewer words count only where they are the whole text.
+LEAST_WORDS = 3
 
 
 def words(text: Column) -> Column:
@@ -29,14 +35,20 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text.cast("string")), r"[\x00-/:-`{-\x7F]+"), "")
 
 
-def _runs(of: str, run) -> Column:
-    """``run(first word's index)`` for all runs of five words; a shorter text is one run, an empty one has none."""
-    return (F.when(F.size(of) >= WIDTH, F.transform(F.sequence(F.lit(0), F.size(of) - WIDTH), run))
-            .when(F.size(of) > 0, F.array(F.xxhash64(F.array_join(of, " ")))))
+def _hashed(of: str, short_runs: list[int] = ()) -> Column:
+    """Hashes of all runs of five words, or of a shorter text as one, and of all runs of the ``short_runs`` lengths."""
+    size, text = F.size(of), F.col(of)
 
+    def starts(width: int) -> Column:
+        return F.sequence(F.lit(0), size - width)
 
-def _hashed(of: str) -> Column:
-    return _runs(of, lambda i: F.xxhash64(*(F.get(F.col(of), i + k) for k in range(WIDTH))))
+    marks = (F.when(size >= WIDTH, F.transform(starts(WIDTH), lambda i: F.xxhash64(*(F.get(text, i + k)
+                                                                                      for k in range(WIDTH)))))
+             .when(size > 0, F.array(F.xxhash64(text))))
+    # A text of fewer than five words has its own length covered already.
+    shorter = [F.when(size > n, F.transform(starts(n), lambda i: F.xxhash64(F.slice(text, i + 1, n))))
+               .otherwise(F.array().cast("array<bigint>")) for n in short_runs]
+    return F.concat(marks, *shorter) if shorter else marks
 
 
 def _spelled(of: str) -> Column:
@@ -46,11 +58,19 @@ def _spelled(of: str) -> Column:
         .otherwise(F.array(F.array_join(of, " "))))
 
 
-def leaked_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def _padded(of: str) -> Column:
+    return F.concat(F.lit(" "), F.array_join(of, " "), F.lit(" "))
+
+
+def leaked_texts(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Texts that contain an item: ``text_key`` (MD5), ``item_id``, ``containment``."""
     items = (benchmark.select("item_id", words(F.col("text")).alias("item_words")).where("size(item_words) > 0")
              .distinct().withColumn("item_key", F.xxhash64("item_id", "item_words")))
     items = written(items.withColumn("marks", F.array_distinct(_hashed("item_words"))), "items")
+    n_words = F.size("item_words")
+    is_short = (n_words >= least_words) & (n_words < WIDTH)
+    # At most four lengths.
+    short_runs = sorted(n for n, in items.where(is_short).select(n_words).distinct().collect())
     whole = F.size("marks") <= SIGNATURE
     signatures = items.select(
         "item_key", F.explode(F.slice(F.sort_array("marks"), 1, SIGNATURE)).alias("mark"),
@@ -59,7 +79,7 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     texts = docs.select(F.md5(F.col("text").cast("string").cast("binary")).alias("text_key"),
                         words(F.col("text")).alias("doc_words"))
-    hits = (texts.select("text_key", F.explode(_hashed("doc_words")).alias("mark")).join(signatures, "mark")
+    hits = (texts.select("text_key", F.explode(_hashed("doc_words", short_runs)).alias("mark")).join(signatures, "mark")
             .groupBy("text_key", "item_key", "mark").agg(F.first("least_hits").alias("least_hits"))
             .groupBy("text_key", "item_key").agg(F.count("*").alias("hits"), F.first("least_hits").alias("least_hits"))
             .where("hits >= least_hits").select("text_key", "item_key"))
@@ -68,10 +88,12 @@ def leaked_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     keys = small_side(written(hits.select("text_key").distinct(), "leak-texts"))
     suspects = (texts.join(keys, "text_key").groupBy("text_key").agg(F.first("doc_words").alias("doc_words"))
                 .withColumn("doc_runs", _spelled("doc_words")))
-    pairs = (hits.join(small_side(items.select("item_key", "item_id", _spelled("item_words").alias("item_runs"))),
-                       "item_key")
+    # No broadcast hint: the items' texts may be large, and Spark knows the size of their files.
+    pairs = (hits.join(items.select("item_key", "item_id", _spelled("item_words").alias("item_runs"),
+                                    F.when(is_short, _padded("item_words")).alias("phrase")), "item_key")
              .join(suspects, "text_key"))
-    shared = F.size(F.array_intersect("item_runs", "doc_runs"))
+    shared = (F.when(F.col("phrase").isNotNull(), F.contains(_padded("doc_words"), F.col("phrase")).cast("int"))
+              .otherwise(F.size(F.array_intersect("item_runs", "doc_runs"))))
     return written(pairs.where(100 * shared >= PERCENT * F.size("item_runs"))
                    .select("text_key", "item_id", (shared / F.size("item_runs")).alias("containment")), "leaks")
 
@@ -80,20 +102,21 @@ def _text_key() -> Column:
     return F.md5(F.col("text").cast("string").cast("binary"))
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Documents that contain at least 75% of an item's shingles: ``doc_id``, ``item_id``, ``containment``.
 
     One row per document row and item. Null and empty texts and items match
-    nothing. An item of fewer than five words is found only as a whole text.
+    nothing. An item of fewer than five words is found where its words stand
+    consecutively, and one of fewer than ``least_words`` only as a whole text.
     Repeated items count once, repeated documents each; a null ``doc_id`` or
     ``item_id`` is passed on. Other columns are ignored.
     """
-    leaks = leaked_texts(docs, benchmark)
+    leaks = leaked_texts(docs, benchmark, least_words)
     return (docs.select(F.col("doc_id"), _text_key().alias("text_key")).join(small_side(leaks), "text_key")
             .select("doc_id", "item_id", "containment"))
 
 
-def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def decontaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item, with their columns as they are."""
-    leaks = small_side(written(leaked_texts(docs, benchmark).select("text_key").distinct(), "leaked"))
+    leaks = small_side(written(leaked_texts(docs, benchmark, least_words).select("text_key").distinct(), "leaked"))
     return docs.join(leaks, _text_key() == leaks["text_key"], "left_anti")
