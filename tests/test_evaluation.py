@@ -75,6 +75,23 @@ def test_unmasking_finds_hidden_spikes(spark):
     assert got == want and got
 
 
+def test_long_cascades_take_few_jobs(spark):
+    # Made-up prices: each spike hides the next, smaller one, across the borders of time blocks.
+    quiet = " ".join(f"{t}:{100 + t // 5 % 2}" for t in range(0, 1800, 5))
+    spikes = " ".join(f"{301 + 100 * k}:{200 * 4 ** (14 - k)}" for k in range(15))
+    ticks = decode.scorable(decode.decode_ticks(records_from_case(spark, f"{quiet} {spikes}"))).cache()
+    want = {k[1]: v for k, v in brute_unmask([((r["kafka_partition"], r["msg_offset"]), r["symbol"], r["t_us"],
+                                               r["price"]) for r in ticks.collect()]).items()}
+    spark.sparkContext.setJobGroup("cascade", "unmask a long cascade")
+    found = unmasking.unmask_spikes(ticks)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("cascade"))
+    spark.sparkContext.setJobGroup("others", "")
+    assert {r["msg_offset"]: r["round"] for r in found.collect()} == want and max(want.values()) >= 15
+    few = unmasking.unmask_spikes(ticks, block_rows=50)
+    assert {r["msg_offset"]: r["round"] for r in few.collect()} == want
+    assert jobs < 4 * max(want.values())
+
+
 def test_confusion_counts(spark):
     flags = spark.createDataFrame([(0, 1, True), (0, 2, True), (0, 3, False), (0, 4, False),
                                    (0, 5, True)], "kafka_partition int, msg_offset bigint, is_anomaly boolean")
