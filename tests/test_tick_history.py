@@ -6,10 +6,11 @@ import statistics
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ticklens.operators import decode
+from ticklens.operators import decode, outcomes
 from ticklens.operators.spellings import clean_ticker
 from ticklens.plans import tick_history
 from ticklens.session import fresh_dir
@@ -55,3 +56,24 @@ def test_correlations(spark):
         value = None if "D" in (a, b) else pytest.approx(statistics.correlation(changes[a], changes[b]), abs=1e-9)
         expected[a, b] = (13, value)
     assert found == expected
+
+
+def test_range_medians():
+    chance = np.random.default_rng(5)
+    for values in (chance.integers(0, 9, 200) / 4, chance.normal(size=257), np.ones(3)):
+        start, end = np.sort(chance.integers(0, len(values) + 1, (2, 300)), axis=0)
+        want = [statistics.median(values[a:b]) if b > a else math.nan for a, b in zip(start, end)]
+        assert np.array_equal(outcomes.range_medians(values, start, end), want, equal_nan=True)
+
+
+def test_alerts_are_not_paired_with_ticks(spark):
+    # Made-up prices: every tick of a busy symbol is an alert.
+    ticks = (spark.range(3000).selectExpr("0 kafka_partition", "id msg_offset", "'A' symbol",
+                                          "timestamp_millis(id * 200) event_ts", "double(id * 37 % 101) price"))
+    found = outcomes.alert_outcomes(ticks, ticks)
+    assert found.count() == 3000
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString().replace("Join LeftSemi", "")
+    one = found.where("msg_offset = 1700").first()
+    prices = [float(k * 37 % 101) for k in range(3000)]
+    assert one.before_price == statistics.median(prices[200:1700])
+    assert one.after_price == statistics.median(prices[1701:])

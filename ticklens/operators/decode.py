@@ -135,9 +135,13 @@ def quarantine(records: DataFrame) -> DataFrame:
     """
     rejected = keep_rows(decode_records(records, keep_value=True),
                          F.col("reject_reason").isNotNull())
-    return (rejected.distinct()
-            .select("kafka_partition", "msg_offset", "broker_ts", "reject_reason",
-                    F.make_valid_utf8(F.col("value").cast("string")).alias("payload_text")))
+    return with_payload_text(rejected.distinct())
+
+
+def with_payload_text(rejected: DataFrame) -> DataFrame:
+    """Rejected records as they are set aside: with the reason and the raw text of their ``value``."""
+    return rejected.select("kafka_partition", "msg_offset", "broker_ts", "reject_reason",
+                           F.make_valid_utf8(F.col("value").cast("string")).alias("payload_text"))
 
 
 def collapse_landed(records: DataFrame) -> DataFrame:

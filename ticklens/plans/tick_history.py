@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import floor_time, hour_of
-from ..operators import decode, outcomes
+from ..operators import decode, outcomes, rolling
 from ..operators.spellings import with_ticker
 from ..session import fresh_dir, materialize, use_utc
 from ..sources import tables
-from .ticks import DECODED_TICKS_SQL, ROLLING_ANOMALIES_SQL, rolling_anomalies
+from .ticks import DECODED_TICKS_SQL, ROLLING_ANOMALIES_SQL
 
 QUARTER_S = 900
 LEAST_TICKS = 3
@@ -27,10 +27,14 @@ _TICKS = ("kafka_partition int, msg_offset bigint, symbol string, price double,
 
 def take_in(records: DataFrame, root: str) -> None:
     """Add the records that are new to the history in ``root``; a run that failed can be repeated."""
-    rows = decode.scorable(decode.decode_ticks(records)).withColumn("hour", hour_of(F.col("event_ts")))
+    # Decoded once for both tables; only rejected records keep their payload.
+    payload = F.when(F.col("reject_reason").isNotNull(), F.col("value"))
+    decoded = materialize(decode.decode_records(records, keep_value=True).withColumn("value", payload).distinct())
+    rows = decode.scorable(decoded).withColumn("hour", hour_of(F.col("event_ts")))
     columns = [field.split()[0] for field in _TICKS.split(", ")]
     tables.append_new(rows.select(*columns), decode.RECORD_KEY, f"{root}/ticks", "hour")
-    tables.append_new(decode.quarantine(records), decode.RECORD_KEY, f"{root}/rejected")
+    rejected = decode.with_payload_text(decoded.where("reject_reason is not null"))
+    tables.append_new(rejected, decode.RECORD_KEY, f"{root}/rejected")
 
 
 def read_tick_history(spark: SparkSession, root: str) -> DataFrame:
@@ -87,9 +91,12 @@ def ticker_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per alert of the trailing-window detector, whether the price stayed at its new level or came back."""
-    ticks = materialize(build_tick_history(spark, data_dir)
+    root = fresh_dir(spark, "tick-history")
+    ticks = materialize(build_tick_history(spark, data_dir, root)
                         .select(*decode.RECORD_KEY, "symbol", "event_ts", "price"))
-    flagged = rolling_anomalies(spark, data_dir).select(*decode.RECORD_KEY)
+    # The detector scores every tick that was taken in, resends included.
+    landed = tables.read_written(spark, f"{root}/ticks", _TICKS).withColumn("t_us", F.unix_micros("event_ts"))
+    flagged = rolling.anomalies(rolling.rolling_stats(landed.drop("hour"))).select(*decode.RECORD_KEY)
     return outcomes.alert_outcomes(ticks.join(flagged, decode.RECORD_KEY, "left_semi"), ticks)
 
 
