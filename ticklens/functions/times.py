@@ -44,12 +44,9 @@ def parse_stored_time(text: Column) -> Column:
     fraction of 1 to 9 digits (cut to microseconds) and an optional ``Z``.
     Impossible dates and padded or empty text give null.
     """
-    date = F.regexp_extract(text, STORED_TIME_PATTERN, 1)
-    clock = F.regexp_extract(text, STORED_TIME_PATTERN, 2)
-    frac = F.rpad(F.substring(F.regexp_extract(text, STORED_TIME_PATTERN, 3), 1, 6), 6, "0")
-    canonical = F.concat(date, F.lit(" "), clock, F.lit("."), frac, F.lit("Z"))
-    parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSX"))
-    return F.when(text.rlike(STORED_TIME_PATTERN), parsed)
+    utc = F.when(text.endswith("Z"), text).otherwise(F.concat(text, F.lit("Z")))
+    # There is no year 0.
+    return F.when(text.rlike(STORED_TIME_PATTERN) & ~text.startswith("0000"), utc.try_cast("timestamp"))
 
 
 def parse_flag(text: Column) -> Column:

@@ -10,8 +10,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from ..functions.scoring import LARGEST_NUMBER, PRICE_DECIMALS
-from .wide_prices import DECIMALS, exact_score, whole_number
+from .wide_prices import exact_score, price_numbers
 
 # Far above the rounding error of a few operations on doubles, relative to their operands.
 _NOISE = 1e-14
@@ -20,22 +19,11 @@ _NOISE = 1e-14
 def centred_numbers(prices: np.ndarray) -> tuple[np.ndarray, int]:
     """Prices as whole numbers of a common unit, less their median, and the decimals of that unit.
 
-    Deviations and distances from a mean do not change with the zero point. The
-    numbers are machine integers if the sum of all their squares is one too,
-    and Python integers otherwise.
+    Deviations and distances from a mean do not change with the zero point, and
+    smaller numbers have smaller sums.
     """
-    for decimals in PRICE_DECIMALS:
-        numbers = np.rint(prices * 10.0 ** decimals)
-        if (np.abs(numbers) <= LARGEST_NUMBER).all() and (numbers / 10.0 ** decimals == prices).all():
-            numbers = numbers.astype(np.int64)
-            break
-    else:
-        numbers, decimals = np.array([whole_number(p) for p in prices], object), DECIMALS
-    if len(numbers):
-        numbers = numbers - np.sort(numbers)[len(numbers) // 2]
-        if numbers.dtype != object and float(np.abs(numbers).max()) ** 2 * len(numbers) > 2.0 ** 62:
-            numbers = numbers.astype(object)
-    return numbers, decimals
+    numbers, decimals = price_numbers(prices)
+    return (numbers - np.sort(numbers)[len(numbers) // 2] if len(numbers) else numbers), decimals
 
 
 def running_sums(numbers: np.ndarray) -> list[np.ndarray]:

@@ -19,12 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.scoring import LARGEST_NUMBER
+from ..functions.scoring import LARGEST_NUMBER, PRICE_DECIMALS
 
 # Every double has a shortest decimal form with at most so many decimals.
 DECIMALS = 340
 _UNIT = 10 ** DECIMALS
-COMMON_DECIMALS = 6
 _BLOCK = "symbol string, _chunk long, n long, s string, q string"
 SCORES = "average_price double, std_dev double, z_score double, is_anomaly boolean, window_count long"
 
@@ -92,15 +91,17 @@ def wide_scores(events: DataFrame, keep: list[str], width: str, threshold: float
 
 
 def price_numbers(prices: np.ndarray) -> tuple[np.ndarray, int]:
-    """All prices as whole numbers (Python integers), and the decimals of their unit.
+    """All prices as whole numbers, and the decimals of their unit: the fewest that state every price.
 
-    Six decimals state most prices; if one needs more or is very large, all are
-    stated in the last possible decimal.
+    The numbers are machine integers if the sum of all their squares is one
+    too, and Python integers otherwise.
     """
-    units = 10.0 ** COMMON_DECIMALS
-    numbers = np.rint(prices * units)
-    if ((numbers / units == prices) & (np.abs(numbers) <= LARGEST_NUMBER)).all():
-        return numbers.astype(np.int64).astype(object), COMMON_DECIMALS
+    for decimals in PRICE_DECIMALS:
+        numbers = np.rint(prices * 10.0 ** decimals)
+        largest = np.abs(numbers).max(initial=0)
+        if largest <= LARGEST_NUMBER and (numbers / 10.0 ** decimals == prices).all():
+            numbers = numbers.astype(np.int64)
+            return (numbers if largest ** 2 * len(numbers) <= 2.0 ** 62 else numbers.astype(object)), decimals
     return np.array([whole_number(p) for p in prices], object), DECIMALS
 
 
@@ -117,11 +118,16 @@ class PriceSums:
         factor = 10 ** (decimals - self.decimals)
         return PriceSums(self.n, self.s * factor, self.q * factor * factor, decimals)
 
+    def figures(self, min_std: Fraction) -> tuple[float, float, bool]:
+        """Mean and deviation of the prices, and whether the deviation is above ``min_std``."""
+        spread, unit = self.n * self.q - self.s * self.s, 10 ** self.decimals
+        return (self.s / (self.n * unit), isqrt(spread << 128) / (self.n * unit << 64),
+                spread * min_std.denominator ** 2 > (min_std.numerator * self.n * unit) ** 2)
+
     def scores(self, prices: np.ndarray, threshold: Fraction, min_std: Fraction) -> list[tuple]:
         """Mean, deviation, z-score and flag of each of ``prices`` in the window that these sums describe."""
         numbers, decimals = price_numbers(prices)
         own = self.restated(max(decimals, self.decimals))
         factor = 10 ** (own.decimals - decimals)
-        found = {m: exact_score(own.n, own.s, own.q, m * factor, threshold, min_std, 10 ** own.decimals)
-                 for m in set(numbers)}
-        return [found[m] for m in numbers]
+        return [exact_score(own.n, own.s, own.q, m * factor, threshold, min_std, 10 ** own.decimals)
+                for m in numbers.tolist()]

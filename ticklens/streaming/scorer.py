@@ -108,12 +108,12 @@ def history_sums(kept: tuple[np.ndarray, np.ndarray], packages: pd.DataFrame, wi
     numbers, decimals = price_numbers(prices)
     inside = leaves > enters
     sums = []
-    for values in (np.ones(len(numbers), object), numbers, numbers * numbers):
-        change = np.zeros(len(batches) + 1, object)
+    for values in (np.ones(len(numbers), np.int64), numbers, numbers * numbers):
+        change = np.zeros(len(batches) + 1, values.dtype)
         np.add.at(change, enters[inside], values[inside])
         np.subtract.at(change, leaves[inside], values[inside])
         sums.append(np.cumsum(change)[of])
-    packages = packages.assign(n=sums[0].astype(np.int64), s=[str(x) for x in sums[1]], q=[str(x) for x in sums[2]],
+    packages = packages.assign(n=sums[0], s=[str(x) for x in sums[1]], q=[str(x) for x in sums[2]],
                                decimals=decimals)
     stays = leaves == len(batches)
     return packages, (times[stays], prices[stays])
@@ -146,18 +146,28 @@ def scorer(threshold: float, min_std: float):
         for batch in batches:
             if not len(batch):
                 continue
-            scores = [row for own in batch.itertuples()
-                      for row in PriceSums(own.n, int(own.s), int(own.q), own.decimals).scores(own.price, limit, floor)]
-            means, deviations, z, flags = zip(*scores)
+            windows = [PriceSums(n, int(s), int(q), decimals) for n, s, q, decimals in zip(
+                *(batch[name].tolist() for name in ("n", "s", "q", "decimals")))]
+            sizes, prices = batch["price"].map(len).to_numpy(), np.concatenate(batch["price"].to_numpy())
+            means, deviations, volatile = (np.repeat(np.array(values), sizes) for values in zip(
+                *(window.figures(floor) for window in windows)))
+            with np.errstate(all="ignore"):
+                z = np.where(volatile, (prices - means) / deviations, 0.0)
+                noise = 1e-15 * (np.abs(prices) + np.abs(means)) / deviations
+                # Near the threshold, near half a hundredth and where doubles are too coarse, the score is exact.
+                close = (~(noise < 1e-9) | (np.abs(np.abs(z) - threshold) < 1e-6)
+                         | (np.abs(np.abs(z) * 100 % 1 - 0.5) < 1e-6))
+            flags, owner = np.abs(z) > threshold, np.repeat(np.arange(len(batch)), sizes)
+            for k in np.flatnonzero(volatile & close):
+                (_, _, z[k], flags[k]), = windows[owner[k]].scores(prices[k:k + 1], limit, floor)
             yield pd.DataFrame({
                 "kafka_partition": np.concatenate(batch["kafka_partition"].to_numpy()),
                 "msg_offset": np.concatenate(batch["msg_offset"].to_numpy()),
-                "symbol": np.repeat(batch["symbol"].to_numpy(), batch["price"].map(len)),
-                "price": np.concatenate(batch["price"].to_numpy()),
+                "symbol": np.repeat(batch["symbol"].to_numpy(), sizes),
+                "price": prices,
                 "timestamp": pd.to_datetime(np.concatenate(batch["t_us"].to_numpy()), unit="us"),
-                **{name: round_half_up(np.array(values, np.float64))
-                   for name, values in zip(("average_price", "std_dev", "z_score"), (means, deviations, z))},
-                "is_anomaly": np.where(flags, "true", "false")})
+                "average_price": round_half_up(means), "std_dev": round_half_up(deviations),
+                "z_score": round_half_up(z), "is_anomaly": np.where(flags, "true", "false")})
 
     return score
 
