@@ -53,6 +53,18 @@ def test_restart_keeps_every_row_once(spark):
     assert quarantined.count() == quarantined.dropDuplicates(KEY).count() > 0
 
 
+def test_long_topic_arrives_in_more_ranges(spark, monkeypatch):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    root = fresh_dir(spark, "long-topic")
+    records = spark.read.parquet(f"{data_dir}/tick_messages.parquet")
+    monkeypatch.setattr(streams, "RANGE_RECORDS", -(-records.count() // 3), raising=False)
+    streams.run_topic(spark, records, root, parts=1)
+    batches = spark.read.text(f"{root}/checkpoints/raw/commits").select("_metadata.file_name").distinct().count()
+    assert batches == 3
+    assert_frames_match(spark_frame(streams.read_scored(spark, root)), spark_frame(rounded_batch_scores(spark, data_dir)),
+                        KEY)
+
+
 def test_job_resumes_in_its_folder(spark):
     data_dir = os.path.join(data_root(), "sf0.001")
     root = fresh_dir(spark, "resume-test")

@@ -30,6 +30,9 @@ from ..streaming import scorer, views
 SCORED_COLUMNS = ["kafka_partition", "msg_offset", "symbol", "price", "timestamp",
                   "average_price", "std_dev", "z_score", "is_anomaly"]
 
+# A replayed range of the topic holds about this many records at most, if they arrive evenly.
+RANGE_RECORDS = 5_000_000
+
 
 def catch_up(ranges: list[DataFrame], key: Sequence[str], path: str, start: Callable[[], list]) -> None:
     """Append each range to the source folder ``path`` and let the queries that ``start`` returns process it.
@@ -73,7 +76,12 @@ def read_scored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_topic(spark: SparkSession, records: DataFrame, root: str, parts: int = 4) -> None:
-    """Replay archived topic records through the scorer, in ``parts`` ranges of broker time."""
+    """Replay archived topic records through the scorer, in ``parts`` ranges of broker time or more.
+
+    A range becomes one micro-batch. A longer topic has more of them, so that
+    what a worker holds at a time does not grow with the topic.
+    """
+    parts = max(parts, -(-records.count() // RANGE_RECORDS))
     # Landed copies agree in every column. No batch period is split over two ranges.
     ranges = replay_ranges(records.distinct(), "broker_ts", parts, int(DEFAULT_BATCH_S * MICROS))
     catch_up(ranges, RECORD_KEY, f"{root}/topic", lambda: run_scorer(spark, f"{root}/topic", root))
