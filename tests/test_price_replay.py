@@ -56,3 +56,18 @@ def test_replay_scores_every_sent_row_and_resumes(spark, tmp_path):
     assert {r["symbol"] for r in first} == set(SYMBOLS)
     again = streams.replay_price_file(spark, path, parts=3, root=root)
     assert sorted(again.collect()) == first
+
+
+def test_replay_reads_each_range_on_its_own(spark, tmp_path, monkeypatch):
+    plans, catch_up = [], streams.catch_up
+
+    def noted(ranges, key, path, start):
+        if path.endswith("/topic"):
+            plans.extend(rows._jdf.queryExecution().executedPlan().toString() for rows in ranges)
+        catch_up(ranges, key, path, start)
+
+    monkeypatch.setattr(streams, "catch_up", noted)
+    path = write_prices(tmp_path / "a.csv", ["symbol", "price", "volume"], n=1000)
+    assert streams.replay_price_file(spark, path, parts=2).count() == 997
+    # The scan itself gets the bounds of the range, so it can skip the files of others.
+    assert len(plans) == 2 and all("PushedFilters: [IsNotNull(sent_us)" in plan for plan in plans)

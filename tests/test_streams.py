@@ -1,16 +1,20 @@
 """Streaming jobs: the scorer equals the batch rule, survives a restart, and the live views."""
 
 import os
+from fractions import Fraction
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ticklens.operators.wide_prices import PriceSums
 from ticklens.plans import reports, streams, ticks
 from ticklens.session import fresh_dir
 from ticklens.sources.topic import read_file_topic_stream
 from ticklens.functions.times import batch_of
-from ticklens.streaming import views
+from ticklens.streaming import scorer, views
 from tests.builders import write_replay
 from tests.compare import assert_frames_match, duck, duck_frame, spark_frame
 from tests.conftest import data_root
@@ -155,7 +159,6 @@ def test_alert_order_independent(spark):
 
 
 def test_late_ticks_kept_or_dropped(spark):
-    from ticklens.streaming import scorer
     from tests.builders import records_from_case
     # Batch 2 holds a tick an hour behind the watermark.
     records = records_from_case(spark, "4000:100; 4001:102; 10:200")
@@ -172,3 +175,30 @@ def test_late_ticks_kept_or_dropped(spark):
         q.awaitTermination()
         counts[drop] = spark.sql(f"SELECT * FROM {name}").count()
     assert counts == {False: 3, True: 2}
+
+
+def test_ticks_of_many_batches_are_packed_together():
+    ticks = pd.DataFrame({"kafka_partition": 0, "msg_offset": range(600), "symbol": ["A", "B", "C"] * 200,
+                          "price": 1.5, "t_us": np.arange(600) * 200_000, "batch_id": np.arange(600) // 10})
+    packages = pd.concat(scorer.packer()(iter([ticks[:300], ticks[:0], ticks[300:]])))
+    assert sorted(packages["symbol"]) == ["A", "B", "C"]
+    assert sorted(np.concatenate(packages["msg_offset"].to_numpy())) == list(range(600))
+    late_apart = pd.concat(scorer.packer(by_minute=True)(iter([ticks])))
+    assert len(late_apart) == 6 and late_apart["newest"].nunique() == 6
+
+
+def test_window_figures_equal_exact_ones():
+    rng, floor = np.random.default_rng(5), Fraction("0.05")
+    windows = []
+    for k in range(3000):
+        # Few and close prices often have figures on half a hundredth or on the floor; some sums outgrow doubles.
+        spread = (3, 12, 500, 10 ** 9)[k % 4]
+        numbers = [int(x) + 10 ** (k % 5 + 1) for x in rng.integers(0, spread, k % 7 + 1)]
+        windows.append((len(numbers), sum(numbers), sum(x * x for x in numbers), (2, 2, 4, 340)[k % 11 % 4]))
+    n, s, q, decimals = (np.array(column) for column in zip(*windows))
+    got = scorer.window_figures(n, *(np.array([str(w[k]) for w in windows], object) for k in (1, 2)), decimals, floor)
+    want = [np.array(column) for column in zip(*(PriceSums(*window).figures(floor) for window in windows))]
+    for k in (0, 1):
+        assert (scorer.round_half_up(got[k]) == scorer.round_half_up(want[k])).all()
+        assert np.allclose(got[k], want[k], rtol=1e-15, atol=0)
+    assert (got[2] == want[2]).all() and 0 < want[2].sum() < len(windows)

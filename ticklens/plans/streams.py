@@ -21,7 +21,7 @@ from ..functions.times import MICROS, parse_stored_time
 from ..operators import feed
 from ..operators.decode import RECORD_KEY
 from ..operators.microbatch import DEFAULT_BATCH_S
-from ..session import fresh_dir, materialize, use_utc
+from ..session import fresh_dir, use_utc
 from ..sources import result_store, tables
 from ..sources.price_file import read_price_csv
 from ..sources.topic import read_file_topic_stream, replay_ranges
@@ -75,15 +75,19 @@ def read_scored(spark: SparkSession, root: str) -> DataFrame:
         *SCORED_COLUMNS)
 
 
-def run_topic(spark: SparkSession, records: DataFrame, root: str, parts: int = 4) -> None:
+def run_topic(spark: SparkSession, records: DataFrame, root: str, parts: int = 4, time: str = "broker_ts") -> None:
     """Replay archived topic records through the scorer, in ``parts`` ranges of broker time or more.
 
     A range becomes one micro-batch. A longer topic has more of them, so that
-    what a worker holds at a time does not grow with the topic.
+    what a worker holds at a time does not grow with the topic. Each range is
+    read on its own: ``time`` may name a column with the broker time in
+    microseconds, by which a scan can skip the Parquet files of other ranges
+    even if their timestamps have no statistics.
     """
     parts = max(parts, -(-records.count() // RANGE_RECORDS))
-    # Landed copies agree in every column. No batch period is split over two ranges.
-    ranges = replay_ranges(records.distinct(), "broker_ts", parts, int(DEFAULT_BATCH_S * MICROS))
+    # No batch period is split over two ranges. Landed copies agree in every column.
+    ranges = [rows.select(*tables.TOPIC_COLUMNS).distinct()
+              for rows in replay_ranges(records, time, parts, int(DEFAULT_BATCH_S * MICROS))]
     catch_up(ranges, RECORD_KEY, f"{root}/topic", lambda: run_scorer(spark, f"{root}/topic", root))
 
 
@@ -108,11 +112,13 @@ def replay_price_file(spark: SparkSession, path: str, parts: int = 4, root: str
     root = root or fresh_dir(spark, "price-replay")
     quotes = read_price_csv(spark, path, multi_line)
     catch_up([feed.unsendable(quotes)], ["row_seq"], f"{root}/unsendable", list)
-    sent = materialize(feed.build_feed(quotes))
+    path = fresh_dir(spark, "sent-ticks")
+    feed.build_feed(quotes).withColumn("sent_us", F.unix_micros("event_ts")).write.parquet(path)
+    sent = spark.read.parquet(path)
     records = sent.select(F.col("row_seq").alias("msg_offset"), F.lit(0).alias("kafka_partition"),
                           F.lit(None).cast("binary").alias("msg_key"), F.col("payload").alias("value"),
-                          F.col("event_ts").alias("broker_ts"))
-    run_topic(spark, records, root, parts)
+                          F.col("event_ts").alias("broker_ts"), "sent_us")
+    run_topic(spark, records, root, parts, time="sent_us")
     scores = read_scored(spark, root).select(F.col("msg_offset").alias("row_seq"), "average_price", "std_dev",
                                              "z_score", "is_anomaly")
     return (sent.select("row_seq", "symbol", "price", F.col("event_ts").alias("timestamp"), "is_injected")

@@ -104,7 +104,8 @@ def bind_by_header(lines: DataFrame, schema: T.StructType) -> DataFrame:
     headers = (cells.withColumn("place", F.monotonically_increasing_id()).where(is_header)
                .groupBy(F.col("file_path").alias("of")).agg(F.min_by("cells", "place").alias("header")))
     no_header = F.raise_error(F.concat(F.lit("No header with known columns in "), "file_path"))
-    rows = (cells.join(headers, F.col("file_path") == F.col("of"), "left")
+    # One short row per file, as in the file listing: the lines need not be moved to their headers.
+    rows = (cells.join(F.broadcast(headers), F.col("file_path") == F.col("of"), "left")
             .where(F.when(F.col("of").isNull(), no_header.cast("boolean"))
                    .otherwise(~F.col("cells").eqNullSafe(F.col("header")))))
 

@@ -4,9 +4,10 @@ Records are decoded with the same expressions as the batch jobs; records that
 cannot be scored go to a quarantine sink instead of the detector. Ticks are
 scored in three steps, of which only the second needs a symbol in one place:
 
-1. where they arrive, the ticks of a symbol and batch are packed into one row;
+1. where they arrive, the ticks of a symbol are packed into one row, whatever
+   their batch, so that symbols with few ticks per batch are packed as well;
 2. per symbol, they are added to the history in the state, which gives the
-   exact sums of the kept history as of each batch;
+   exact sums of the kept history as of the batch of each tick;
 3. the packages are dealt out again and their ticks are scored from these sums.
 
 A symbol with a large backlog thus has its ticks packed and scored by many
@@ -48,14 +49,16 @@ SCORED_SCHEMA = ("kafka_partition int, msg_offset bigint, symbol string, price d
                  "timestamp timestamp, average_price double, std_dev double, z_score double, "
                  "is_anomaly string")
 WATERMARK_DELAY = "10 minutes"
-# Ticks of different minutes are packed apart, so that late ones can be told from others.
+# Where late ticks are dropped, those of different minutes are packed apart to tell them from others.
 MINUTE_US = 60 * MICROS
+# A task packs about this many ticks at a time.
+PACKED_TICKS = 250_000
 
 STATE_SCHEMA = "t_us array<bigint>, price array<double>"
-_PACKAGE = (f"symbol string, batch_id bigint, newest timestamp, kafka_partition array<int>, "
-            f"msg_offset array<bigint>, {STATE_SCHEMA}")
+_TICKS = f"symbol string, newest timestamp, kafka_partition array<int>, msg_offset array<bigint>, {STATE_SCHEMA}"
+_PACKAGE = f"{_TICKS}, batch_id array<bigint>"
 # Exact sums travel as decimal text, since they may have any number of digits.
-_SUMMED = f"{_PACKAGE}, n bigint, s string, q string, decimals int"
+_SUMMED = f"{_TICKS}, n array<bigint>, s array<string>, q array<string>, decimals int"
 
 
 def round_half_up(values: np.ndarray) -> np.ndarray:
@@ -72,35 +75,50 @@ def round_half_up(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per symbol, batch and minute, with the ticks as arrays."""
-    for batch in batches:
-        if not len(batch):
-            continue
-        minutes = batch["t_us"].to_numpy() // MINUTE_US
-        keys = np.array([pd.factorize(batch["symbol"])[0], batch["batch_id"], minutes])
-        order = np.lexsort(keys)
-        cuts = np.flatnonzero(np.diff(keys[:, order]).any(axis=0)) + 1
-        pieces = {name: np.split(batch[name].to_numpy()[order], cuts)
-                  for name in ("kafka_partition", "msg_offset", "t_us", "price")}
-        first = batch.iloc[order[np.concatenate([[0], cuts])]]
-        yield pd.DataFrame({"symbol": first["symbol"].to_numpy(), "batch_id": first["batch_id"].to_numpy(),
-                            "newest": pd.to_datetime([piece.max() for piece in pieces["t_us"]], unit="us"), **pieces})
+def packages_of(ticks: pd.DataFrame, by_minute: bool) -> pd.DataFrame:
+    """One row per symbol, and per minute if asked for, with its ticks as arrays."""
+    keys = [pd.factorize(ticks["symbol"])[0]]
+    if by_minute:
+        keys.append(ticks["t_us"].to_numpy() // MINUTE_US)
+    order = np.lexsort(keys)
+    cuts = np.flatnonzero(np.diff(np.array(keys)[:, order]).any(axis=0)) + 1
+    starts = np.concatenate([[0], cuts])
+    columns = {name: ticks[name].to_numpy()[order]
+               for name in ("kafka_partition", "msg_offset", "batch_id", "t_us", "price")}
+    return pd.DataFrame({"symbol": ticks["symbol"].to_numpy()[order][starts],
+                         "newest": pd.to_datetime(np.maximum.reduceat(columns["t_us"], starts), unit="us"),
+                         **{name: np.split(values, cuts) for name, values in columns.items()}})
+
+
+def packer(by_minute: bool = False):
+    """Pack the ticks of a task, some ``PACKED_TICKS`` at a time; for ``mapInPandas``."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            if len(batch):
+                held.append(batch)
+                size += len(batch)
+            if size >= PACKED_TICKS:
+                yield packages_of(pd.concat(held, ignore_index=True), by_minute)
+                held, size = [], 0
+        if held:
+            yield packages_of(pd.concat(held, ignore_index=True), by_minute)
+
+    return pack
 
 
-def history_sums(kept: tuple[np.ndarray, np.ndarray], packages: pd.DataFrame, window_us: int
-                 ) -> tuple[pd.DataFrame, tuple[np.ndarray, np.ndarray]]:
-    """Add to each package the exact sums of its symbol's history as of its batch; also returns what is kept.
+def history_sums(kept: tuple[np.ndarray, np.ndarray], batch_ids: np.ndarray, t_us: np.ndarray, price: np.ndarray,
+                 window_us: int) -> tuple[list[np.ndarray], int, tuple[np.ndarray, np.ndarray]]:
+    """The exact sums of a symbol's history as of the batch of each new tick, their decimals, and what is kept.
 
     A tick is in the history from its own batch until the first one whose
     newest time so far is more than the window later. Both are looked up for
     all ticks at once, and the sums follow from what enters and leaves.
     """
-    batches, of = np.unique(packages["batch_id"], return_inverse=True)
-    sizes = packages["t_us"].map(len)
-    times = np.concatenate([kept[0], *packages["t_us"]]).astype(np.int64)
-    prices = np.concatenate([kept[1], *packages["price"]]).astype(np.float64)
-    enters = np.concatenate([np.zeros(len(kept[0]), np.int64), np.repeat(of, sizes)])
+    batches, of = np.unique(batch_ids, return_inverse=True)
+    times = np.concatenate([kept[0], t_us]).astype(np.int64)
+    prices = np.concatenate([kept[1], price]).astype(np.float64)
+    enters = np.concatenate([np.zeros(len(kept[0]), np.int64), of])
 
     newest = np.full(len(batches), times[:len(kept[0])].max(initial=np.iinfo(np.int64).min))
     np.maximum.at(newest, enters, times)
@@ -113,10 +131,8 @@ def history_sums(kept: tuple[np.ndarray, np.ndarray], packages: pd.DataFrame, wi
         np.add.at(change, enters[inside], values[inside])
         np.subtract.at(change, leaves[inside], values[inside])
         sums.append(np.cumsum(change)[of])
-    packages = packages.assign(n=sums[0], s=[str(x) for x in sums[1]], q=[str(x) for x in sums[2]],
-                               decimals=decimals)
     stays = leaves == len(batches)
-    return packages, (times[stays], prices[stays])
+    return sums, decimals, (times[stays], prices[stays])
 
 
 def keep_history(window_us: int, idle_ms: int | None = None):
@@ -128,38 +144,68 @@ def keep_history(window_us: int, idle_ms: int | None = None):
         parts = [part for part in batches if len(part)]
         if not parts:
             return
+        packages = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
         kept = state.get if state.exists else ([], [])
-        packages, kept = history_sums(tuple(map(np.asarray, kept)), pd.concat(parts, ignore_index=True), window_us)
+        (n, s, q), decimals, kept = history_sums(
+            tuple(map(np.asarray, kept)),
+            *(np.concatenate(packages[name].to_numpy()) for name in ("batch_id", "t_us", "price")), window_us)
         state.update(tuple(values.tolist() for values in kept))
         if idle_ms is not None:
             state.setTimeoutTimestamp(int(kept[0].max() // 1000) + idle_ms)
-        yield packages
+        cuts = np.cumsum(packages["t_us"].map(len).to_numpy())[:-1]
+        texts = (np.array([str(x) for x in sums.tolist()], object) for sums in (s, q))
+        yield packages.drop(columns="batch_id").assign(
+            **{name: np.split(values, cuts) for name, values in zip("nsq", (n, *texts))}, decimals=decimals)
 
     return update
 
 
+def window_figures(n: np.ndarray, s: np.ndarray, q: np.ndarray, decimals: np.ndarray, min_std: Fraction
+                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Mean and deviation of many windows, and whether the deviation is above ``min_std``.
+
+    ``s`` and ``q`` are decimal text. Doubles serve while they hold the sums
+    exactly; a deviation near the floor or near half a hundredth, and larger
+    sums, are worked out on integers.
+    """
+    total, squares, floor = s.astype(np.float64), q.astype(np.float64), float(min_std)
+    with np.errstate(all="ignore"):
+        size = n * 10.0 ** decimals
+        root = np.sqrt(n * squares - total * total)
+        means, deviations = total / size, root / size
+        # The root of a square is exact, and so is then the rounding of the quotient.
+        half = (np.abs(deviations * 100 % 1 - 0.5) < 1e-6) & (root % 1 != 0)
+        sure = ((n * squares < 2.0 ** 50) & (size < 2.0 ** 53) & ~half
+                & (np.abs(deviations - floor) > 1e-9 * floor))
+    volatile = deviations > floor
+    for k in np.flatnonzero(~sure):
+        means[k], deviations[k], volatile[k] = PriceSums(
+            int(n[k]), int(s[k]), int(q[k]), int(decimals[k])).figures(min_std)
+    return means, deviations, volatile
+
+
 def scorer(threshold: float, min_std: float):
-    """Score the ticks of packages that carry the sums of their window; for ``mapInPandas``."""
+    """Score the ticks of packages that carry the sums of their windows; for ``mapInPandas``."""
     limit, floor = Fraction(str(threshold)), Fraction(str(min_std))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
                 continue
-            windows = [PriceSums(n, int(s), int(q), decimals) for n, s, q, decimals in zip(
-                *(batch[name].tolist() for name in ("n", "s", "q", "decimals")))]
-            sizes, prices = batch["price"].map(len).to_numpy(), np.concatenate(batch["price"].to_numpy())
-            means, deviations, volatile = (np.repeat(np.array(values), sizes) for values in zip(
-                *(window.figures(floor) for window in windows)))
+            sizes = batch["price"].map(len).to_numpy()
+            prices, n, s, q = (np.concatenate(batch[name].to_numpy()) for name in ("price", *"nsq"))
+            decimals = np.repeat(batch["decimals"].to_numpy(), sizes)
+            means, deviations, volatile = window_figures(n, s, q, decimals, floor)
             with np.errstate(all="ignore"):
                 z = np.where(volatile, (prices - means) / deviations, 0.0)
                 noise = 1e-15 * (np.abs(prices) + np.abs(means)) / deviations
                 # Near the threshold, near half a hundredth and where doubles are too coarse, the score is exact.
                 close = (~(noise < 1e-9) | (np.abs(np.abs(z) - threshold) < 1e-6)
                          | (np.abs(np.abs(z) * 100 % 1 - 0.5) < 1e-6))
-            flags, owner = np.abs(z) > threshold, np.repeat(np.arange(len(batch)), sizes)
+            flags = np.abs(z) > threshold
             for k in np.flatnonzero(volatile & close):
-                (_, _, z[k], flags[k]), = windows[owner[k]].scores(prices[k:k + 1], limit, floor)
+                window = PriceSums(int(n[k]), int(s[k]), int(q[k]), int(decimals[k]))
+                (_, _, z[k], flags[k]), = window.scores(prices[k:k + 1], limit, floor)
             yield pd.DataFrame({
                 "kafka_partition": np.concatenate(batch["kafka_partition"].to_numpy()),
                 "msg_offset": np.concatenate(batch["msg_offset"].to_numpy()),
@@ -189,11 +235,11 @@ def scored_stream(records: DataFrame, window_s: float = DEFAULT_WINDOW_S,
                      batch_of(F.col("broker_ts"), batch_s).alias("batch_id")))
     idle_ms = int(round(window_s * 1000)) if drop_late else None
     timeout = GroupStateTimeout.EventTimeTimeout if drop_late else GroupStateTimeout.NoTimeout
-    return (ticks.mapInPandas(pack, _PACKAGE).withWatermark("newest", WATERMARK_DELAY)
+    return (ticks.mapInPandas(packer(by_minute=drop_late), _PACKAGE).withWatermark("newest", WATERMARK_DELAY)
             .groupBy("symbol")
             .applyInPandasWithState(keep_history(int(round(window_s * MICROS)), idle_ms), _SUMMED, STATE_SCHEMA,
                                     "append", timeout)
-            .withColumn("deal", F.xxhash64("symbol", "batch_id", "msg_offset"))
+            .withColumn("deal", F.xxhash64("symbol", "msg_offset"))
             .repartition(records.sparkSession.sparkContext.defaultParallelism, "deal").drop("deal")
             .mapInPandas(scorer(threshold, min_std), SCORED_SCHEMA))
 
